@@ -13,9 +13,17 @@ from tidewater.sources.tables import read_table, register_table
 
 
 
-def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders with repeated deliveries collapsed: rows sharing an order_id are copies."""
-    return read_table(spark, data_dir, "shop_orders").dropDuplicates(["order_id"])
+def distinct_orders(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Orders with repeated deliveries collapsed, keeping ``order_id`` and ``cols``.
+
+    Rows sharing an order_id are whole-row copies, so a plain ``distinct`` over the
+    needed columns is the same as keeping one row per order_id. It plans as a hash
+    aggregate over only those columns, and filters applied afterwards are pushed below
+    it into the Parquet scan.
+    """
+    t = read_table(spark, data_dir, "shop_orders")
+    keep = ["order_id"] + [c for c in (cols or t.columns) if c != "order_id"]
+    return t.select(*keep).distinct()
 
 
 def with_event_time(orders: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def owner_window_counts_sql(spark: SparkSession, orders: DataFrame,
 
 def owner_order_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per owner in 3-second tumbling event-time windows, labelled by window end."""
-    return owner_window_counts(distinct_orders(spark, data_dir))
+    return owner_window_counts(distinct_orders(spark, data_dir, "owner", "order_time"))
 
 
 _DISTINCT_ORDERS_SQL = """
@@ -80,7 +88,7 @@ def owner_window_start_shifted(orders: DataFrame, hours: int = 8) -> DataFrame:
 
 def owner_order_window_start_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per owner per 3-second window, labelled by window start plus 8 hours."""
-    return owner_window_start_shifted(distinct_orders(spark, data_dir))
+    return owner_window_start_shifted(distinct_orders(spark, data_dir, "owner", "order_time"))
 
 
 OWNER_ORDER_WINDOW_START_SHIFTED_SQL = f"""
@@ -95,7 +103,7 @@ FROM e GROUP BY ALL
 
 def owner_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total order amount per owner over distinct orders."""
-    return aggregates.group_sum(distinct_orders(spark, data_dir), ["owner"], "amount",
+    return aggregates.group_sum(distinct_orders(spark, data_dir, "owner", "amount"), ["owner"], "amount",
                                 "total_amount")
 
 
@@ -142,7 +150,7 @@ def amount_changelog(orders: DataFrame) -> DataFrame:
 
 def owner_amount_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retract changelog of the running amount per owner as orders arrive."""
-    return amount_changelog(distinct_orders(spark, data_dir)).select(
+    return amount_changelog(distinct_orders(spark, data_dir, "owner", "amount", "arrival_time")).select(
         "order_id", "owner", "is_add", "amount_sum")
 
 
@@ -180,7 +188,7 @@ FROM o WHERE order_id % 3 = 0 AND owner = 'owner_1'
 
 def orders_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact global sum of amounts (each rounded half-up to cents) and the order count."""
-    return aggregates.global_sum(distinct_orders(spark, data_dir), "amount", "total_amount",
+    return aggregates.global_sum(distinct_orders(spark, data_dir, "amount"), "amount", "total_amount",
                                  scale=2, count_name="order_count")
 
 
@@ -206,7 +214,7 @@ FROM (SELECT DISTINCT order_id FROM shop_orders) ORDER BY order_id DESC LIMIT 3
 
 def orders_hourly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest and total amount per hour over all owners."""
-    w = windows.tumbling_agg(with_event_time(distinct_orders(spark, data_dir)), None,
+    w = windows.tumbling_agg(with_event_time(distinct_orders(spark, data_dir, "amount", "order_time")), None,
                              "event_time", "1 hour",
                              [F.max("amount").alias("max_amount"),
                               F.sum("amount").alias("amount_sum"),
@@ -228,7 +236,7 @@ FROM e GROUP BY ALL
 def owners_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known owner with each of their orders, or one null-padded row."""
     owners = read_table(spark, data_dir, "owner_versions").select("owner").distinct()
-    orders = distinct_orders(spark, data_dir).select("owner", "order_id", "amount")
+    orders = distinct_orders(spark, data_dir, "owner", "amount").select("owner", "order_id", "amount")
     return joins.left_outer_join(owners, orders, ["owner"]).select("owner", "order_id", "amount")
 
 
@@ -245,7 +253,7 @@ def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_owner_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with every version of its owner, whatever the times."""
-    orders = distinct_orders(spark, data_dir).select("order_id", "owner", "amount", "order_time")
+    orders = distinct_orders(spark, data_dir, "owner", "amount", "order_time").select("order_id", "owner", "amount", "order_time")
     versions = distinct_versions(spark, data_dir).select(
         "owner", F.col("name").alias("version_name"),
         F.col("update_time").alias("version_update_time"))
@@ -299,12 +307,12 @@ def owner_join_changelog(orders: DataFrame, versions: DataFrame) -> DataFrame:
 
 def orders_owner_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbounded left join of orders to owner versions as additions and withdrawals."""
-    return owner_join_changelog(distinct_orders(spark, data_dir), distinct_versions(spark, data_dir))
+    return owner_join_changelog(distinct_orders(spark, data_dir, "owner", "amount", "order_time", "arrival_time"), distinct_versions(spark, data_dir))
 
 
 def orders_owner_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the owner versions updated within the 10 seconds before it."""
-    orders = distinct_orders(spark, data_dir).select("order_id", "owner", "order_time")
+    orders = distinct_orders(spark, data_dir, "owner", "order_time").select("order_id", "owner", "order_time")
     versions = distinct_versions(spark, data_dir).select(
         F.col("owner").alias("v_owner"), F.col("name").alias("version_name"),
         F.col("update_ts").alias("version_update_ts"))
@@ -338,7 +346,7 @@ def owner_version_asof(orders: DataFrame, versions: DataFrame) -> DataFrame:
 
 def orders_owner_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temporal join: each order with the owner version valid at the order's time."""
-    return owner_version_asof(distinct_orders(spark, data_dir),
+    return owner_version_asof(distinct_orders(spark, data_dir, "owner", "order_time", "amount"),
                               read_table(spark, data_dir, "owner_versions"))
 
 
@@ -363,7 +371,7 @@ def late_orders(orders: DataFrame, delay_seconds: int = 3, size: str = ORDER_WIN
 
 def orders_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label orders whose 3-second window had closed when they arrived."""
-    return late_orders(distinct_orders(spark, data_dir)).select(
+    return late_orders(distinct_orders(spark, data_dir, "order_time", "arrival_time")).select(
         "order_id", "order_time", "watermark", "window_end", "is_late")
 
 
@@ -381,7 +389,7 @@ FROM w
 
 def orders_rolling_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, sum and average of all amounts in the 5 seconds up to its time."""
-    timed = distinct_orders(spark, data_dir).where(F.col("order_time").isNotNull())
+    timed = distinct_orders(spark, data_dir, "order_time", "amount").where(F.col("order_time").isNotNull())
     out = ordering.range_frame_agg(timed, "order_time", 5_000_000,
                                    {"amount_sum": F.sum("amount"), "amount_avg": F.avg("amount")})
     return out.select("order_id", "order_time", "amount_sum", "amount_avg")
@@ -398,7 +406,7 @@ FROM o WHERE order_time IS NOT NULL
 
 def shop_running_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running amount per shop in arrival order, with the shop's first order's fields."""
-    orders = distinct_orders(spark, data_dir)
+    orders = distinct_orders(spark, data_dir, "shop", "owner", "amount", "arrival_time")
     return aggregates.rekeyed_running_sum(orders, ["shop"], arrival_order(),
                                           ordering.quantile_bucket(orders, F.col("arrival_time")),
                                           "amount", "running_amount",
@@ -420,7 +428,7 @@ FROM o
 
 def orders_groups_of_three(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount sums over consecutive groups of three orders in global arrival order."""
-    orders = distinct_orders(spark, data_dir)
+    orders = distinct_orders(spark, data_dir, "owner", "amount", "arrival_time")
     return aggregates.count_window_global(
         orders, arrival_order(), ordering.quantile_bucket(orders, F.col("arrival_time")), 3,
         "amount", {"first_order_id": "order_id", "owner": "owner"}).select(
@@ -452,7 +460,7 @@ def owner_one_candidates(orders: DataFrame) -> DataFrame:
 
 def owner_one_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four owner_1 orders followed by a fifth, all within 15 seconds."""
-    c = owner_one_candidates(distinct_orders(spark, data_dir))
+    c = owner_one_candidates(distinct_orders(spark, data_dir, "owner", "order_time"))
     return c.where("status = 'match'").select(
         F.col("start_id").alias("start_order_id"), F.col("ids").alias("order_ids"),
         "start_time", "end_time")
@@ -460,7 +468,7 @@ def owner_one_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_one_pattern_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial owner_1 matches that expire, reported at their start plus 15 seconds."""
-    c = owner_one_candidates(distinct_orders(spark, data_dir))
+    c = owner_one_candidates(distinct_orders(spark, data_dir, "owner", "order_time"))
     return c.where("status = 'timeout'").select(
         F.col("start_id").alias("start_order_id"), "timeout_time", F.col("ids").alias("partial_ids"))
 
