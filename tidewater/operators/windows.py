@@ -61,23 +61,6 @@ def session_agg(df: DataFrame, keys: Sequence[str] | str, ts: str | Column, gap:
                .withColumn("session_end", F.col("_s.end")).drop("_s"))
 
 
-def session_runs(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_seconds: float,
-                 aggs: Sequence[Column]) -> DataFrame:
-    """Sessions where rows exactly one gap apart still belong together.
-
-    ``F.session_window`` closes a session when the next row starts at or after the
-    current end, so two rows exactly ``gap`` apart would split. Widening the gap by one
-    microsecond, the timestamp resolution, gives the inclusive rule; the reported end is
-    the last row plus the original gap.
-    """
-    micros = int(round(gap_seconds * 1_000_000))
-    out = session_agg(df, keys, ts, f"{micros + 1} microseconds",
-                      [*aggs, F.max(ts).alias("_last")])
-    return (out.withColumn("session_end",
-                           F.col("_last") + F.expr(f"make_dt_interval(0, 0, 0, {gap_seconds})"))
-               .drop("_last"))
-
-
 def window_over_windows(windowed: DataFrame, keys: Sequence[str] | str | None,
                         window_start: str, size: str, aggs: Sequence[Column]) -> DataFrame:
     """Roll window results up into a larger tumbling window containing their start."""

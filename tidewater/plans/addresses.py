@@ -74,10 +74,10 @@ def address_chained_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two per-address counters in sequence, each numbering the address's events."""
     ev = distinct_events(spark, data_dir, "address")
     order = [F.col("event_id")]
-    first = aggregates.running_keyed_count(ev, ["address"], order,
-                                           ordering.quantile_bucket(ev, F.col("event_id")), "counter_a")
-    second = aggregates.running_keyed_count(first, ["address"], order,
-                                            ordering.quantile_bucket(first, F.col("event_id")), "counter_b")
+    # Both counters walk the same order, so one set of id buckets serves both.
+    bucket = ordering.quantile_bucket(ev, F.col("event_id"))
+    first = aggregates.running_keyed_count(ev, ["address"], order, bucket, "counter_a")
+    second = aggregates.running_keyed_count(first, ["address"], order, bucket, "counter_b")
     return second.select("event_id", "address", "counter_a", "counter_b")
 
 
