@@ -4,8 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of ASCII letters, digits and underscore; anything else separates words,
-# so accented letters split words ('café' gives 'caf').
-NON_WORD = r"[^A-Za-z0-9_]+"
+# so accented letters split words ('café' gives 'caf'). Java's \W is exactly
+# [^a-zA-Z_0-9] unless Unicode classes are switched on, and its built-in class splits
+# markedly faster than the spelled-out set.
+NON_WORD = r"\W+"
 
 
 def words(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins, ranking, windows
-from tidewater.sources.tables import read_table, register_table
+from tidewater.sources.tables import read_table, register_table, spread_rows
 
 # Hot items: 60-minute windows sliding by 5 minutes, top 3 per window.
 HOT_WINDOW = "60 minutes"
@@ -85,7 +85,7 @@ def hot_items_approx(behavior: DataFrame, n: int = HOT_N,
     items than ``max_items_tracked``, and otherwise err by a small fraction of the
     window's view total.
     """
-    v = views(behavior)
+    v = spread_rows(views(behavior))
     per_window = (v.groupBy(F.window("event_time", HOT_WINDOW, HOT_SLIDE).alias("_w"))
                    .agg(F.expr(f"approx_top_k(item_id, {int(max_items_tracked)}, "
                                f"{int(max_items_tracked)})").alias("_top")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.custom import (KeyedContext, KeyedProcessor, WindowAccumulator,
                                         async_lookup, custom_window_aggregate, keyed_process,
                                         process_window)
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_rows
 
 # Counts actions, views and purchases; merges by adding; reports the purchase rate.
 CONVERSION = WindowAccumulator(
@@ -27,7 +27,8 @@ CONVERSION = WindowAccumulator(
 
 def custom_window_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and hour: actions, views, purchases and purchases per view."""
-    b = read_table(spark, data_dir, "user_behavior").withColumn("event_time", F.timestamp_seconds("ts"))
+    b = spread_rows(read_table(spark, data_dir, "user_behavior")).withColumn(
+        "event_time", F.timestamp_seconds("ts"))
     return custom_window_aggregate(b, ["category_id"], "event_time", "1 hour", CONVERSION,
                                    value_cols=["behavior"])
 
@@ -118,5 +119,6 @@ def editor_kind(editor: str) -> list[tuple]:
 
 def async_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edit with its editor's kind from concurrent lookups (30 in flight, 2 s each)."""
-    edits = read_table(spark, data_dir, "page_edits").select("edit_id", "editor", "page_title", "arrival_time")
+    edits = spread_rows(read_table(spark, data_dir, "page_edits").select(
+        "edit_id", "editor", "page_title", "arrival_time"))
     return async_lookup(edits, "editor", editor_kind, "editor_kind string", concurrency=30, timeout_s=2.0)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_rows
 
 # '(car,speed,distance,time)': int, int, decimal number, bigint; nothing else, no spaces.
 LINE_PATTERN = r"^\((-?[0-9]+),(-?[0-9]+),(-?[0-9]+(?:\.[0-9]+)?),(-?[0-9]+)\)$"
@@ -42,7 +42,7 @@ def split_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def telemetry_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed telemetry fields per line, malformed lines flagged."""
-    return parse_lines(read_table(spark, data_dir, "telemetry_lines")).select(
+    return parse_lines(spread_rows(read_table(spark, data_dir, "telemetry_lines"))).select(
         "line_id", "car_id", "speed", "distance", "time_ms", "error")
 
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewater.functions.text import csv_line, space_tokens, words
 from tidewater.operators import ordering, windows
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_rows
 
 
 def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of each lower-cased word; partial counts per task before the shuffle."""
-    return (texts.select(F.explode(words(F.col(text_col))).alias("word"))
+    return (spread_rows(texts.select(text_col)).select(F.explode(words(F.col(text_col))).alias("word"))
                  .groupBy("word").count())
 
 
@@ -40,7 +39,8 @@ SELECT word, count(*) AS count FROM t WHERE word <> '' GROUP BY word
 def document_tokens(docs: DataFrame) -> DataFrame:
     """``(doc_id, position, word)`` for every token, position 0-based among the document's
     non-empty tokens."""
-    return docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "word"))
+    return spread_rows(docs.select("doc_id", "text")).select(
+        "doc_id", F.posexplode(words(F.col("text"))).alias("position", "word"))
 
 
 def word_doc_prefix(tokens: DataFrame, doc_bucket: int = 1 << 12) -> DataFrame:
@@ -57,15 +57,19 @@ def word_doc_prefix(tokens: DataFrame, doc_bucket: int = 1 << 12) -> DataFrame:
                     .withColumn("prefix", F.coalesce(F.col("prefix"), F.lit(0))))
 
 
-def running_word_counts(docs: DataFrame) -> DataFrame:
-    """For each token, the word's total so far in (doc_id, position) order."""
+def running_word_counts(docs: DataFrame, doc_bucket: int = 1 << 12) -> DataFrame:
+    """For each token, the word's total so far in (doc_id, position) order.
+
+    A running count per word, cut into document-id buckets: tokens are shuffled once by
+    (word, bucket), each bucket is counted in its own task and shifted by the word's count
+    in earlier buckets (a table with one row per word and bucket).
+    """
     tokens = document_tokens(docs)
-    prefix = word_doc_prefix(tokens).select("word", "doc_id", "prefix")
-    within = Window.partitionBy("doc_id", "word").orderBy("position")
-    local = tokens.withColumn("_k", F.row_number().over(within))
-    return (local.join(prefix, ["word", "doc_id"])
-                 .select("doc_id", F.col("position").cast("int"), "word",
-                         (F.col("prefix") + F.col("_k")).cast("bigint").alias("running_count")))
+    counted = ordering.running_agg(tokens, ["word"], [F.col("doc_id"), F.col("position")],
+                                   F.floor(F.col("doc_id") / doc_bucket), F.lit(1), "count",
+                                   "running_count")
+    return counted.select("doc_id", F.col("position").cast("int"), "word",
+                          F.col("running_count").cast("bigint"))
 
 
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,7 @@ SELECT word, occurrence, least(occurrence, 10) AS count FROM n WHERE occurrence
 
 def space_token_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of each token split on single spaces (case and punctuation kept)."""
-    return (texts.select(F.explode(space_tokens(F.col(text_col))).alias("token"))
+    return (spread_rows(texts.select(text_col)).select(F.explode(space_tokens(F.col(text_col))).alias("token"))
                  .groupBy("token").count())
 
 

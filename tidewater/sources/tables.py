@@ -47,3 +47,16 @@ def register_table(df: DataFrame, name: str, fields: list[str] | None = None,
         out = out.withWatermark(rowtime, watermark_delay or "0 seconds")
     out.createOrReplaceTempView(name)
     return out
+
+
+def spread_rows(df: DataFrame, per_slot: int = 2) -> DataFrame:
+    """Round-robin rows over ``per_slot`` partitions per task slot when the scan produced
+    fewer, so CPU-heavy row work (tokenising, parsing, Python batches) uses every core.
+
+    A large input already arrives in many splits and is returned unchanged: the extra
+    shuffle is only paid when there are too few splits to keep the cluster busy.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_slot
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
