@@ -60,3 +60,21 @@ def spread_rows(df: DataFrame, per_slot: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def create_sink_table(spark: SparkSession, name: str, ddl: str, location: str | None = None) -> None:
+    """Declare a result table with fixed column names and types (Parquet storage)."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{where}")
+
+
+def table_insert_into(df: DataFrame, name: str) -> None:
+    """Append rows to a registered table by column position; the table's declared types
+    apply, and a column that cannot be stored fails the write."""
+    df.write.insertInto(name)
+
+
+def stream_into_table(df: DataFrame, name: str, checkpoint: str, available_now: bool = True):
+    """Append a stream's rows to a registered table, exactly once per micro-batch."""
+    w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).toTable(name)
