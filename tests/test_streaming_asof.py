@@ -1,0 +1,41 @@
+import datetime as dt
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from tidewater.plans import orders
+from tidewater.streaming import runner
+from tidewater.streaming.asof import order_version_asof_stream
+
+
+def test_asof_stream_matches_batch_below_watermark(spark, sf001, scratch_dir):
+    o = pq.read_table(f"{sf001}/shop_orders.parquet").sort_by("order_time")
+    v = pq.read_table(f"{sf001}/owner_versions.parquet").sort_by("update_ts")
+    od, vd = os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "v")
+    os.makedirs(od)
+    os.makedirs(vd)
+    half = o.num_rows // 2
+    pq.write_table(o.slice(0, half), os.path.join(od, "part-000.parquet"))
+    pq.write_table(o.slice(half), os.path.join(od, "part-001.parquet"))
+    pq.write_table(v, os.path.join(vd, "part-000.parquet"))
+    # A far-future version row closes every window, as a final watermark would.
+    far = pa.table({"owner": ["zz_end"], "name": ["end"], "update_time": [4102444800000],
+                    "update_ts": pa.array([dt.datetime(2100, 1, 1)], type=pa.timestamp("us", tz="UTC"))})
+    pq.write_table(far, os.path.join(vd, "part-001.parquet"))
+    joined = order_version_asof_stream(
+        runner.folder_stream(spark, od, "shop_orders").dropDuplicates(["order_id", "order_time"]),
+        runner.folder_stream(spark, vd, "owner_versions"))
+    out = os.path.join(scratch_dir, "out")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    for _ in range(3):
+        runner.drain(joined.writeStream.format("parquet").option("path", out)
+                     .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    got = spark.read.parquet(out)
+    want = orders.orders_owner_asof(spark, sf001)
+    cols = ["order_id", "owner", "order_time", "amount", "version_name", "version_update_ts"]
+    g = sorted(tuple(r) for r in got.select(*cols).collect())
+    w = sorted(tuple(r) for r in want.select(*cols).collect())
+    assert len(g) == len(set(r[0] for r in g))
+    assert g == w

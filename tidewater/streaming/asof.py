@@ -1,0 +1,106 @@
+"""Streaming as-of join of orders to owner versions.
+
+Orders and versions share one stream (tagged by side) keyed by owner, with one watermark
+on their event time. An order waits in list state until the watermark passes its time;
+then every version that can precede it has arrived, and it is emitted with the latest
+version at or before its time (ties to the greatest name, null lowest), or dropped when
+there is none. Versions older than the newest one at or before the watermark can no
+longer be chosen and are pruned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+OUT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("owner", T.StringType()),
+    T.StructField("order_time", T.TimestampType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("version_name", T.StringType()), T.StructField("version_update_ts", T.TimestampType())])
+_PENDING = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("t_ms", T.LongType()),
+                         T.StructField("amount", T.DoubleType())])
+_VERSIONS = T.StructType([T.StructField("t_ms", T.LongType()), T.StructField("name", T.StringType()),
+                          T.StructField("null_name", T.BooleanType())])
+
+
+def _ms(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1_000)
+
+
+def _pick(versions: list[tuple], t_us: int):
+    best = None
+    for v in versions:
+        if v[0] <= t_us:
+            rank = (v[0], 0 if v[2] else 1, v[1] or "")
+            if best is None or rank > best[0]:
+                best = (rank, v)
+    return None if best is None else best[1]
+
+
+class AsOfProcessor(StatefulProcessor):
+    """Per owner: pending orders, candidate versions and one timer per pending order time.
+    Times are kept in microseconds; timers use milliseconds (rounded up, so an order is
+    released only once the watermark has passed its full time)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", _PENDING)
+        self.versions = handle.getListState("versions", _VERSIONS)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        vs = pdf[pdf["side"] == 0]
+        os_ = pdf[pdf["side"] == 1]
+        if len(vs):
+            self.versions.appendList([(int(_ms(t)), n if n is not None else "", n is None)
+                                      for t, n in zip(vs["t"], vs["name"])])
+        if len(os_):
+            self.pending.appendList([(int(i), int(_ms(t)), None if pd.isna(a) else float(a))
+                                     for i, t, a in zip(os_["order_id"], os_["t"], os_["amount"])])
+            for t in set(int(_ms(t)) for t in os_["t"]):
+                self.handle.registerTimer(-(-t // 1000))
+        yield pd.DataFrame(columns=OUT_SCHEMA.fieldNames())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
+        versions = list(self.versions.get())
+        keep, out = [], []
+        for oid, t_us, amount in self.pending.get():
+            if t_us > wm_us:
+                keep.append((oid, t_us, amount))
+                continue
+            v = _pick(versions, t_us)
+            if v is not None:
+                out.append((oid, key[0], pd.Timestamp(t_us * 1000), amount,
+                            None if v[2] else v[1], pd.Timestamp(v[0] * 1000)))
+        self.pending.clear()
+        if keep:
+            self.pending.put(keep)
+        newest = _pick(versions, wm_us)
+        pruned = [v for v in versions if v[0] > wm_us or (newest is not None and v[0] == newest[0])]
+        self.versions.clear()
+        if pruned:
+            self.versions.put(pruned)
+        yield pd.DataFrame(out, columns=OUT_SCHEMA.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+def order_version_asof_stream(orders: DataFrame, versions: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """As-of join of an order stream to a version stream, emitted under the watermark."""
+    o = (orders.where(F.col("order_time").isNotNull())
+               .select(F.lit(1).alias("side"), "owner", F.col("order_time").alias("t"), "order_id",
+                       "amount", F.lit(None).cast("string").alias("name")))
+    v = versions.select(F.lit(0).alias("side"), "owner", F.col("update_ts").alias("t"),
+                        F.lit(None).cast("bigint").alias("order_id"),
+                        F.lit(None).cast("double").alias("amount"), "name")
+    both = o.unionByName(v).withWatermark("t", delay)
+    return (both.groupBy("owner")
+                .transformWithStateInPandas(statefulProcessor=AsOfProcessor(), outputStructType=OUT_SCHEMA,
+                                            outputMode="Append", timeMode="EventTime"))
