@@ -1,0 +1,29 @@
+import os
+
+import pyarrow.parquet as pq
+
+from tidewater.plans import orders
+from tidewater.streaming import runner
+from tidewater.streaming.left_join import order_version_changelog_stream
+
+
+def test_left_join_changelog_stream_matches_batch(spark, sf001, scratch_dir):
+    od, vd = os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "v")
+    os.makedirs(od)
+    os.makedirs(vd)
+    pq.write_table(pq.read_table(f"{sf001}/shop_orders.parquet"), os.path.join(od, "part-000.parquet"))
+    pq.write_table(pq.read_table(f"{sf001}/owner_versions.parquet"), os.path.join(vd, "part-000.parquet"))
+    stream = order_version_changelog_stream(
+        runner.folder_stream(spark, od, "shop_orders").dropDuplicates(["order_id"]),
+        runner.folder_stream(spark, vd, "owner_versions").dropDuplicates())
+    out = os.path.join(scratch_dir, "out")
+    runner.drain(stream.writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", os.path.join(scratch_dir, "ckpt")).trigger(availableNow=True).start())
+    def key(r):
+        return tuple("" if x is None else str(x) for x in r)
+
+    got = sorted((tuple(r) for r in spark.read.parquet(out)
+                  .select("order_id", "version_name", "version_update_time", "is_add").collect()), key=key)
+    want = sorted((tuple(r) for r in orders.orders_owner_changelog(spark, sf001)
+                   .select("order_id", "version_name", "version_update_time", "is_add").collect()), key=key)
+    assert got == want

@@ -1,0 +1,77 @@
+"""Unbounded left join of orders to owner versions as a stream of additions and
+withdrawals.
+
+Spark rejects a streaming left join without a time bound, so both inputs are tagged,
+unioned and keyed by owner; list state holds every order and version seen. An order that
+arrives before any version is added null-padded; the owner's first version withdraws
+those rows and adds the joined ones; every later order or version adds its new pairs.
+State grows with the input, as the unbounded join requires.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+OUT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("owner", T.StringType()),
+    T.StructField("version_name", T.StringType()), T.StructField("version_update_time", T.LongType()),
+    T.StructField("is_add", T.BooleanType())])
+_ORDER = T.StructType([T.StructField("order_id", T.LongType())])
+_VERSION = T.StructType([T.StructField("name", T.StringType()), T.StructField("null_name", T.BooleanType()),
+                         T.StructField("update_time", T.LongType())])
+
+
+class LeftJoinChangelog(StatefulProcessor):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.orders = handle.getListState("orders", _ORDER)
+        self.versions = handle.getListState("versions", _VERSION)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["t", "side", "seq"], kind="stable")
+        owner = key[0]
+        orders = [o[0] for o in self.orders.get()]
+        versions = [(None if v[1] else v[0], v[2]) for v in self.versions.get()]
+        new_orders, new_versions, out = [], [], []
+        for rec in pdf.to_dict("records"):
+            if rec["side"] == 1:
+                oid = int(rec["seq"])
+                if versions:
+                    out += [(oid, owner, n, ut, True) for n, ut in versions]
+                else:
+                    out.append((oid, owner, None, None, True))
+                orders.append(oid)
+                new_orders.append((oid,))
+            else:
+                v = (rec["name"], int(rec["update_time"]))
+                if not versions:
+                    out += [(oid, owner, None, None, False) for oid in orders]
+                out += [(oid, owner, v[0], v[1], True) for oid in orders]
+                versions.append(v)
+                new_versions.append((v[0] if v[0] is not None else "", v[0] is None, v[1]))
+        if new_orders:
+            self.orders.appendList(new_orders)
+        if new_versions:
+            self.versions.appendList(new_versions)
+        yield pd.DataFrame(out, columns=OUT_SCHEMA.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+def order_version_changelog_stream(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Changelog rows ``(order_id, owner, version_name, version_update_time, is_add)``.
+    Within a micro-batch, rows apply in time order: order arrival time or version time."""
+    o = orders.select(F.lit(1).alias("side"), "owner", F.col("arrival_time").alias("t"),
+                      F.col("order_id").alias("seq"), F.lit(None).cast("string").alias("name"),
+                      F.lit(None).cast("bigint").alias("update_time"))
+    v = versions.select(F.lit(0).alias("side"), "owner", F.col("update_ts").alias("t"),
+                        F.lit(0).cast("bigint").alias("seq"), "name", "update_time")
+    return (o.unionByName(v).groupBy("owner")
+             .transformWithStateInPandas(statefulProcessor=LeftJoinChangelog(), outputStructType=OUT_SCHEMA,
+                                         outputMode="Append", timeMode="None"))
