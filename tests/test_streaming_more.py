@@ -100,3 +100,22 @@ def test_window_count_changelog_final_counts(spark, sf001, scratch_dir):
     assert sorted(tuple(r) for r in final.select("window_end", "owner", "order_count").collect()) == \
         sorted(tuple(r) for r in want.collect())
     assert log.where("NOT is_add").count() == log.where("is_add").count() - want.count()
+
+
+def test_editor_messages_published_once(spark, sf001, scratch_dir):
+    from tidewater.plans import edits
+    from tidewater.streaming.edits import editor_message_stream, start_topic_sink
+    e = pq.read_table(f"{sf001}/page_edits.parquet").sort_by("arrival_time")
+    folder = os.path.join(scratch_dir, "e")
+    write_parts(folder, e, 3)
+    out, ckpt = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "ckpt")
+    counts = []
+    for _ in range(2):
+        runner.drain(start_topic_sink(editor_message_stream(runner.folder_stream(spark, folder, "page_edits", 1)),
+                                      ckpt, path=out))
+        counts.append(spark.read.json(out).count())
+    # The restarted query finds nothing new to publish.
+    assert counts[0] == counts[1] > 0
+    got = [r.value for r in spark.read.json(out).collect()]
+    batch = [r.message for r in edits.edit_bytes_per_editor(spark, sf001).collect()]
+    assert set(got) <= set(batch) and len(got) >= 0.9 * len(batch)

@@ -28,7 +28,7 @@ def views(behavior: DataFrame) -> DataFrame:
 def item_view_counts(behavior: DataFrame) -> DataFrame:
     """``(item_id, window_end, view_count)`` for every item and sliding window it was
     viewed in."""
-    counted = windows.sliding_keyed_count(views(behavior), ["item_id"], "event_time",
+    counted = windows.sliding_keyed_count(spread_rows(views(behavior)), ["item_id"], "event_time",
                                           HOT_WINDOW, HOT_SLIDE, "view_count")
     return counted.select("item_id", "window_end", "view_count")
 
