@@ -62,3 +62,13 @@ def test_category_control_enrich(spark, sf001):
 
 def test_category_control_enrich_odd(spark, odd):
     compare_with_sql(cs.category_control_enrich(spark, odd), odd, cs.CATEGORY_CONTROL_ENRICH_SQL)
+
+
+def test_gap_sessions_agree_with_session_window(spark, sf01):
+    from tidewater.operators import windows
+    b = spark.read.parquet(f"{sf01}/user_behavior.parquet").withColumn("event_time", F.timestamp_seconds("ts"))
+    native = windows.session_agg(b, ["user_id"], "event_time", "30 minutes", [F.count(F.lit(1)).alias("n")])
+    ours = cs.user_sessions_of(b.drop("event_time"))
+    a = sorted((r.user_id, r.session_start, r.session_end, r.n) for r in native.collect())
+    o = sorted((r.user_id, r.session_start, r.session_end, r.row_count) for r in ours.collect())
+    assert a == o

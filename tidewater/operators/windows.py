@@ -61,6 +61,31 @@ def session_agg(df: DataFrame, keys: Sequence[str] | str, ts: str | Column, gap:
                .withColumn("session_end", F.col("_s.end")).drop("_s"))
 
 
+def gap_sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_micros: int,
+                 bucket: Column, aggs: Sequence[Column]) -> DataFrame:
+    """Gap sessions computed without holding a key's rows in one task.
+
+    A row opens a session when it is more than ``gap_micros`` after the key's previous
+    row; its session start is the latest opening at or before it. Both are bucketed running
+    aggregates (see ``ordering.running_aggs``), and the sessions themselves are a plain
+    group-by on (key, session start), so even a key with a third of all rows is spread
+    over many tasks. Adds ``session_start`` and ``session_end`` (last row plus the gap).
+    """
+    from tidewater.operators import ordering
+
+    keys = _cols(keys)
+    t = F.unix_micros(F.col(ts))
+    prev = ordering.running_agg(df.withColumn("_t", t), keys, [F.col("_t")], bucket, F.col("_t"),
+                                "max", "_prev", inclusive=False)
+    opens = prev.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_micros),
+                                            F.col("_t")))
+    started = ordering.running_agg(opens, keys, [F.col("_t")], bucket, F.col("_open"), "max", "_start")
+    out = started.groupBy(*keys, "_start").agg(*aggs, F.max("_t").alias("_last"))
+    return (out.withColumn("session_start", F.timestamp_micros("_start"))
+               .withColumn("session_end", F.timestamp_micros(F.col("_last") + gap_micros))
+               .drop("_start", "_last"))
+
+
 def window_over_windows(windowed: DataFrame, keys: Sequence[str] | str | None,
                         window_start: str, size: str, aggs: Sequence[Column]) -> DataFrame:
     """Roll window results up into a larger tumbling window containing their start."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import joins, ranking, windows
+from tidewater.operators import joins, ordering, ranking, windows
 from tidewater.sources.tables import read_table, register_table, spread_rows
 
 # Hot items: 60-minute windows sliding by 5 minutes, top 3 per window.
@@ -131,14 +131,16 @@ SELECT user_id, make_timestamp((CAST(floor(ts / 10.0) AS BIGINT) + 1) * 10 * 100
 FROM user_behavior GROUP BY ALL
 """
 
-SESSION_GAP = "30 minutes"
+def user_sessions_of(behavior: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Per user, bursts of activity separated by more than ``gap_seconds`` of silence.
 
-
-def user_sessions_of(behavior: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Per user, bursts of activity separated by more than ``gap`` of silence."""
-    s = windows.session_agg(behavior.withColumn("event_time", F.timestamp_seconds("ts")),
-                            ["user_id"], "event_time", gap,
-                            [F.count(F.lit(1)).alias("row_count")])
+    Computed as bucketed running aggregates over time (``windows.gap_sessions``) rather
+    than ``F.session_window``, which sorts each user's rows in a single task.
+    """
+    timed = behavior.withColumn("event_time", F.timestamp_seconds("ts"))
+    s = windows.gap_sessions(timed, ["user_id"], "event_time", gap_seconds * 1_000_000,
+                             ordering.quantile_bucket(timed, F.col("ts")),
+                             [F.count(F.lit(1)).alias("row_count")])
     return s.select("user_id", "session_start", "session_end", "row_count")
 
 
