@@ -37,7 +37,8 @@ def state_machine_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_lines(state_machine_alerts(spark, data_dir))
 
 
-STATE_MACHINE_ALERTS_SQL = """
+# Sequential walk of each address's events through the machine (recursive CTE).
+WALK_SQL = """
 WITH RECURSIVE ev AS (
   SELECT DISTINCT event_id, address, symbol FROM address_events),
 n AS (SELECT *, row_number() OVER (PARTITION BY address ORDER BY event_id) AS i FROM ev),
@@ -56,18 +57,23 @@ walk(address, i, event_id, symbol, before, nxt) AS (
            WHEN w.nxt = 'Y' AND n.symbol = 'e' THEN 'Z'
            WHEN w.nxt = 'Z' AND n.symbol = 'g' THEN 'Initial'
            ELSE w.nxt END
-  FROM walk w JOIN n ON n.address = w.address AND n.i = w.i + 1)
-SELECT event_id, address, before AS state, symbol FROM walk
-WHERE NOT ((before = 'Initial' AND symbol IN ('a', 'c')) OR (before = 'W' AND symbol = 'b')
+  FROM walk w JOIN n ON n.address = w.address AND n.i = w.i + 1)"""
+
+# Whether the event has a move from the state it met.
+VALID_MOVE_SQL = """((before = 'Initial' AND symbol IN ('a', 'c')) OR (before = 'W' AND symbol = 'b')
         OR (before = 'X' AND symbol IN ('b', 'd')) OR (before = 'Y' AND symbol = 'e')
-        OR (before = 'Z' AND symbol = 'g'))
+        OR (before = 'Z' AND symbol = 'g'))"""
+
+STATE_MACHINE_ALERTS_SQL = f"""{WALK_SQL}
+SELECT event_id, address, before AS state, symbol FROM walk WHERE NOT {VALID_MOVE_SQL}
 """
 
-STATE_MACHINE_ALERT_REPORT_SQL = STATE_MACHINE_ALERTS_SQL.replace(
-    "SELECT event_id, address, before AS state, symbol FROM walk",
-    """SELECT event_id, 'ALERT ' || ((address::BIGINT & 4294967295) >> 24) || '.' ||
+STATE_MACHINE_ALERT_REPORT_SQL = f"""{WALK_SQL}
+SELECT event_id, 'ALERT ' || ((address::BIGINT & 4294967295) >> 24) || '.' ||
        (((address::BIGINT & 4294967295) >> 16) & 255) || '.' || (((address::BIGINT & 4294967295) >> 8) & 255)
-       || '.' || ((address::BIGINT & 4294967295) & 255) || ' : ' || before || ' -> ' || symbol AS line FROM walk""")
+       || '.' || ((address::BIGINT & 4294967295) & 255) || ' : ' || before || ' -> ' || symbol AS line
+FROM walk WHERE NOT {VALID_MOVE_SQL}
+"""
 
 
 def address_chained_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -375,15 +375,19 @@ def orders_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "order_time", "watermark", "window_end", "is_late")
 
 
-ORDERS_LATE_SPLIT_SQL = f"""
+# Watermark per order: largest event time among earlier arrivals, minus 3 seconds.
+LATE_WATERMARK_SQL = f"""
 WITH {_DISTINCT_ORDERS_SQL},
-w AS (SELECT order_id, order_time, et,
+w AS (SELECT order_id, owner, order_time, et,
              max(et) OVER (ORDER BY arrival_time, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
-      FROM e)
-SELECT order_id, order_time, make_timestamp(mx - 3000000) AS watermark,
-       make_timestamp((CAST(floor(et / 3000000.0) AS BIGINT) + 1) * 3000000) AS window_end,
-       coalesce((CAST(floor(et / 3000000.0) AS BIGINT) + 1) * 3000000 <= mx - 3000000, false) AS is_late
-FROM w
+      FROM e),
+l AS (SELECT *, (CAST(floor(et / 3000000.0) AS BIGINT) + 1) * 3000000 AS we,
+             coalesce((CAST(floor(et / 3000000.0) AS BIGINT) + 1) * 3000000 <= mx - 3000000, false) AS is_late
+      FROM w)"""
+
+ORDERS_LATE_SPLIT_SQL = f"""{LATE_WATERMARK_SQL}
+SELECT order_id, order_time, make_timestamp(mx - 3000000) AS watermark, make_timestamp(we) AS window_end, is_late
+FROM l
 """
 
 
