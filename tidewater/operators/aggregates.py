@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.operators import ordering
 
@@ -83,3 +84,33 @@ def count_window_global(df: DataFrame, order: Sequence[Column], bucket: Column,
     return (grouped.where(F.col("_n") == size)
                    .select(F.col("group_no").cast("bigint"), F.col(f"{col}_sum"),
                            *[F.col(f"_first.{out}").alias(out) for out in first_fields]))
+
+
+def retract_changelog(updates: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                      bucket: Column, value_cols: Sequence[str]) -> DataFrame:
+    """Encode a table of successive values per key as a retract changelog.
+
+    Each row after the first of its key yields a withdrawal of the key's previous values
+    (``is_add`` false) followed by an addition of its own; the first row yields only the
+    addition. ``change_in_order`` orders the pair. The previous row is a ``lag`` inside
+    each (key, bucket) and, for a bucket's first row, the last row of the key's earlier
+    buckets, so a heavy key is split over its buckets.
+    """
+    keys = list(keys)
+    payload = F.struct(*[F.col(c) for c in value_cols])
+    d = updates.withColumn("_b", bucket).withColumn("_p", payload)
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    local = d.withColumn("_prev", F.lag("_p").over(w))
+    last = d.groupBy(*keys, "_b").agg(F.max_by("_p", F.struct(*order)).alias("_last"))
+    carry = last.withColumn("_carry", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).drop("_last")
+    both = local.join(carry, [*keys, "_b"], "left").withColumn("_prev", F.coalesce("_prev", "_carry"))
+    base = [c for c in updates.columns if c not in value_cols]
+    change = F.when(F.col("_prev").isNull(), F.array(
+        F.struct(F.lit(True).alias("is_add"), F.col("_p").alias("v"), F.lit(1).alias("change_in_order")))
+    ).otherwise(F.array(
+        F.struct(F.lit(False).alias("is_add"), F.col("_prev").alias("v"), F.lit(0).alias("change_in_order")),
+        F.struct(F.lit(True).alias("is_add"), F.col("_p").alias("v"), F.lit(1).alias("change_in_order"))))
+    out = both.select(*base, F.explode(change).alias("_c"))
+    return out.select(*base, "_c.is_add", *[F.col(f"_c.v.{c}").alias(c) for c in value_cols],
+                      "_c.change_in_order")

@@ -57,3 +57,9 @@ def arrival_cutoff(df: DataFrame, ts: str, arrival: str, size: str, lag: str) ->
     """
     end = F.window(F.col(ts), size).end
     return df.where(F.col(arrival) < end + F.expr(f"INTERVAL {lag}"))
+
+
+def processing_time_stamp(df: DataFrame, arrival: str | None = None, name: str = "processing_time") -> DataFrame:
+    """Processing time as a column: the stored arrival time when there is one (so replays
+    give the same windows), otherwise the query's current time (fixed per micro-batch)."""
+    return df.withColumn(name, F.col(arrival) if arrival else F.current_timestamp())
