@@ -19,7 +19,7 @@ def brute_top_speed(rows):
                 continue
             if dist - anchor > 50:
                 anchor = dist
-                window = [x for x in rs[: i + 1] if t - 10000 < x[3] <= t]
+                window = [x for x in rs if t - 10000 < x[3] <= t]
                 best = sorted(window, key=lambda x: (-x[1], x[3], x[4]))[0]
                 out.append((car, t, best[1], best[2], best[3]))
     return sorted(out)
@@ -45,6 +45,16 @@ def test_top_speed_matches_walk(spark, sf001):
     assert got == brute_top_speed(rows)
 
 
+def test_top_speed_parallel_path_matches_walk(spark, sf001):
+    parsed = telemetry.parse_lines(spark.read.parquet(f"{sf001}/telemetry_lines.parquet")).where("error IS NULL")
+    first = parsed.groupBy("line").agg(F.min("line_id").alias("line_id"))
+    rows = parsed.join(first, ["line", "line_id"], "left_semi")
+    seq = sorted(tuple(r) for r in telemetry.top_speed(rows).collect())
+    par = sorted(tuple(r) for r in telemetry.top_speed_parallel(
+        rows.select("line_id", "car_id", "speed", "distance", "time_ms")).collect())
+    assert seq == par
+
+
 def test_iterate_fixed_matches_loop(spark, sf001):
     out = {r.p_partkey: r.smoothed_price for r in catalog.iterate_fixed_smoothing(spark, sf001, rounds=5).collect()}
     parts = spark.read.parquet(f"{sf001}/part.parquet").select("p_partkey", "p_brand", "p_retailprice").collect()

@@ -64,3 +64,35 @@ def test_top_speed_matches_walk(spark, steps):
     got = sorted(tuple(r) for r in telemetry.top_speed(df).collect())
     want = brute_top_speed([(c, s, d, t, lid) for lid, c, s, d, t in rows])
     assert got == want
+
+
+def brute_fires(rows, threshold=50.0):
+    out, anchor, cur = [], None, None
+    for car, t, lid, d in sorted(rows):
+        if car != cur:
+            cur, anchor = car, d
+            continue
+        if d - anchor > threshold:
+            anchor = d
+            out.append((car, lid))
+    return sorted(out)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from([0.0, 0.0, 3.5, 12.0, 20.0, 49.0, 51.0, 80.0]),
+                          st.integers(1, 900)), min_size=1, max_size=80),
+       st.booleans())
+def test_firing_rows_across_many_chunks(spark, steps, with_reversal):
+    from tidewater.operators import triggers
+    rows, dist, clock = [], {}, {}
+    for i, (car, dd, dtm) in enumerate(steps):
+        dist[car] = dist.get(car, 0.0) + dd
+        clock[car] = clock.get(car, 0) + dtm
+        rows.append((car, clock[car], i + 1, dist[car]))
+    if with_reversal and rows:
+        car, t, lid, d = rows[-1]
+        rows.append((car, t + 5, len(rows) + 1, d - 30.0))  # this car's distance goes back
+    df = spark.createDataFrame([(lid, car, 0, d, t) for car, t, lid, d in rows],
+                               "line_id long, car_id int, speed int, distance double, time_ms long")
+    got = sorted(tuple(r) for r in triggers.firing_rows(df, "car_id", "time_ms", 50.0, chunk_ms=700).collect())
+    assert got == brute_fires(rows)

@@ -7,9 +7,11 @@ from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import triggers
 from tidewater.sources.tables import read_table, spread_rows
 
 # '(car,speed,distance,time)': int, int, decimal number, bigint; nothing else, no spaces.
@@ -62,43 +64,82 @@ FROM p
 
 TRIGGER_METRES = 50.0
 KEEP_MS = 10_000
+# Largest per-car row count handled by one ordered scan per car; above it the chunked
+# parallel form is used.
+SEQUENTIAL_LIMIT = 2_000_000
+
+
+def _best(recent: deque, t: int):
+    while recent and recent[0][0] <= t - KEEP_MS:
+        recent.popleft()
+    return max(recent, key=lambda x: (x[2], -x[0], -x[1]))
 
 
 def _top_speed_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Rows arrive sorted by (car_id, time_ms, line_id); state carries over batches.
-    car, anchor = None, None
-    recent: deque = deque()
+    # Rows sorted by (car_id, time_ms, line_id). A firing at time t is reported once all
+    # rows with time t are in, since they all belong to its (t - 10 s, t] window.
+    car, anchor, recent, pending = None, None, deque(), []
+    names = ["car_id", "fire_time_ms", "speed", "distance", "time_ms"]
+
+    def flush(out):
+        if pending:
+            t = pending[0]
+            b = _best(recent, t)
+            out.extend((car, t, b[2], b[3], b[0]) for _ in pending[1:])
+            pending.clear()
+
     for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            if r.car_id != car:
-                car, anchor, recent = r.car_id, None, deque()
-            recent.append((r.time_ms, r.line_id, r.speed, r.distance))
+        out: list = []
+        for c, t, lid, speed, d in zip(pdf["car_id"].tolist(), pdf["time_ms"].tolist(), pdf["line_id"].tolist(),
+                                       pdf["speed"].tolist(), pdf["distance"].tolist()):
+            if c != car:
+                flush(out)
+                car, anchor, recent = c, None, deque()
+            elif pending and t != pending[0]:
+                flush(out)
+            recent.append((t, lid, speed, d))
             if anchor is None:
-                anchor = r.distance
+                anchor = d
                 continue
-            if r.distance - anchor > TRIGGER_METRES:
-                anchor = r.distance
-                lo = r.time_ms - KEEP_MS
-                while recent and recent[0][0] <= lo:
-                    recent.popleft()
-                best = max(recent, key=lambda x: (x[2], -x[0], -x[1]))
-                out.append((r.car_id, r.time_ms, best[2], best[3], best[0]))
-        yield pd.DataFrame(out, columns=["car_id", "fire_time_ms", "speed", "distance", "time_ms"])
+            if d - anchor > TRIGGER_METRES:
+                anchor = d
+                if not pending:
+                    pending.append(t)
+                pending.append(lid)
+        yield pd.DataFrame(out, columns=names)
+    out = []
+    flush(out)
+    yield pd.DataFrame(out, columns=names)
 
 
 def top_speed(parsed: DataFrame) -> DataFrame:
     """Per car, each time it has gone more than 50 m past the last trigger point, its
     fastest reading of the last 10 seconds.
 
-    The trigger point depends on the previous firing, so this is an ordered scan per car:
-    rows are hashed by car, sorted by time within partitions and walked in Arrow batches.
+    The trigger point depends on the previous firing. When every car fits one task, one
+    ordered scan per car finds firings and fastest readings together. A car above
+    ``SEQUENTIAL_LIMIT`` rows switches to ``triggers.firing_rows`` (chunked, parallel
+    within the car) joined with a bucketed range window for the fastest reading.
     """
-    rows = parsed.select("line_id", "car_id", "speed", "distance", "time_ms")
-    return (rows.repartition("car_id")
-                .sortWithinPartitions("car_id", "time_ms", "line_id")
-                .mapInPandas(_top_speed_scan,
-                             "car_id int, fire_time_ms bigint, speed int, distance double, time_ms bigint"))
+    # Used by the size probe and the scans; kept once rather than re-parsed per branch
+    # (a lost block is recomputed from lineage).
+    rows = parsed.select("line_id", "car_id", "speed", "distance", "time_ms").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    largest = rows.groupBy("car_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= SEQUENTIAL_LIMIT:
+        return (rows.repartition("car_id").sortWithinPartitions("car_id", "time_ms", "line_id")
+                    .mapInPandas(_top_speed_scan,
+                                 "car_id int, fire_time_ms bigint, speed int, distance double, time_ms bigint"))
+    return top_speed_parallel(rows)
+
+
+def top_speed_parallel(rows: DataFrame) -> DataFrame:
+    """The chunked form of ``top_speed``, for cars too large for one task."""
+    fires = triggers.firing_rows(rows, "car_id", "time_ms", TRIGGER_METRES, sequential_limit=0)
+    best = triggers.fastest_recent(rows, "car_id", "time_ms", KEEP_MS)
+    return best.join(fires, ["car_id", "line_id"]).select(
+        "car_id", F.col("time_ms").alias("fire_time_ms"), F.col("_best.speed").alias("speed"),
+        F.col("_best.distance").alias("distance"), F.col("_best._t").alias("time_ms"))
 
 
 def top_speed_per_car(spark: SparkSession, data_dir: str) -> DataFrame:
