@@ -96,3 +96,20 @@ def test_firing_rows_across_many_chunks(spark, steps, with_reversal):
                                "line_id long, car_id int, speed int, distance double, time_ms long")
     got = sorted(tuple(r) for r in triggers.firing_rows(df, "car_id", "time_ms", 50.0, chunk_ms=700).collect())
     assert got == brute_fires(rows)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from(list("abcdefgx"))), min_size=1, max_size=120),
+       st.integers(1, 9))
+def test_state_machine_chunks_match_walk(spark, events, chunk):
+    from tidewater.operators import state_machine
+    rows = [(i, a, s) for i, (a, s) in enumerate(events)]
+    df = spark.createDataFrame(rows, "event_id long, address int, symbol string")
+    got = {r.event_id: (r.state, r.valid) for r in
+           state_machine.validate(df, ["address"], "event_id", "symbol", chunk=chunk).collect()}
+    state = {}
+    for eid, addr, sym in rows:
+        st_ = state.get(addr, "Initial")
+        nxt, ok = state_machine.step(state_machine.ADDRESS_MACHINE, st_, sym)
+        assert got[eid] == (st_, ok)
+        state[addr] = nxt
