@@ -43,20 +43,6 @@ def document_tokens(docs: DataFrame) -> DataFrame:
         "doc_id", F.posexplode(words(F.col("text"))).alias("position", "word"))
 
 
-def word_doc_prefix(tokens: DataFrame, doc_bucket: int = 1 << 12) -> DataFrame:
-    """Per word and document: ``n`` occurrences in the document and ``prefix``, the
-    word's occurrences in earlier documents.
-
-    The running total runs over (word, document) counts, not tokens, and is split into
-    document-id buckets so a very common word does not land in one task.
-    """
-    per_doc = tokens.groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
-    bucket = F.floor(F.col("doc_id") / doc_bucket)
-    return (ordering.running_agg(per_doc, ["word"], [F.col("doc_id")], bucket, F.col("n"), "sum",
-                                 "prefix", inclusive=False)
-                    .withColumn("prefix", F.coalesce(F.col("prefix"), F.lit(0))))
-
-
 def running_word_counts(docs: DataFrame, doc_bucket: int = 1 << 12) -> DataFrame:
     """For each token, the word's total so far in (doc_id, position) order.
 
@@ -91,9 +77,14 @@ SELECT doc_id, position, word,
 
 def word_count_windows(docs: DataFrame, size: int = 10, slide: int = 5) -> DataFrame:
     """Count windows per word: at every ``slide``-th occurrence, the occurrences among the
-    word's last ``size``."""
-    prefix = word_doc_prefix(document_tokens(docs))
-    return windows.count_window_every(prefix, ["word"], "prefix", "n", size, slide).select(
+    word's last ``size``.
+
+    Which occurrences fire (the multiples of ``slide`` up to the word's total) and how
+    many of the last ``size`` they see (``min(n, size)``) depend only on the total, not on
+    where the tokens are, so this is the batch word count followed by an explode.
+    """
+    totals = word_counts(docs).select("word", F.lit(0).alias("prefix"), F.col("count").alias("n"))
+    return windows.count_window_every(totals, ["word"], "prefix", "n", size, slide).select(
         "word", "occurrence", "count")
 
 
