@@ -51,3 +51,27 @@ def test_sort_within_partitions_and_first_n(spark):
     assert all(p == sorted(p, reverse=True) for p in parts)
     top = ranking.first_n(df, 3, [F.col("id").desc()]).collect()
     assert [(r.rank, r.id) for r in top] == [(1, 6), (2, 5), (3, 4)]
+
+
+def test_count_window_sum_matches_walk(spark):
+    import random
+    rnd = random.Random(5)
+    rows = [(rnd.choice("ab"), i, rnd.randint(-5, 9)) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    out = aggregates.count_window_sum(df, ["k"], [F.col("seq")], F.floor(F.col("seq") / 17), 10, 5, "v")
+    got = sorted((r.k, r.row_number, r.window_sum) for r in out.collect())
+    want, seen = [], {}
+    for k, seq, v in rows:
+        seen.setdefault(k, []).append(v)
+        n = len(seen[k])
+        if n % 5 == 0:
+            want.append((k, n, sum(seen[k][-10:])))
+    assert got == sorted(want)
+
+
+def test_enum_validation_generic(spark):
+    from tidewater.plans.shapes import validate_enum_lines
+    # Made-up status lines for the test.
+    df = spark.createDataFrame([("up,eu",), ("down,us,",), ("UP,eu",), ("up",), ("",), (None,), ("up,mars",)], "line string")
+    out = validate_enum_lines(df, [("state", ("up", "down")), ("region", ("eu", "us"))])
+    assert [r.reason for r in out.collect()] == [None, None, "bad_state", "field_count", "empty", "empty", "bad_region"]

@@ -114,3 +114,24 @@ def retract_changelog(updates: DataFrame, keys: Sequence[str], order: Sequence[C
     out = both.select(*base, F.explode(change).alias("_c"))
     return out.select(*base, "_c.is_add", *[F.col(f"_c.v.{c}").alias(c) for c in value_cols],
                       "_c.change_in_order")
+
+
+def count_window_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+                     size: int, slide: int, col: str, name: str = "window_sum") -> DataFrame:
+    """Count windows per key: on every ``slide``-th row of a key, the sum of ``col`` over
+    its last ``size`` rows (fewer at the start). Keys with fewer than ``slide`` rows give
+    nothing.
+
+    Rows are numbered and prefix-summed per key in ordered buckets; the window sum at row
+    ``n`` is ``S(n) - S(n - size)``, the second term fetched by an equi-join on
+    ``(key, n - size)``, so no task holds a whole key. Sums of integer columns are exact.
+    """
+    keys = list(keys)
+    numbered = ordering.running_aggs(df, keys, order, bucket, {
+        "_n": (F.lit(1), "count", True), "_s": (F.col(col), "sum", True)})
+    numbered = numbered.withColumn("_s", F.coalesce(F.col("_s"), F.lit(0)))
+    fired = numbered.where(F.col("_n") % slide == 0)
+    back = numbered.select(*keys, (F.col("_n") + size).alias("_n"), F.col("_s").alias("_s0"))
+    out = fired.join(back, [*keys, "_n"], "left")
+    return (out.withColumn(name, F.col("_s") - F.coalesce(F.col("_s0"), F.lit(0)))
+               .withColumnRenamed("_n", "row_number").drop("_s", "_s0"))

@@ -15,19 +15,29 @@ COLORS = ("green", "red", "yellow", "grey")
 SHAPES = ("triangle", "rectangle", "pentagon", "trapezoid", "circle")
 
 
-def validate_lines(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
-    """Typed ``color``/``shape`` or a ``reason``: 'empty', 'field_count', 'bad_color' or
-    'bad_shape', checked in that order. Trailing empty fields are dropped before counting."""
+def validate_enum_lines(lines: DataFrame, fields: list[tuple[str, tuple[str, ...]]],
+                        line_col: str = "line", sep: str = ",") -> DataFrame:
+    """Split delimited lines into named fields checked against allowed values.
+
+    Trailing empty fields are dropped before counting. ``reason`` is 'empty' (null or
+    empty line), 'field_count' (not exactly one field per name), or 'bad_<name>' for the
+    first field outside its allowed values; comparison is exact. Valid rows carry the
+    field values, invalid rows nulls and the reason.
+    """
     line = F.col(line_col)
-    fields = F.split(F.regexp_replace(line, f"{sep}+$", ""), sep, -1)
-    n = F.when(F.regexp_replace(line, f"{sep}+$", "") == "", 0).otherwise(F.size(fields))
-    c, s = fields[0], fields[1]
-    reason = (F.when(line.isNull() | (line == ""), "empty")
-               .when(n != 2, "field_count")
-               .when(~c.isin(*COLORS), "bad_color")
-               .when(~s.isin(*SHAPES), "bad_shape"))
-    return lines.select("*", F.when(reason.isNull(), c).alias("color"),
-                        F.when(reason.isNull(), s).alias("shape"), reason.alias("reason"))
+    body = F.regexp_replace(line, f"{sep}+$", "")
+    parts = F.split(body, sep, -1)
+    n = F.when(body == "", 0).otherwise(F.size(parts))
+    reason = F.when(line.isNull() | (line == ""), "empty").when(n != len(fields), "field_count")
+    for i, (name, allowed) in enumerate(fields):
+        reason = reason.when(~parts[i].isin(*allowed), f"bad_{name}")
+    return lines.select("*", *[F.when(reason.isNull(), parts[i]).alias(name) for i, (name, _) in enumerate(fields)],
+                        reason.alias("reason"))
+
+
+def validate_lines(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
+    """'color,shape' lines checked against the colour and shape enumerations."""
+    return validate_enum_lines(lines, [("color", COLORS), ("shape", SHAPES)], line_col, sep)
 
 
 def shape_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
