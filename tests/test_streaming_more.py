@@ -119,3 +119,28 @@ def test_editor_messages_published_once(spark, sf001, scratch_dir):
     got = [r.value for r in spark.read.json(out).collect()]
     batch = [r.message for r in edits.edit_bytes_per_editor(spark, sf001).collect()]
     assert set(got) <= set(batch) and len(got) >= 0.9 * len(batch)
+
+
+def test_late_orders_routed_to_own_output(spark, sf001, scratch_dir):
+    from tidewater.operators.event_time import split_late
+    labelled = orders.late_orders(orders.distinct_orders(spark, sf001, "owner", "order_time", "arrival_time"))
+    on_time, late = split_late(labelled)
+    on_time.write.parquet(os.path.join(scratch_dir, "on_time"))
+    late.write.parquet(os.path.join(scratch_dir, "late"))
+    n_late = spark.read.parquet(os.path.join(scratch_dir, "late")).count()
+    n_on = spark.read.parquet(os.path.join(scratch_dir, "on_time")).count()
+    assert n_late > 0 and n_late + n_on == labelled.count()
+    assert spark.read.parquet(os.path.join(scratch_dir, "late")).where("NOT is_late").count() == 0
+
+
+def test_stream_appends_into_registered_table(spark, sf001, scratch_dir):
+    b = pq.read_table(f"{sf001}/user_behavior.parquet")
+    folder = os.path.join(scratch_dir, "b")
+    write_parts(folder, b, 2)
+    create_sink_table(spark, "behavior_copy", "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT",
+                      os.path.join(scratch_dir, "behavior_copy"))
+    q = stream_into_table(runner.folder_stream(spark, folder, "user_behavior", 1), "behavior_copy",
+                          os.path.join(scratch_dir, "ckpt"))
+    runner.drain(q)
+    assert spark.table("behavior_copy").count() == b.num_rows
+    spark.sql("DROP TABLE behavior_copy")
