@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 
 from tidewater.session import checkpoint_root
@@ -20,17 +21,23 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
     One small count per round decides whether to go on.
     """
     checkpoint_root(df.sparkSession)
-    done = df.where(~again(df))
-    active = df.where(again(df))
+    exits = [df.where(~again(df))]
+    active = df.where(again(df)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [active]
     for round_no in range(1, max_rounds + 1):
         if active.isEmpty():
-            return done
-        active = step(active)
-        if round_no % checkpoint_every == 0:
-            active = active.checkpoint()
-            done = done.checkpoint()
-        done = done.unionByName(active.where(~again(active)))
-        active = active.where(again(active))
+            out = exits[0]
+            for part in exits[1:]:
+                out = out.unionByName(part)
+            return out
+        stepped = step(active)
+        # Each round is kept (and periodically checkpointed to cut lineage), so the next
+        # round's count only computes one step. A lost block is recomputed from lineage.
+        stepped = stepped.checkpoint() if round_no % checkpoint_every == 0 else \
+            stepped.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(stepped)
+        exits.append(stepped.where(~again(stepped)))
+        active = stepped.where(again(stepped))
     raise RuntimeError(f"iteration did not finish within {max_rounds} rounds")
 
 

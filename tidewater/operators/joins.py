@@ -52,15 +52,17 @@ def tumbling_window_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return lw.join(rw, [*keys, "window_end"], "inner")
 
 
-def interval_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+def interval_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str | tuple[str, str]],
                        left_ts: str, right_ts: str, lower: str, upper: str) -> DataFrame:
     """Left join where ``right_ts + lower <= left_ts < right_ts + upper``.
 
-    ``lower``/``upper`` are interval literals such as ``'0 seconds'`` and ``'10 seconds'``.
-    Spark plans an equi-join on ``keys`` with the time range as a join condition; with
-    adaptive skew-join handling a hot key's partition is split across tasks.
+    ``keys`` are shared column names or ``(left_name, right_name)`` pairs; ``lower`` and
+    ``upper`` are interval literals such as ``'0 seconds'`` and ``'10 seconds'``. Spark
+    plans an equi-join on the keys with the time range as a join condition; with adaptive
+    skew-join handling a hot key's partition is split across tasks.
     """
-    cond = [left[k] == right[k] for k in keys]
+    pairs = [(k, k) if isinstance(k, str) else k for k in keys]
+    cond = [left[a] == right[b] for a, b in pairs]
     cond += [left[left_ts] >= right[right_ts] + F.expr(f"INTERVAL {lower}"),
              left[left_ts] < right[right_ts] + F.expr(f"INTERVAL {upper}")]
     return left.join(right, cond, "left")
@@ -82,14 +84,16 @@ def interval_table(versions: DataFrame, keys: Sequence[str], valid_from: str,
                    .withColumn("_valid_to", F.lead(valid_from).over(w_next)))
 
 
-def asof_join_intervals(facts: DataFrame, intervals: DataFrame, keys: Sequence[str],
+def asof_join_intervals(facts: DataFrame, intervals: DataFrame, keys: Sequence[str | tuple[str, str]],
                         fact_ts: Column, how: str = "left") -> DataFrame:
     """Attach to each fact the interval row of its key that contains ``fact_ts``.
 
-    Intervals do not overlap, so every fact matches at most one row and the fact count is
-    preserved (``how='left'``) or facts without a version are dropped (``how='inner'``).
+    ``keys`` are shared names or ``(fact_name, interval_name)`` pairs. Intervals do not
+    overlap, so every fact matches at most one row and the fact count is preserved
+    (``how='left'``) or facts without a version are dropped (``how='inner'``).
     """
-    cond = [facts[k] == intervals[k] for k in keys]
+    pairs = [(k, k) if isinstance(k, str) else k for k in keys]
+    cond = [facts[a] == intervals[b] for a, b in pairs]
     cond += [fact_ts >= intervals["_valid_from"],
              intervals["_valid_to"].isNull() | (fact_ts < intervals["_valid_to"])]
     return facts.join(intervals, cond, how)

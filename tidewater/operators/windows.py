@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def _cols(keys: Sequence[str] | str | None) -> list[str]:
@@ -121,7 +120,3 @@ def concat_in_window(df: DataFrame, keys: Sequence[str] | str, ts: str, size: st
                .withColumn("window_start", F.col("_w.start"))
                .withColumn("window_end", F.col("_w.end")).drop("_w", "_l"))
 
-
-def previous_in_key(keys: Sequence[str] | str, order: str) -> Window:
-    """Window spec ordering a key's rows, for ``lag`` / running frames."""
-    return Window.partitionBy(*_cols(keys)).orderBy(order)

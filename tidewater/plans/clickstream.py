@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import joins, ordering, ranking, windows
+from tidewater.operators import event_time, joins, ordering, ranking, windows
 from tidewater.sources.tables import read_table, register_table, spread_rows
 
 # Hot items: 60-minute windows sliding by 5 minutes, top 3 per window.
@@ -21,8 +21,8 @@ def views(behavior: DataFrame) -> DataFrame:
     The filter runs before windowing, so it is pushed into the Parquet scan and the
     sliding-window expansion only sees views.
     """
-    return (behavior.where(F.col("behavior") == "pv")
-                    .select("item_id", F.timestamp_seconds("ts").alias("event_time")))
+    return event_time.ascending_time(behavior.where(F.col("behavior") == "pv"), "ts", "seconds").select(
+        "item_id", "event_time")
 
 
 def item_view_counts(behavior: DataFrame) -> DataFrame:
@@ -231,17 +231,11 @@ def enrich_with_control(behavior: DataFrame, control: DataFrame) -> DataFrame:
     The interval table is small and bounded by the number of control updates, so it is
     broadcast (after a row-count check) and every action keeps its own row.
     """
-    intervals = control_intervals(control).select(
-        F.col("category_id").alias("_cat"), "setting", "value", "_valid_from", "_valid_to")
-    intervals = joins.broadcast_if_small(intervals.withColumnRenamed("_cat", "category_id"))
+    intervals = joins.broadcast_if_small(control_intervals(control).select(
+        F.col("category_id").alias("_cat"), "setting", "value", "_valid_from", "_valid_to"))
     actions = behavior.withColumn("_t", F.timestamp_seconds("ts"))
-    cond = [actions["category_id"] == intervals["category_id"],
-            actions["_t"] >= intervals["_valid_from"],
-            intervals["_valid_to"].isNull() | (actions["_t"] < intervals["_valid_to"])]
-    joined = actions.join(intervals, cond, "left")
-    return joined.select(actions["user_id"], actions["item_id"], actions["category_id"],
-                         actions["behavior"], actions["ts"], intervals["setting"],
-                         intervals["value"])
+    joined = joins.asof_join_intervals(actions, intervals, [("category_id", "_cat")], actions["_t"])
+    return joined.select("user_id", "item_id", "category_id", "behavior", "ts", "setting", "value")
 
 
 def category_control_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import aggregates, event_time, joins, ordering, patterns, ranking, windows
+from tidewater.operators import aggregates, event_time, joins, ordering, patterns, ranking, relational, windows
 from tidewater.sources.tables import read_table, register_table
 
 
@@ -28,7 +28,8 @@ def distinct_orders(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame
 
 def with_event_time(orders: DataFrame) -> DataFrame:
     """``event_time``: order_time, with a missing time read as the epoch as the source does."""
-    return orders.withColumn("event_time", F.coalesce(F.col("order_time"), F.timestamp_seconds(F.lit(0))))
+    return relational.map_derive(orders, {
+        "event_time": F.coalesce(F.col("order_time"), F.timestamp_seconds(F.lit(0)))})
 
 
 def arrival_order() -> list:
@@ -172,11 +173,10 @@ SELECT order_id, owner, false AS is_add, p AS amount_sum FROM r WHERE p IS NOT N
 
 def owner_one_orders_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of owner_1 whose id is a multiple of 3, with renamed fields."""
-    kept = (read_table(spark, data_dir, "shop_orders")
-            .where((F.col("order_id") % 3 == 0) & (F.col("owner") == "owner_1"))
-            .dropDuplicates(["order_id"]))
-    return kept.select(F.col("order_id").alias("id"), F.col("owner").alias("owner_name"),
-                       F.col("amount").alias("order_amount"), F.col("order_time").alias("ordered_at"))
+    orders = distinct_orders(spark, data_dir, "owner", "amount", "order_time")
+    kept = relational.filter_where(orders, (F.col("order_id") % 3 == 0) & (F.col("owner") == "owner_1"))
+    return relational.project_rename(kept, {"id": "order_id", "owner_name": "owner",
+                                            "order_amount": "amount", "ordered_at": "order_time"})
 
 
 OWNER_ONE_ORDERS_FILTER_SQL = f"""
@@ -316,10 +316,8 @@ def orders_owner_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = distinct_versions(spark, data_dir).select(
         F.col("owner").alias("v_owner"), F.col("name").alias("version_name"),
         F.col("update_ts").alias("version_update_ts"))
-    cond = [orders["owner"] == versions["v_owner"],
-            versions["version_update_ts"] <= orders["order_time"],
-            orders["order_time"] < versions["version_update_ts"] + F.expr("INTERVAL 10 SECONDS")]
-    return orders.join(versions, cond, "left").select(
+    return joins.interval_left_join(orders, versions, [("owner", "v_owner")], "order_time",
+                                    "version_update_ts", "0 seconds", "10 seconds").select(
         "order_id", "owner", "order_time", "version_name", "version_update_ts")
 
 
@@ -338,9 +336,7 @@ def owner_version_asof(orders: DataFrame, versions: DataFrame) -> DataFrame:
     iv = intervals.select(F.col("owner").alias("v_owner"), F.col("name").alias("version_name"),
                           F.col("update_ts").alias("version_update_ts"), "_valid_from", "_valid_to")
     o = orders.where(F.col("order_time").isNotNull())
-    cond = [o["owner"] == iv["v_owner"], o["order_time"] >= iv["_valid_from"],
-            iv["_valid_to"].isNull() | (o["order_time"] < iv["_valid_to"])]
-    return o.join(iv, cond, "inner").select(
+    return joins.asof_join_intervals(o, iv, [("owner", "v_owner")], o["order_time"], how="inner").select(
         "order_id", "owner", "order_time", "amount", "version_name", "version_update_ts")
 
 
