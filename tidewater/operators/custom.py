@@ -143,9 +143,11 @@ def custom_window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: s
 
 def process_window(df: DataFrame, keys: Sequence[str], ts: str, size: str,
                    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
-                   schema: str, slide: str | None = None) -> DataFrame:
+                   schema: str, slide: str | None = None, as_arrays: bool = False) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and window with all
-    of the window's rows; it returns any number of rows matching ``schema``.
+    of the window's rows; it returns any number of rows matching ``schema`` (a DataFrame
+    or a list of row dicts). With ``as_arrays`` the rows come as a dict of numpy column
+    arrays, which is much cheaper when windows are many and small.
 
     Like any whole-window function this holds one (key, window) group in memory; prefer
     ``custom_window_aggregate`` when the logic can be merged incrementally.
@@ -157,11 +159,15 @@ def process_window(df: DataFrame, keys: Sequence[str], ts: str, size: str,
 
     out_schema = T._parse_datatype_string(schema)
 
-    def call(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf.iloc[0]
-        return fn(tuple(head[k] for k in keys), head["window_start"], head["window_end"], pdf)
+    def call(group) -> pd.DataFrame:
+        if as_arrays:
+            head = {c: v[0] for c, v in group.items()}
+        else:
+            head = group.iloc[0]
+        return fn(tuple(head[k] for k in keys), head["window_start"], head["window_end"], group)
 
-    return grouped_map_sorted(rows, [*keys, "window_start", "window_end"], call, out_schema)
+    return grouped_map_sorted(rows, [*keys, "window_start", "window_end"], call, out_schema,
+                              as_arrays=as_arrays)
 
 
 @dataclass

@@ -44,12 +44,13 @@ FROM user_behavior GROUP BY ALL
 """
 
 
-def behavior_runs(key, start, end, rows: pd.DataFrame) -> list[dict]:
+def behavior_runs(key, start, end, rows) -> list[dict]:
     """Window function: one row per behaviour of the user in the window, in order of its
-    first appearance (time, then item), with its count and first time."""
+    first appearance (time, then item), with its count and first time. ``rows`` maps
+    column names to arrays."""
     seen: dict = {}
-    for ts, item, behavior in sorted(zip(rows["ts"].tolist(), rows["item_id"].tolist(),
-                                         rows["behavior"].tolist()),
+    for ts, item, behavior in sorted(zip(list(rows["ts"]), list(rows["item_id"]),
+                                         list(rows["behavior"])),
                                      key=lambda r: (r[0], r[1])):
         hit = seen.get(behavior)
         if hit is None:
@@ -64,7 +65,8 @@ def process_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and hour, each behaviour's count and first time, from all the window's rows."""
     b = read_table(spark, data_dir, "user_behavior").withColumn("event_time", F.timestamp_seconds("ts"))
     return process_window(b, ["user_id"], "event_time", "1 hour", behavior_runs,
-                          "user_id long, window_end timestamp, behavior string, first_ts long, actions long")
+                          "user_id long, window_end timestamp, behavior string, first_ts long, actions long",
+                          as_arrays=True)
 
 
 PROCESS_WINDOW_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ranking, state_machine, windows
 from tidewater.plans import addresses, changes, clickstream, orders
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_rows
 
 
 def address_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def hot_categories_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed categories per 60-minute window sliding by 5 minutes (views
     with a known category), ties to the smaller category id."""
     b = read_table(spark, data_dir, "user_behavior").where(F.col("category_id").isNotNull())
-    v = b.where(F.col("behavior") == "pv").select("category_id", F.timestamp_seconds("ts").alias("event_time"))
+    v = spread_rows(b.where(F.col("behavior") == "pv").select(
+        "category_id", F.timestamp_seconds("ts").alias("event_time")))
     counts = windows.sliding_keyed_count(v, ["category_id"], "event_time", clickstream.HOT_WINDOW,
                                          clickstream.HOT_SLIDE, "view_count")
     ranked = ranking.top_n_per_group(counts, ["window_end"],
