@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job here assumes: UTC session time, adaptive execution with skew-join
-# splitting, and Arrow for pandas exchange.
+# splitting and partition coalescing toward ~128 MB shuffle partitions, 256 MB scan
+# splits, and Arrow for pandas exchange. On a large cluster also raise
+# spark.sql.shuffle.partitions (for example to a few times the core count) and let
+# adaptive execution coalesce small partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
