@@ -21,3 +21,12 @@ def test_change_job_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_change_job_odd_rows(spark, odd, name, sql):
     compare_with_sql(getattr(ch, name)(spark, odd), odd, sql)
+
+
+def test_watermark_audit_of_no_messages(spark):
+    from tidewater.sources.schemas import SCHEMAS
+    empty = spark.createDataFrame([], SCHEMAS["change_messages"])
+    out = ch.watermark_audit(empty, [])
+    assert out.count() == 0
+    assert out.columns == ["topic_partition", "topic_offset", "event_time", "partition_watermark",
+                           "global_watermark"]
