@@ -81,7 +81,7 @@ def _post(keys: np.ndarray, docs: np.ndarray, spots: np.ndarray, count: int) ->
 
 
 def _repeated(posted: DataFrame, count: int) -> DataFrame:
-    """The places whose hash occurs twice or more in all: (key, spots), gathered by document."""
+    """The places whose hash occurs twice or more in all: (key, spots), one row a document."""
     def pick(held: dict[str, list]) -> Iterator[pa.RecordBatch]:
         loose = [i for i, k in enumerate(held["keys"]) if not k]
         tied = [i for i, k in enumerate(held["keys"]) if k]
@@ -93,20 +93,27 @@ def _repeated(posted: DataFrame, count: int) -> DataFrame:
         found = order[again]
         found = found[spots[found] >= 0]
         docs, spots = np.concatenate([docs[found], part("docs", loose, np.int64)]), np.concatenate([spots[found], part("spots", loose, np.int32)])
-        rows = list(by_bucket(docs, spots))
+        rows = list(by_bucket((mix(docs.view(np.uint64)) % np.uint64(count)).astype(np.int32), docs, spots))
+        if rows:
+            yield pa.RecordBatch.from_arrays([
+                pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
+                pa.array([r[2].tobytes() for r in rows], pa.binary())], ["bucket", "docs", "spots"])
+
+    def gather(held: dict[str, list]) -> Iterator[pa.RecordBatch]:
+        rows = list(by_bucket(joined(held["docs"], np.int64), joined(held["spots"], np.int32)))
         for at in range(0, len(rows), 1 << 14):
             keys, spots = zip(*rows[at:at + (1 << 14)])
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([s.tobytes() for s in spots], pa.binary())], ["key", "spots"])
 
-    return map_buckets(posted, count, "key long, spots binary", pick).groupBy("key").agg(F.collect_list("spots").alias("spots"))
+    found = map_buckets(posted, count, "bucket int, docs binary, spots binary", pick)
+    return map_buckets(found, count, "key long, spots binary", gather)
 
 
-def _marks(words: Words, spots: list[list[bytes] | None]) -> np.ndarray:
+def _marks(words: Words, spots: list[bytes]) -> np.ndarray:
     """True at the words that the lists of places name."""
     out = np.zeros(len(words.hashes), bool)
-    for start, blobs in zip(words.starts.tolist(), spots):
-        if blobs:
-            out[start + joined(blobs, np.int32)] = True
+    for start, places in zip(words.starts.tolist(), spots):
+        out[start + np.frombuffer(places, np.int32)] = True
     return out
 
 
@@ -157,11 +164,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             for part in slices(batch):
                 gone, kept = [], []
                 split = [t.encode().split() if t else [] for t in part.column("text").to_pylist()]
-                for words, blobs in zip(split, part.column("spots").to_pylist()):
+                for words, places in zip(split, part.column("spots").to_pylist()):
                     stays = np.ones(len(words), bool)
-                    if blobs:
+                    if places:
                         marks = np.zeros(len(words), bool)
-                        marks[joined(blobs, np.int32)] = True
+                        marks[np.frombuffer(places, np.int32)] = True
                         stays = ~_spread(marks, 0, window - 1)
                         words = [w for w, stay in zip(words, stays.tolist()) if stay]
                     gone.append(len(stays) - len(words)), kept.append(b" ".join(words))
@@ -171,6 +178,6 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     shared = _repeated(rows.select("key", "text").mapInArrow(anchors, _SCHEMA), count)
     dealt = rows.repartition(count, "key")  # both joins read this one shuffle of the texts
-    near = dealt.join(shared, "key").select("key", "text", "spots").mapInArrow(extend, _SCHEMA)
-    return dealt.join(_repeated(near, count), "key", "left").select("doc_id", "text", "spots").mapInArrow(
+    near = dealt.join(shared, "key").mapInArrow(extend, _SCHEMA)
+    return dealt.join(_repeated(near, count), "key", "left").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
