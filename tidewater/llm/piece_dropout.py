@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import slices
 
-CACHED_SEGMENTS = 800_000
+CACHED_SEGMENTS = 250_000
 #: No piece joins these: a line break, spaces with the word after them, spaces at a line's end.
 _SEGMENT = re.compile(r"\n| *[^ \n]+| +")
 
@@ -38,8 +39,8 @@ class PieceVocabulary:
                 self.ids[piece], self.text[i] = i, piece.encode()
         order = sorted(self.ids.items(), key=lambda p: (-model.get_score(p[1]), p[1]))
         self.ranks = {piece: rank for rank, (piece, _) in enumerate(order)}
-        if any("\n" in p or " " in p.lstrip(" ") for p in self.ids):
-            raise ValueError("the model has pieces that join words; segments can't be cut at white space")
+        if any("\n" in p or " " in p.lstrip(" ") or any(a.isalpha() and b in ".," for a, b in zip(p, p[1:])) for p in self.ids):
+            raise ValueError("the model has pieces that join words, or a letter and a mark; its texts can't be cut there")
 
 
 class Segmenter(dict):
@@ -52,20 +53,25 @@ class Segmenter(dict):
     def __missing__(self, segment: str) -> bytes:
         if len(self) > CACHED_SEGMENTS:
             self.clear()
-        ids: list[int] = []
-        for piece in self.split(segment):
-            found = self.vocabulary.ids.get(piece)
-            ids.extend([self.vocabulary.bytes[b] for b in piece.encode()] if found is None else [found])
-        found = self[segment] = np.array(ids, "<i4").tobytes()
+        core = segment.rstrip(".,")
+        if core != segment and core[-1:].isalpha():  # no piece joins a letter and the mark after it
+            found = self[core] + self[segment[len(core):]]
+        else:
+            ids: list[int] = []
+            for piece in self.split(segment):
+                known = self.vocabulary.ids.get(piece)
+                ids.extend([self.vocabulary.bytes[b] for b in piece.encode()] if known is None else [known])
+            found = array("i", ids).tobytes()
+        self[segment] = found
         return found
 
     def split(self, segment: str) -> list[str]:
         """Merge neighbours into the best piece of the vocabulary, leftmost first, until none is left.
 
         The agenda holds each pair that a piece joins. A candidate taken from it is skipped for good
-        if the hash of its place and piece falls under the dropout share."""
+        if the keyed hash of its segment, piece and place falls under the dropout share."""
         ranks, symbols = self.vocabulary.ranks, list(segment)
-        size = len(symbols)
+        size, limit, word = len(symbols), self.limit, xxhash.xxh64_intdigest(segment, self.key)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(rank, i, 2) for i in range(size - 1) if (rank := ranks.get(symbols[i] + symbols[i + 1])) is not None]
         heapq.heapify(agenda)
@@ -74,9 +80,9 @@ class Segmenter(dict):
             right = after[left]
             if not symbols[left] or right >= size or len(symbols[left]) + len(symbols[right]) != length:
                 continue
-            piece = symbols[left] + symbols[right]
-            if self.limit and xxhash.xxh64_intdigest(f"{left} {piece}", self.key) < self.limit:
+            if limit and ((word ^ (rank << 32 | left)) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) < limit:
                 continue
+            piece = symbols[left] + symbols[right]
             symbols[left], symbols[right], end = piece, "", after[right]
             after[left] = end
             if end < size:

@@ -6,6 +6,7 @@ import functools
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from tidewater.llm.common import partitions, slices
 
 SHARD_TOKENS = 1 << 22
 CACHED_WORDS = 1_000_000
+MARKS = b".,;:!?#$%&*|"
 
 
 class WaveletMatrix:
@@ -117,7 +119,7 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(words, found))
+        self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(words, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
@@ -125,10 +127,12 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = set().union(*split).difference(self.known)
-        # "word," is "word" and ",": a letter and the comma or stop after it are never one piece
-        ends = {w: core for w in new if (core := w.rstrip(b".,")) != w and core[-1:].isalpha()}
-        self._learn(sorted({*(w for w in new if w not in ends), *ends.values(), *(w[len(c):] for w, c in ends.items())}.difference(self.known)))
-        self.known.update((w, self.known[c] + self.known[w[len(c):]]) for w, c in ends.items())
+        # "word," is "word" and ",": a letter and the marks after it are never one piece
+        ends = {w: core for w in new if w[-1] in MARKS and (core := w.rstrip(MARKS))[-1:].isalpha()}
+        new.difference_update(ends)
+        new.update(ends.values(), (w[len(core):] for w, core in ends.items()))
+        self._learn(list(new.difference(self.known)))
+        self.known.update((w, self.known[core] + self.known[w[len(core):]]) for w, core in ends.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
