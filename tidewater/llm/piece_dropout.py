@@ -68,8 +68,28 @@ class Segmenter(dict):
     def split(self, segment: str) -> list[str]:
         """Merge neighbours into the best piece of the vocabulary, leftmost first, until none is left.
 
-        The agenda holds each pair that a piece joins. A candidate taken from it is skipped for good
-        if the keyed hash of its segment, piece and place falls under the dropout share."""
+        The agenda holds the rank of each pair that a piece joins. A candidate taken from it is skipped
+        for good if the keyed hash of its segment, piece and place falls under the dropout share."""
+        if len(segment) > 64:
+            return self._split_long(segment)
+        rank_of, symbols, none = self.vocabulary.ranks.get, list(segment), 1 << 31
+        limit, word = self.limit, xxhash.xxh64_intdigest(segment, self.key)
+        agenda = [rank_of(a + b, none) for a, b in zip(segment, segment[1:])]
+        while agenda and (rank := min(agenda)) < none:
+            left = agenda.index(rank)
+            if limit and ((word ^ (rank << 32 | left)) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) < limit:
+                agenda[left] = none
+                continue
+            piece = symbols[left] = symbols[left] + symbols.pop(left + 1)
+            del agenda[left]
+            if left < len(agenda):
+                agenda[left] = rank_of(piece + symbols[left + 1], none)
+            if left:
+                agenda[left - 1] = rank_of(symbols[left - 1] + piece, none)
+        return symbols
+
+    def _split_long(self, segment: str) -> list[str]:
+        """The same with the agenda in a heap, whose cost hardly grows with the segment's length."""
         ranks, symbols = self.vocabulary.ranks, list(segment)
         size, limit, word = len(symbols), self.limit, xxhash.xxh64_intdigest(segment, self.key)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
