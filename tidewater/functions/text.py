@@ -19,17 +19,17 @@ def space_tokens(text: Column) -> Column:
     """Tokens split on the single space character, keeping case and punctuation.
 
     Empty tokens from leading or repeated spaces are kept; trailing ones are dropped, so
-    a text of only spaces has no token.
+    a text of only spaces has no token. Spaces before a final line break are not trailing.
     """
-    body = F.regexp_replace(text, " +$", "")
+    body = F.regexp_replace(text, r" +\z", "")
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, " ", -1))
 
 
 def tuple_line(*cols: Column) -> Column:
-    """'(a,b,...)' line for a row."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[c.cast("string") for c in cols]), F.lit(")"))
+    """'(a,b,...)' line for a row; a null gives an empty field."""
+    return F.concat(F.lit("("), csv_line(*cols), F.lit(")"))
 
 
 def csv_line(*cols: Column) -> Column:
-    """'a,b,...' line for a row."""
-    return F.concat_ws(",", *[c.cast("string") for c in cols])
+    """'a,b,...' line for a row; a null gives an empty field."""
+    return F.concat_ws(",", *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])

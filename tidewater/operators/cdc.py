@@ -97,9 +97,10 @@ def _trimmed(text: Column) -> Column:
     return F.trim(text)
 
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_FLOAT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_FLOAT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_FULL_DATE = r"^[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"
 _ZERO_DATE = "0000-00-00"
 
 
@@ -119,7 +120,8 @@ def convert_cell(text: Column, ct: CellType) -> tuple[Column, Column]:
         return value, ~empty & ~representable
     if kind in ("date", "timestamp"):
         zero = t.startswith(_ZERO_DATE)
-        value = F.when(~empty & ~zero, t.try_cast(ct.spark_type))
+        # a time alone would take the current day
+        value = F.when(~empty & ~zero & t.rlike(_FULL_DATE), t.try_cast(ct.spark_type))
         return value, ~empty & ~zero & value.isNull()
     if kind == "integer":
         value = F.when(~empty & t.rlike(_INTEGER), t.try_cast(ct.spark_type))
@@ -127,6 +129,7 @@ def convert_cell(text: Column, ct: CellType) -> tuple[Column, Column]:
         value = F.when(~empty & t.rlike(_DECIMAL), t.try_cast(ct.spark_type))
     elif kind == "float":
         value = F.when(~empty & t.rlike(_FLOAT), t.try_cast(ct.spark_type))
+        value = F.when(F.abs(value) < float("inf"), value)  # out of range would be infinite
     else:
         raise ValueError(f"unknown cell kind {kind!r}")
     return value, ~empty & value.isNull()

@@ -5,6 +5,7 @@ checkpoint folder so long loops neither grow the plan nor depend on a lost execu
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from tidewater.session import checkpoint_root
 
 
 def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
-                  again: Callable[[DataFrame], Column], max_rounds: int = 10_000,
+                  again: Callable[[DataFrame], Column],
                   checkpoint_every: int = 8) -> DataFrame:
     """Apply ``step`` to the rows for which ``again`` holds, until none is left.
 
@@ -24,7 +25,7 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
     exits = [df.where(~again(df))]
     active = df.where(again(df)).persist(StorageLevel.MEMORY_AND_DISK)
     kept = [active]
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         if active.isEmpty():
             out = exits[0]
             for part in exits[1:]:
@@ -38,7 +39,6 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
         kept.append(stepped)
         exits.append(stepped.where(~again(stepped)))
         active = stepped.where(again(stepped))
-    raise RuntimeError(f"iteration did not finish within {max_rounds} rounds")
 
 
 def iterate_fixed(df: DataFrame, step: Callable[[DataFrame], DataFrame], rounds: int,

@@ -1,8 +1,7 @@
 """Joins: left outer, cross, window joins, interval joins, as-of joins and broadcast enrich.
 
-Broadcasting is only used behind a row-count check (``broadcast_if_small``); above the
-limit the same join runs as a shuffle join, so a side that turns out large never gets
-copied to every task.
+No join forces a broadcast: Spark copies a side to every task only if its size in bytes is
+below the session's broadcast threshold, and otherwise shuffles.
 """
 
 from __future__ import annotations
@@ -13,20 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest side, in rows, that is replicated to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs once on the (small) side itself; a larger side is returned unmarked so
-    Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def left_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
                     hint: str | None = "shuffle_hash") -> DataFrame:
     """Every left row with its matches, or once with nulls when there is none."""

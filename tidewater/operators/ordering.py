@@ -10,6 +10,7 @@ bucket), so they stay small however large the input grows.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,18 +19,8 @@ from pyspark.sql.window import Window
 
 
 def bucket_count(df: DataFrame) -> int:
-    """Number of order buckets: a few per task slot, bounded."""
-    sc = df.sparkSession.sparkContext
-    return int(min(4096, max(16, 4 * sc.defaultParallelism)))
-
-
-def _search(v: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    # Binary search: number of bounds that are <= v, as a nested CASE of depth log2(n).
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v < F.lit(bounds[mid]), _search(v, bounds, lo, mid)).otherwise(
-        _search(v, bounds, mid + 1, hi))
+    """Number of order buckets: a few per task slot."""
+    return max(16, 4 * df.sparkSession.sparkContext.defaultParallelism)
 
 
 def quantile_bucket(df: DataFrame, value: Column, n: int | None = None,
@@ -37,7 +28,11 @@ def quantile_bucket(df: DataFrame, value: Column, n: int | None = None,
     """An expression giving each row an ordered bucket from approximate quantiles of
     ``value`` (numeric or timestamp). Equal values always share a bucket, and the bucket
     number never decreases as ``value`` grows. Only the ``n - 1`` boundaries reach the
-    driver."""
+    driver.
+
+    A row's bucket is looked up, not searched: the range between the outer boundaries is cut into
+    even cells, 16 a bucket, and a table names the bucket in which each cell starts. So the cost
+    of a row doesn't depend on ``n``."""
     n = n or bucket_count(df)
     v = value.cast("double") if not _is_timestamp(df, value) else F.unix_micros(value).cast("double")
     probe = df.select(v.alias("_q")).where(F.col("_q").isNotNull())
@@ -45,7 +40,11 @@ def quantile_bucket(df: DataFrame, value: Column, n: int | None = None,
     bounds = sorted(set(probe.stat.approxQuantile("_q", probs, rel_err)))
     if not bounds:
         return F.lit(0)
-    return F.when(v.isNull(), F.lit(-1)).otherwise(_search(v, bounds, 0, len(bounds)))
+    low, width = bounds[0], (bounds[-1] - bounds[0]) / (16 * n) or 1.0
+    starts = [bisect_right(bounds, low + width * cell) for cell in range(16 * n + 1)]
+    table = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<int>")  # folded to one constant
+    cell = F.least(F.floor((v - low) / width), F.lit(16 * n)).cast("int")
+    return F.when(v.isNull(), F.lit(-1)).when(v < low, F.lit(0)).otherwise(F.get(table, cell))
 
 
 def _is_timestamp(df: DataFrame, value: Column) -> bool:

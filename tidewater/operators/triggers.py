@@ -30,7 +30,7 @@ def _fire_walk(d: np.ndarray, anchor: float, threshold: float, skip_first: bool)
     fires, pos = [], 1 if skip_first else 0
     n = len(d)
     while pos < n:
-        k = int(np.searchsorted(d, anchor + threshold, side="right"))
+        k = int(np.searchsorted(d - anchor, threshold, side="right"))
         k = max(k, pos)
         if k >= n:
             break
@@ -133,10 +133,9 @@ def firing_rows(rows: DataFrame, key: str, time_col: str, threshold: float,
     targets = (good_chunks.where(F.col("_prev_last").isNotNull())
                .select(key, "_chunk", "_prev_last")
                .withColumn("_bk", F.explode(F.array_distinct(F.array(
-                   F.floor((F.col("_prev_last") - threshold) / threshold),
-                   F.floor(F.col("_prev_last") / threshold))))))
+                   *[F.floor(F.col("_prev_last") / threshold) - back for back in (0, 1, 2)])))))
     cands = (vals.join(targets, [key, "_bk"])
-                 .where((F.col("_a") >= F.col("_prev_last") - threshold) & (F.col("_a") <= F.col("_prev_last"))
+                 .where((F.col("_prev_last") - F.col("_a") <= threshold) & (F.col("_a") <= F.col("_prev_last"))
                         & (F.col("_src") < F.col("_chunk")))
                  .select(key, "_chunk", "_a").distinct())
     firsts = good_chunks.where("_first_chunk").select(key, "_chunk", F.col("_first").alias("_a"))

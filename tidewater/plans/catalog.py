@@ -13,8 +13,7 @@ from tidewater.sources.tables import read_table
 def region_nation_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a region row and a nation row."""
     region = read_table(spark, data_dir, "region")
-    nation = joins.broadcast_if_small(read_table(spark, data_dir, "nation").select("n_nationkey", "n_name"),
-                                      max_rows=100_000)
+    nation = read_table(spark, data_dir, "nation").select("n_nationkey", "n_name")
     return joins.cross_join(region, nation).select("r_regionkey", "r_name", "n_nationkey", "n_name")
 
 
@@ -46,10 +45,11 @@ FROM part WHERE p_size IS NOT NULL
 
 
 def smooth_toward_brand(df: DataFrame) -> DataFrame:
-    """One whole-table step: every part's price moves halfway to its brand's mean."""
+    """One whole-table step: every part's price moves halfway to its brand's mean. Parts without a
+    brand are a group too."""
     means = df.groupBy("p_brand").agg(F.avg("price").alias("_mean"))
-    return (df.join(means, "p_brand")
-              .withColumn("price", (F.col("price") + F.col("_mean")) / 2).drop("_mean"))
+    return (df.join(means.withColumnRenamed("p_brand", "_brand"), F.col("p_brand").eqNullSafe(F.col("_brand")))
+              .withColumn("price", (F.col("price") + F.col("_mean")) / 2).drop("_mean", "_brand"))
 
 
 def iterate_fixed_smoothing(spark: SparkSession, data_dir: str, rounds: int = 6) -> DataFrame:

@@ -228,11 +228,11 @@ def control_intervals(control: DataFrame) -> DataFrame:
 def enrich_with_control(behavior: DataFrame, control: DataFrame) -> DataFrame:
     """Each action with the control setting of its category in force at its time.
 
-    The interval table is small and bounded by the number of control updates, so it is
-    broadcast (after a row-count check) and every action keeps its own row.
+    The interval table is bounded by the number of control updates; while it is below the
+    session's broadcast threshold the actions are not shuffled.
     """
-    intervals = joins.broadcast_if_small(control_intervals(control).select(
-        F.col("category_id").alias("_cat"), "setting", "value", "_valid_from", "_valid_to"))
+    intervals = control_intervals(control).select(
+        F.col("category_id").alias("_cat"), "setting", "value", "_valid_from", "_valid_to")
     actions = behavior.withColumn("_t", F.timestamp_seconds("ts"))
     joined = joins.asof_join_intervals(actions, intervals, [("category_id", "_cat")], actions["_t"])
     return joined.select("user_id", "item_id", "category_id", "behavior", "ts", "setting", "value")

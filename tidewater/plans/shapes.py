@@ -25,7 +25,7 @@ def validate_enum_lines(lines: DataFrame, fields: list[tuple[str, tuple[str, ...
     field values, invalid rows nulls and the reason.
     """
     line = F.col(line_col)
-    body = F.regexp_replace(line, f"{sep}+$", "")
+    body = F.regexp_replace(line, f"{sep}+\\z", "")
     parts = F.split(body, sep, -1)
     n = F.when(body == "", 0).otherwise(F.size(parts))
     reason = F.when(line.isNull() | (line == ""), "empty").when(n != len(fields), "field_count")

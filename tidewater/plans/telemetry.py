@@ -15,7 +15,7 @@ from tidewater.operators import triggers
 from tidewater.sources.tables import read_table, spread_rows
 
 # '(car,speed,distance,time)': int, int, decimal number, bigint; nothing else, no spaces.
-LINE_PATTERN = r"^\((-?[0-9]+),(-?[0-9]+),(-?[0-9]+(?:\.[0-9]+)?),(-?[0-9]+)\)$"
+LINE_PATTERN = r"^\((-?[0-9]+),(-?[0-9]+),(-?[0-9]+(?:\.[0-9]+)?),(-?[0-9]+)\)\z"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

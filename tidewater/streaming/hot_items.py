@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +54,8 @@ def hot_items_top3_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows whose end the watermark has not passed when the input runs out stay open and
     are not reported, as in any event-time stream without a final watermark.
     """
-    # One checkpoint per input folder: running the job again resumes where it stopped.
-    name = f"hot_items_top3/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
+    # A run of its own each time: callers that want to resume pass a checkpoint to start_hot_items.
+    name = f"hot_items_top3/{uuid.uuid4().hex}"
     out = query_dir(spark, name, "output")
     q = start_hot_items(spark, table_stream(spark, data_dir, "user_behavior"), out,
                         query_dir(spark, name, "checkpoint"))

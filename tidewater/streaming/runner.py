@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.session import checkpoint_root
 from tidewater.sources.schemas import SCHEMAS
+from tidewater.sources.tables import table_path
 
 
 def query_dir(spark: SparkSession, name: str, kind: str) -> str:
@@ -19,6 +20,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table: ``<data_dir>/<name>.parquet`` or, when that
     is a folder of files, each file as it appears."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return folder_stream(spark, table_path(data_dir, name), name, max_files_per_trigger)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -34,9 +38,9 @@ def folder_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def drain(query: StreamingQuery, timeout_s: float = 600) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish and surface its error, if any."""
-    query.awaitTermination(timeout_s)
+def drain(query: StreamingQuery) -> StreamingQuery:
+    """Wait, however long it takes, for an ``availableNow`` query to finish, and surface its error."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
