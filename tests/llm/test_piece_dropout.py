@@ -31,3 +31,13 @@ def test_varied_ids_decode_to_the_same_text(spark):
     other = piece_dropout.encode_pieces(docs, FILE, dropout=0.3, seed=2).orderBy("doc_id").collect()
     assert [r.ids for r in other] != [r.ids for r in found]
     assert piece_dropout.encode_pieces(docs.limit(0), FILE).count() == 0
+
+
+def test_segments_cut_together_equal_those_cut_one_at_a_time():
+    rng = random.Random(14)
+    words = {" " + "".join(rng.choices("aeinorst.,é日☃7", k=rng.randint(1, 70))) for _ in range(2000)}
+    for dropout in (0.0, 0.3, 1.0):
+        together, single = (piece_dropout.Segmenter(piece_dropout.PieceVocabulary(FILE), dropout, 5) for _ in range(2))
+        together.learn(words)
+        assert len(together) > 100
+        assert all(together[w] == single[w] for w in words)

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import slices
 
 CACHED_SEGMENTS = 250_000
+#: Longer segments are cut one at a time, with their agenda in a heap.
+LONG_SEGMENT = 64
+_NONE = 2**31 - 1
 #: No piece joins these: a line break, spaces with the word after them, spaces at a line's end.
 _SEGMENT = re.compile(r"\n| *[^ \n]+| +")
 
@@ -41,6 +44,24 @@ class PieceVocabulary:
         self.ranks = {piece: rank for rank, (piece, _) in enumerate(order)}
         if any("\n" in p or " " in p.lstrip(" ") or any(a.isalpha() and b in ".," for a, b in zip(p, p[1:])) for p in self.ids):
             raise ValueError("the model has pieces that join words, or a letter and a mark; its texts can't be cut there")
+        # The same as arrays, to cut many segments at once: ids by rank, and what any two pieces join to.
+        self.ids_by_rank = np.array([i for _, i in order], "<i4")
+        self.characters = np.full(0x110000, _NONE, np.int32)
+        joins = []
+        for piece, rank in self.ranks.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = rank
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    joins.append((left << 32 | right, rank))
+        self.pairs, self.joined = np.array(sorted(joins) + [(2**63 - 1, _NONE)], np.int64).T.copy()
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the piece that each left and right piece make together."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.joined[at], _NONE)
 
 
 class Segmenter(dict):
@@ -51,8 +72,6 @@ class Segmenter(dict):
         self.vocabulary, self.key, self.limit = vocabulary, key, int(dropout * 2**64)
 
     def __missing__(self, segment: str) -> bytes:
-        if len(self) > CACHED_SEGMENTS:
-            self.clear()
         core = segment.rstrip(".,")
         if core != segment and core[-1:].isalpha():  # no piece joins a letter and the mark after it
             found = self[core] + self[segment[len(core):]]
@@ -70,7 +89,7 @@ class Segmenter(dict):
 
         The agenda holds the rank of each pair that a piece joins. A candidate taken from it is skipped
         for good if the keyed hash of its segment, piece and place falls under the dropout share."""
-        if len(segment) > 64:
+        if len(segment) > LONG_SEGMENT:
             return self._split_long(segment)
         rank_of, symbols, none = self.vocabulary.ranks.get, list(segment), 1 << 31
         limit, word = self.limit, xxhash.xxh64_intdigest(segment, self.key)
@@ -113,9 +132,56 @@ class Segmenter(dict):
                 heapq.heappush(agenda, (rank, start, length + len(symbols[start])))
         return [s for s in symbols if s]
 
-    def encode(self, text: str) -> bytes:
-        """The whole text, after the space that SentencePiece puts before it; no ids for an empty one."""
-        return b"".join(map(self.__getitem__, _SEGMENT.findall(" " + text))) if text else b""
+    def learn(self, segments: set[str]) -> None:
+        """Cut many segments at once, each as split does; those with unknown characters are left out."""
+        cores = {core if (core := s.rstrip(".,"))[-1:].isalpha() else s for s in segments}
+        new = sorted((s for s in cores if len(s) <= LONG_SEGMENT and s not in self), key=len)
+        for start in range(0, len(new), 6_000):
+            self._learn(new[start:start + 6_000])
+
+    def _learn(self, segments: list[str]) -> None:
+        """One row a segment, which holds its pieces and its agenda; each step takes one candidate of every row."""
+        join, limit = self.vocabulary.join, self.limit
+        lengths = np.fromiter(map(len, segments), np.int64, len(segments))
+        places = np.arange(lengths.max() + 1)
+        inside = places < lengths[:, None]
+        pieces = np.full(inside.shape, _NONE, np.int64)
+        pieces[inside] = self.vocabulary.characters[np.frombuffer("".join(segments).encode("utf-32-le"), "<u4")]
+        known = np.flatnonzero(((pieces != _NONE) == inside).all(1))
+        segments, pieces = [segments[i] for i in known], pieces[known]
+        words = np.fromiter((xxhash.xxh64_intdigest(s, self.key) for s in segments), np.uint64, len(segments))
+        agenda = np.full(pieces.shape, _NONE, np.int64)
+        agenda[:, :-1] = join(pieces[:, :-1], pieces[:, 1:])
+        live = np.arange(len(segments))
+        while len(live):
+            left = agenda[live].argmin(1)
+            rank = agenda[live, left]
+            live, left, rank = (x[rank < _NONE] for x in (live, left, rank))
+            rows = live
+            if limit:
+                mixed = (words[live] ^ (rank << 32 | left).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                skip = mixed <= np.uint64(limit - 1)
+                agenda[live[skip], left[skip]] = _NONE
+                rows, left, rank = (x[~skip] for x in (live, left, rank))
+            row, last = np.arange(len(rows)), places[-1]
+            merged = np.take_along_axis(pieces[rows], np.minimum(places + (places > left[:, None]), last), 1)
+            merged[row, left] = rank
+            after = np.take_along_axis(agenda[rows], np.minimum(places + (places >= left[:, None]), last), 1)
+            after[row, left] = join(rank, merged[row, left + 1])
+            row, rank, left = (x[left > 0] for x in (row, rank, left))
+            after[row, left - 1] = join(merged[row, left - 1], rank)
+            pieces[rows], agenda[rows] = merged, after
+        ids = self.vocabulary.ids_by_rank[pieces[pieces != _NONE]].tobytes()
+        ends = (4 * np.cumsum((pieces != _NONE).sum(1))).tolist()
+        self.update((s, ids[a:b]) for s, a, b in zip(segments, [0, *ends], ends))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts, each after the space that SentencePiece puts before it; none for an empty one."""
+        if len(self) > CACHED_SEGMENTS:
+            self.clear()
+        cut = [_SEGMENT.findall(" " + text) if text else [] for text in texts]
+        self.learn({s for segments in cut for s in segments if s not in self})
+        return [b"".join(map(self.__getitem__, segments)) for segments in cut]
 
 
 @functools.cache
@@ -142,7 +208,12 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
         keys = _segmenters(model_file, dropout, seed, variants)
         for batch in batches:
             for part in slices(batch):
-                found = [keys[k].encode(t or "") for k, t in zip(part.column("variant").to_pylist(), part.column("text").to_pylist())]
+                texts, variant = part.column("text").to_pylist(), part.column("variant").to_numpy()
+                found = [b""] * len(texts)
+                for k, key in enumerate(keys):
+                    rows = np.flatnonzero(variant == k).tolist()
+                    for row, ids in zip(rows, key.encode([texts[r] or "" for r in rows])):
+                        found[row] = ids
                 ends = np.cumsum([0] + [len(f) // 4 for f in found])
                 ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["doc_id", "ids"])
