@@ -33,6 +33,13 @@ def test_hot_items_approx_close_to_exact(spark, sf001):
         assert abs(r.view_count - e.view_count) <= 0.01 * e.view_count + 1e-9
 
 
+def test_sketched_counts_are_exact_with_more_items_than_the_sketch_tracks(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 600, id % 3, id) AS item_id", "'pv' AS behavior", "1741000000L AS ts")
+    got = cs.hot_items_approx(rows, max_items_tracked=1_000, candidates=50).collect()
+    assert len(got) == 36
+    assert {(r.rank, r.item_id, r.view_count) for r in got} == {(1, 0, 200), (2, 1, 200), (3, 2, 200)}
+
+
 def test_click_window_counts(spark, sf001):
     compare_with_sql(cs.user_click_window_counts(spark, sf001), sf001,
                      cs.USER_CLICK_WINDOW_COUNTS_SQL)

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import compare_with_sql
-from tidewater.operators.custom import async_lookup
+from tidewater.operators.custom import KeyedProcessor, async_lookup, keyed_process
 from tidewater.plans import custom_jobs as cj
 
 
@@ -67,3 +67,47 @@ def test_async_lookup_job(spark, sf001):
     assert out.count() == spark.read.parquet(f"{sf001}/page_edits.parquet").count()
     kinds = {r.editor: r.editor_kind for r in out.select("editor", "editor_kind").distinct().collect()}
     assert kinds.get("ArchiveSyncBot") in (None, "bot")
+
+
+def test_timers_set_by_a_timer_fire_in_turn(spark):
+    rows = [(1, "2025-03-03 00:00:00"), (1, "2025-03-03 05:00:00")]
+    df = spark.createDataFrame(rows, "k int, t string").selectExpr("k", "cast(t as timestamp) as t")
+    hour = pd.Timedelta(hours=1)
+
+    def on_row(key, row, ctx):
+        ctx.value = 0
+        ctx.timers.add(row.t + hour)
+        return [{"k": 0, "at": row.t}]
+
+    def on_timer(key, when, ctx):
+        ctx.value += 1
+        if ctx.value < 3:
+            ctx.timers.add(when + hour)
+        return [{"k": ctx.value, "at": when}]
+
+    out = keyed_process(df, ["k"], ["t"], "t", KeyedProcessor(on_row, on_timer), "k int, at timestamp").collect()
+    assert [(r.k, r.at.hour) for r in out] == [(0, 0), (1, 1), (2, 2), (3, 3), (0, 5), (1, 6), (2, 7), (3, 8)]
+
+
+def test_lookup_time_counts_from_each_calls_start(spark):
+    df = spark.createDataFrame([(i,) for i in range(6)], "i int").coalesce(1)
+
+    def lookup(i):
+        time.sleep(0.5 if i < 5 else 1.3)  # the last call is too slow, though earlier ones are waited for first
+        return [(i,)]
+
+    assert [r.r for r in async_lookup(df.where("i < 5"), "i", lookup, "r int", 2, timeout_s=1.0).collect()] == list(range(5))
+    with pytest.raises(Exception, match="took more than"):
+        async_lookup(df, "i", lookup, "r int", 6, timeout_s=1.0).collect()
+
+
+def test_a_lookup_that_hangs_fails_without_being_waited_for(spark):
+    begun = time.monotonic()
+    with pytest.raises(Exception, match="took more than"):
+        async_lookup(spark.createDataFrame([(1,)], "i int"), "i", lambda i: time.sleep(60), "r int", timeout_s=0.2).collect()
+    assert time.monotonic() - begun < 30
+
+
+def test_lookup_job_keeps_the_input_order(spark, sf001):
+    ids = [r.edit_id for r in spark.read.parquet(f"{sf001}/page_edits.parquet").select("edit_id").collect()]
+    assert [r.edit_id for r in cj.async_lookup_enrich(spark, sf001).collect()] == ids

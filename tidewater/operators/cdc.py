@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewater.operators import windows
 
@@ -56,20 +55,20 @@ def old_values(messages: DataFrame) -> DataFrame:
     """Previous values of the columns flagged as updated, per UPDATE row.
 
     The flagged set accumulates over the rows of one entry, so a later row lists every
-    column flagged in it or in an earlier row. The running union is a window over the
-    entry's rows, which keeps the work linear in the number of rows.
+    column flagged in it or in an earlier row. Each column's first flagged row is found once
+    per entry, inside the entry's own task.
     """
-    e = (change_entries(messages)
-         .where((F.col("entry_type") == "ROWDATA") & (F.col("event_type") == "UPDATE"))
-         .select("message_id", "entry_index", F.posexplode("rows").alias("row_index", "r")))
-    flags = F.transform(F.filter("r.after", lambda c: c["updated"]), lambda c: c["name"])
-    w = (Window.partitionBy("message_id", "entry_index").orderBy("row_index")
-               .rowsBetween(Window.unboundedPreceding, 0))
-    cum = e.withColumn("_f", F.array_distinct(F.flatten(F.collect_list(flags).over(w))))
+    e = change_entries(messages).where((F.col("entry_type") == "ROWDATA") & (F.col("event_type") == "UPDATE"))
+    flags = F.flatten(F.transform("rows", lambda r, i: F.transform(
+        F.filter(F.coalesce(r["after"], F.array()), lambda c: c["updated"] & c["name"].isNotNull()),
+        lambda c: F.struct(c["name"].alias("name"), i.alias("row")))))
+    first = F.map_from_entries(F.filter("_f", lambda f, i: (i == 0) | (F.get("_f", i - 1)["name"] != f["name"])))
+    rows = (e.withColumn("_f", F.array_sort(flags)).withColumn("_first", first)
+             .select("message_id", "entry_index", "_first", F.posexplode("rows").alias("row_index", "r")))
     old = F.map_from_entries(F.transform(
-        F.filter("r.before", lambda c: F.array_contains(F.col("_f"), c["name"])),
+        F.filter("r.before", lambda c: F.col("_first")[c["name"]] <= F.col("row_index")),
         lambda c: F.struct(c["name"], c["value"])))
-    return (cum.select("message_id", F.col("entry_index").cast("int"),
+    return (rows.select("message_id", F.col("entry_index").cast("int"),
                        F.col("row_index").cast("int"), old.alias("old"))
                .where(F.size("old") > 0))
 

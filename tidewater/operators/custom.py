@@ -10,6 +10,7 @@ lookups run in a bounded thread pool per task.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -195,16 +196,15 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
 
     Rows are hash-partitioned by key and sorted within partitions, then walked in Arrow
     batches; a key's context survives batch boundaries. Before each row, timers at or
-    before its event time fire in time order.
+    before its event time fire in time order, with those that a timer sets in turn.
     """
     keys = list(keys)
     out_names = T._parse_datatype_string(schema).fieldNames()
 
     def fire_until(key, ctx, limit, out):
-        due = sorted(t for t in ctx.timers if limit is None or t <= limit)
-        for t in due:
-            ctx.timers.discard(t)
-            out.extend(processor.on_timer(key, t, ctx))
+        while due := [t for t in ctx.timers if limit is None or t <= limit]:
+            ctx.timers.discard(min(due))
+            out.extend(processor.on_timer(key, min(due), ctx))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, ctx = None, None
@@ -233,8 +233,8 @@ def async_lookup(df: DataFrame, key_col: str, lookup: Callable[[Any], list],
                  result_schema: str, concurrency: int = 30, timeout_s: float = 2.0) -> DataFrame:
     """Enrich rows with the results of ``lookup(key)``, called concurrently.
 
-    Each task keeps at most ``concurrency`` calls in flight and waits at most
-    ``timeout_s`` for each; a failure or timeout fails the task (Spark retries it). Output
+    Each task keeps at most ``concurrency`` calls in flight. A call that fails, or takes more
+    than ``timeout_s`` from its start, fails the task at once (Spark retries it). Output
     keeps the input order within each partition and emits one row per returned result
     (zero or more per input row), with the input columns followed by ``result_schema``.
     """
@@ -242,14 +242,31 @@ def async_lookup(df: DataFrame, key_col: str, lookup: Callable[[Any], list],
     out_schema = T.StructType(list(df.schema.fields) + list(res_t.fields))
     res_names = res_t.fieldNames()
 
+    def call(key, times: list) -> list:
+        times.append(time.monotonic())
+        found = list(lookup(key))
+        times.append(time.monotonic())
+        return found
+
+    def result(future: cf.Future, times: list) -> list:
+        """Wait for a call; ``times`` holds when it started and ended, as far as it has."""
+        while not future.done() and (not times or time.monotonic() - times[0] <= timeout_s):
+            cf.wait([future], timeout=max(0.001, times[0] + timeout_s - time.monotonic()) if times else timeout_s)
+        if not future.done() or (len(times) == 2 and times[1] - times[0] > timeout_s):
+            raise TimeoutError(f"a lookup took more than {timeout_s} seconds")
+        return future.result()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
+        pool = cf.ThreadPoolExecutor(max_workers=concurrency)
+        try:
             for pdf in batches:
-                futures = [pool.submit(lookup, k) for k in pdf[key_col].tolist()]
-                rows = []
-                for (_, rec), fut in zip(pdf.iterrows(), futures):
-                    for res in fut.result(timeout=timeout_s):
-                        rows.append({**rec.to_dict(), **dict(zip(res_names, res))})
-                yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+                calls = [(pool.submit(call, key, times), times) for key in pdf[key_col].tolist() for times in [[]]]
+                found = [result(*c) for c in calls]
+                out = pdf.loc[pdf.index.repeat([len(f) for f in found])].reset_index(drop=True)
+                for i, name in enumerate(res_names):
+                    out[name] = pd.Series([r[i] for f in found for r in f], dtype=object)
+                yield out
+        finally:  # without waiting for calls that hang
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return df.mapInPandas(run, out_schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +43,14 @@ def sliding_agg(df: DataFrame, keys: Sequence[str] | str | None, ts: str | Colum
 
 def sliding_keyed_count(df: DataFrame, keys: Sequence[str] | str, ts: str | Column,
                         size: str, slide: str, name: str = "count") -> DataFrame:
-    """Row count per key and sliding window: ``(*keys, window_start, window_end, name)``."""
-    return sliding_agg(df, keys, ts, size, slide, [F.count(F.lit(1)).alias(name)])
+    """Row count per key and sliding window: ``(*keys, window_start, window_end, name)``.
+
+    Rows are counted per slide first, and only those counts are copied into the windows. A size
+    that isn't a multiple of the slide has no such slices, so there each row is copied."""
+    if pd.Timedelta(size) % pd.Timedelta(slide):
+        return sliding_agg(df, keys, ts, size, slide, [F.count(F.lit(1)).alias(name)])
+    slices = tumbling_agg(df, keys, ts, slide, [F.count(F.lit(1)).alias("_n")])
+    return sliding_agg(slices, keys, "window_start", size, slide, [F.sum("_n").alias(name)])
 
 
 def session_agg(df: DataFrame, keys: Sequence[str] | str, ts: str | Column, gap: str,

@@ -28,7 +28,7 @@ def views(behavior: DataFrame) -> DataFrame:
 def item_view_counts(behavior: DataFrame) -> DataFrame:
     """``(item_id, window_end, view_count)`` for every item and sliding window it was
     viewed in."""
-    counted = windows.sliding_keyed_count(spread_rows(views(behavior)), ["item_id"], "event_time",
+    counted = windows.sliding_keyed_count(views(behavior), ["item_id"], "event_time",
                                           HOT_WINDOW, HOT_SLIDE, "view_count")
     return counted.select("item_id", "window_end", "view_count")
 
@@ -76,25 +76,23 @@ GROUP BY ALL
 
 
 def hot_items_approx(behavior: DataFrame, n: int = HOT_N,
-                     max_items_tracked: int = 10_000) -> DataFrame:
-    """Hot items per sliding window from a frequent-items sketch.
+                     max_items_tracked: int = 10_000, candidates: int = 100) -> DataFrame:
+    """Hot items per sliding window, picked by a frequent-items sketch and then counted exactly.
 
     Each window keeps one bounded sketch (``approx_top_k``) instead of a counter per item,
     so the shuffle carries one mergeable sketch per window and map task, whatever the
-    number of distinct items. Estimates are exact while a window holds fewer distinct
-    items than ``max_items_tracked``, and otherwise err by a small fraction of the
-    window's view total.
+    number of distinct items. The ``candidates`` items with the highest estimates of each window
+    are counted, so the reported counts are exact. An item can only be missed if its count is
+    within the sketch's error (a small fraction of the window's view total) of those reported.
     """
     v = spread_rows(views(behavior))
     per_window = (v.groupBy(F.window("event_time", HOT_WINDOW, HOT_SLIDE).alias("_w"))
-                   .agg(F.expr(f"approx_top_k(item_id, {int(max_items_tracked)}, "
+                   .agg(F.expr(f"approx_top_k(item_id, {int(candidates)}, "
                                f"{int(max_items_tracked)})").alias("_top")))
-    exploded = per_window.select(F.col("_w.end").alias("window_end"),
-                                 F.explode("_top").alias("_e"))
-    ranked = ranking.top_n_per_group(
-        exploded.select("window_end", F.col("_e.item").alias("item_id"),
-                        F.col("_e.count").cast("bigint").alias("view_count")),
-        ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    picked = per_window.select(F.col("_w.end").alias("window_end"), F.explode("_top.item").alias("item_id"))
+    counted = item_view_counts(behavior.join(picked.select("item_id").distinct(), "item_id", "left_semi"))
+    ranked = ranking.top_n_per_group(counted.join(picked, ["window_end", "item_id"], "left_semi"),
+                                     ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "view_count")
 
 

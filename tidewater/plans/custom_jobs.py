@@ -120,7 +120,6 @@ def editor_kind(editor: str) -> list[tuple]:
 
 
 def async_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edit with its editor's kind from concurrent lookups (30 in flight, 2 s each)."""
-    edits = spread_rows(read_table(spark, data_dir, "page_edits").select(
-        "edit_id", "editor", "page_title", "arrival_time"))
+    """Each edit, in input order, with its editor's kind from concurrent lookups (30 in flight, 2 s each)."""
+    edits = read_table(spark, data_dir, "page_edits").select("edit_id", "editor", "page_title", "arrival_time")
     return async_lookup(edits, "editor", editor_kind, "editor_kind string", concurrency=30, timeout_s=2.0)
