@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import (addresses, catalog, changes, clickstream, custom_jobs, edits, feeds,
-                             insights, orders, shapes, telemetry, text)
+                             insights, orders, quarantine, shapes, telemetry, text)
 from tidewater.streaming import hot_items
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -16,6 +16,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_items_top3_approx": clickstream.hot_items_top3_approx,
     "sliding_item_view_counts": clickstream.sliding_item_view_counts,
     "user_click_window_counts": clickstream.user_click_window_counts,
+    "item_view_conversion": clickstream.item_view_conversion,
     "user_sessions": clickstream.user_sessions,
     "category_window_extremes": clickstream.category_window_extremes,
     "category_control_enrich": clickstream.category_control_enrich,
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "telemetry_line_parse": telemetry.telemetry_line_parse,
     "top_speed_per_car": telemetry.top_speed_per_car,
     "shape_line_validation": shapes.shape_line_validation,
+    "rejected_lines_quarantine": quarantine.rejected_lines_quarantine,
     "color_shape_running_counts": shapes.color_shape_running_counts,
     "grade_salary_window_join": feeds.grade_salary_window_join,
     "meter_usage_delta": feeds.meter_usage_delta,

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -262,7 +263,7 @@ def async_lookup(df: DataFrame, key_col: str, lookup: Callable[[Any], list],
             for pdf in batches:
                 calls = [(pool.submit(call, key, times), times) for key in pdf[key_col].tolist() for times in [[]]]
                 found = [result(*c) for c in calls]
-                out = pdf.loc[pdf.index.repeat([len(f) for f in found])].reset_index(drop=True)
+                out = pdf.loc[pdf.index.repeat(np.array([len(f) for f in found], int))].reset_index(drop=True)
                 for i, name in enumerate(res_names):
                     out[name] = pd.Series([r[i] for f in found for r in f], dtype=object)
                 yield out

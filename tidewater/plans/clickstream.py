@@ -101,6 +101,27 @@ def hot_items_top3_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_items_approx(read_table(spark, data_dir, "user_behavior"))
 
 
+def item_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per viewed item, the users who viewed it and those who bought it at or after their first view.
+
+    Each user's actions on an item shrink to two times before the shuffle, so a popular item is
+    spread over its users."""
+    when = {kind: F.when(F.col("behavior") == kind, F.col("ts")) for kind in ("pv", "buy")}
+    pairs = read_table(spark, data_dir, "user_behavior").where(F.col("behavior").isin(*when)).groupBy(
+        "item_id", "user_id").agg(F.min(when["pv"]).alias("first_view"), F.max(when["buy"]).alias("last_buy"))
+    return pairs.where("first_view IS NOT NULL").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("last_buy") >= F.col("first_view")).alias("buyers"))
+
+
+ITEM_VIEW_CONVERSION_SQL = """
+WITH v AS (SELECT item_id, user_id, min(ts) AS seen FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL)
+SELECT item_id, count(*) AS viewers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM user_behavior b WHERE b.behavior = 'buy'
+         AND b.item_id = v.item_id AND b.user_id = v.user_id AND b.ts >= v.seen)) AS buyers
+FROM v GROUP BY item_id
+"""
+
+
 # Click counting: 10-second tumbling windows per user, through a registered named table.
 CLICK_WINDOW = "10 seconds"
 
