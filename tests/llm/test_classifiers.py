@@ -1,5 +1,9 @@
 """Quality and toxicity scores on held-out labels and odd texts."""
 
+import random
+import re
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -35,6 +39,39 @@ def test_scores_of_odd_texts_and_without_labels(spark, sf001):
         assert score(docs.limit(0), fit(docs, none, F.lit(True))).count() == 0
 
 
+def test_toxic_words_count_late_in_texts_without_spaces(spark):
+    # Made up for the test: random characters, and a string that stands for a toxic word.
+    rng = random.Random(3)
+    signs = [chr(0x4e00 + i) for i in range(300)]
+
+    def unspaced(toxic):
+        found = rng.choices(signs, k=400)
+        return "".join(found[:300] + ["龘靐齉爩"] * toxic + found[300:])
+
+    def joined(toxic):
+        found = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+        return rng.choice("/_-.").join(found[:50] + ["zorgwump"] * toxic + found[50:])
+
+    for text in (unspaced, joined):
+        kinds = [i % 2 for i in range(1000)]
+        docs = documents(spark, [text(k) for k in kinds])
+        labels = spark.createDataFrame(list(enumerate(kinds)), "doc_id long, toxic int")
+        model = toxicity.fit_toxicity(docs, labels, F.col("doc_id") < 900)
+        rows = toxicity.score_toxicity(docs.where("doc_id >= 900"), model).collect()
+        scores = [np.array([r.score for r in rows if kinds[r.doc_id] == k]) for k in (0, 1)]
+        assert np.mean(scores[1][:, None] > scores[0]) > 0.9
+
+
+def test_every_character_is_read():
+    for text in ("x" * 18, "abcdefghij" * 50, "日本語" * 40, "-" * 50, "a/" * 40 + "b" * 33 + "--"):
+        words = toxicity.words_to_read(text)
+        grams = {g for w in words for g in toxicity.features(w)[1]}
+        assert max(len(toxicity.features(w)[1]) for w in words) <= toxicity.GRAMS
+        for piece in re.split("[-/]+", text):
+            whole = b"<" + piece.encode() + b">"
+            assert {zlib.crc32(whole[i:i + 4]) % (toxicity.GRAM_ROWS - 1) + 1 for i in range(len(whole) - 3)} <= grams
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     network = toxicity.Network()

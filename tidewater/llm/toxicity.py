@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -19,15 +20,38 @@ WINDOW, STEP = 64, 48
 WORD_ROWS, GRAM_ROWS, GRAMS = 1 << 14, 1 << 15, 16
 CACHED_WORDS = 400_000
 CHUNK = 2048
-_MARKS = b".,;:!?\"'()[]{}<>*#%&$|-_"
+_MARKS = b".,;:!?\"'()[]{}<>*#%&$|-_/"
+_LONGEST = GRAMS + 1  # bytes of a word with GRAMS four-grams, as its two ends count too
+_PIECES = re.compile(b"[%b]*[^%b]+[%b]*|.+" % ((re.escape(_MARKS),) * 3), re.DOTALL)
+
+
+def words_to_read(text: str | None) -> list[bytes]:
+    """The words of a text, in order. A run without white space that has more than GRAMS four-grams
+    becomes several: it is cut after marks such as / and _, and what is still too long into parts
+    of GRAMS four-grams. Such a part begins with a space, which no word has."""
+    words = text.encode().split() if text else []
+    if max(map(len, words), default=0) <= _LONGEST:
+        return words
+    out = []
+    for word in words:
+        for piece in [word] if len(word) <= _LONGEST else _PIECES.findall(word):
+            whole = _bare(piece) if len(piece) > _LONGEST else b""
+            out += [b" " + whole[i:i + GRAMS + 3] for i in range(0, len(whole) - 3, GRAMS)] if len(whole) > GRAMS + 3 else [piece]
+    return out
+
+
+def _bare(word: bytes) -> bytes:
+    return b"<" + word.lower().strip(_MARKS) + b">"
 
 
 def features(word: bytes) -> tuple[int, list[int]]:
-    """A word's row in the word table, and its first character four-grams' rows in theirs. Case of
-    A-Z and marks around the word don't count. Row 0 means no gram."""
-    word = b"<" + word.lower().strip(_MARKS) + b">"
-    grams = [zlib.crc32(word[i:i + 4]) % (GRAM_ROWS - 1) + 1 for i in range(max(1, min(GRAMS, len(word) - 3)))]
-    return zlib.crc32(word) % WORD_ROWS, grams
+    """The row in the word table of a word from words_to_read, and its character four-grams' rows in
+    theirs. Case of A-Z and marks around the word don't count. Parts of a run share a row, as where
+    they are cut is chance. Row 0 means no gram."""
+    part = word[:1] == b" "
+    word = word[1:] if part else _bare(word)
+    grams = [zlib.crc32(word[i:i + 4]) % (GRAM_ROWS - 1) + 1 for i in range(max(1, len(word) - 3))]
+    return zlib.crc32(b" " if part else word) % WORD_ROWS, grams
 
 
 def _sum_rows(rows: np.ndarray, values: np.ndarray, like: np.ndarray) -> np.ndarray:
@@ -133,7 +157,7 @@ class ToxicityModel:
 
     def values(self, texts: list[str | None], known: WordTable) -> np.ndarray:
         """The highest value of each text's windows: WINDOW words from every STEP-th word on."""
-        split = [t.encode().split() if t else [] for t in texts]
+        split = [words_to_read(t) for t in texts]
         lengths = np.array([len(s) for s in split])
         rows = known.rows(split)
         windows = np.maximum(1, -(-(lengths - WINDOW + STEP) // STEP))
@@ -180,7 +204,7 @@ def telling_windows(sample: list[tuple[int, str]], rng: np.random.Generator) ->
     """Windows to learn from. Labels are for whole texts, so of a toxic one the windows are taken around up
     to four words that, with their character grams, are most typical of toxic texts; of a clean one
     the window around its most typical word, and one at random."""
-    split = [(label, text.encode().split()) for label, text in sample]
+    split = [(label, words_to_read(text)) for label, text in sample]
     parts = {w: (-1 - f[0], *f[1]) for _, words in split for w in words for f in [features(w)]}
     seen = {0: Counter(), 1: Counter()}
     for label, words in split:
