@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import exact_dedup, mixing, piece_dropout, quality, simhash
@@ -51,8 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every text, segmented with merge dropout."""
-    return piece_dropout.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
+    """Piece ids of every text, segmented with merge dropout. A document that the mix repeats, whole
+    or in part, is segmented anew each time: by its text, and the number of the copy."""
+    number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text", number).alias("copy"))
+    return piece_dropout.encode_pieces(rows, tokenizer_path("piece_bpe_32k.model"), copy=F.col("copy"))
 
 
 STAGES = [

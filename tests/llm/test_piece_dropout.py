@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.helpers import documents, odd_texts
@@ -33,11 +35,25 @@ def test_varied_ids_decode_to_the_same_text(spark):
     assert piece_dropout.encode_pieces(docs.limit(0), FILE).count() == 0
 
 
-def test_segments_cut_together_equal_those_cut_one_at_a_time():
+def test_segments_cut_together_equal_those_cut_one_at_a_time(monkeypatch):
     rng = random.Random(14)
-    words = {" " + "".join(rng.choices("aeinorst.,é日☃7", k=rng.randint(1, 70))) for _ in range(2000)}
+    words = ["".join(rng.choices("aeinorst.,é日☃7", k=rng.randint(1, 70))) for _ in range(2000)]
+    keys = np.arange(len(words))
     for dropout in (0.0, 0.3, 1.0):
-        together, single = (piece_dropout.Segmenter(piece_dropout.PieceVocabulary(FILE), dropout, 5) for _ in range(2))
-        together.learn(words)
-        assert len(together) > 100
-        assert all(together[w] == single[w] for w in words)
+        together, single = (piece_dropout.Segmenter(piece_dropout.PieceVocabulary(FILE), dropout) for _ in range(2))
+        monkeypatch.setattr(piece_dropout, "LONG_SEGMENT", 64)
+        ids, ends = together.encode(words, keys)
+        assert len(together.known) > 100
+        monkeypatch.setattr(piece_dropout, "LONG_SEGMENT", 0)
+        expected, expected_ends = single.encode(words, keys)
+        assert not single.known and ends.tolist() == expected_ends.tolist() and ids.tolist() == expected.tolist()
+
+
+def test_each_occurrence_of_a_word_draws_its_own_pieces(spark):
+    texts = [" ".join(["internationalisation"] * 2000)] * 2
+    docs = documents(spark, texts).selectExpr("7L doc_id", "text", "doc_id turn")
+    library = SentencePieceProcessor(model_file=FILE)
+    rows = piece_dropout.encode_pieces(docs, FILE, copy=F.col("turn")).collect()
+    assert rows[0].ids != rows[1].ids
+    words = "|".join(library.id_to_piece(i) for i in rows[0].ids).split("▁")
+    assert len(set(words)) > 20

@@ -26,3 +26,9 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, sf001, scratch_dir):
             assert number == len(corpus_pipeline.STAGES) - 1 or out.columns == docs.columns
     kept = spark.read.parquet(f"{scratch_dir}/1-0").collect()
     assert sorted(r.text or "" for r in kept) == ["", "other words", "same text here"]
+
+
+def test_copies_of_a_document_get_pieces_of_their_own(spark, sf001):
+    docs = documents(spark, ["some words that come up again and again " * 20])
+    rows = corpus_pipeline.encode(spark, docs.union(docs).union(docs), sf001).collect()
+    assert len({tuple(r.ids) for r in rows}) == 3

@@ -5,20 +5,19 @@ from __future__ import annotations
 import functools
 import heapq
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import slices
+from tidewater.llm.common import mix, slices
 
-CACHED_SEGMENTS = 250_000
-#: Longer segments are cut one at a time, with their agenda in a heap.
-LONG_SEGMENT = 64
+CACHED_NODES = 200_000
+#: Longer segments are cut at each occurrence, with their agenda in a heap. A cut of n characters takes under 3 n steps.
+LONG_SEGMENT = 32
 _NONE = 2**31 - 1
 #: No piece joins these: a line break, spaces with the word after them, spaces at a line's end.
 _SEGMENT = re.compile(r"\n| *[^ \n]+| +")
@@ -46,7 +45,7 @@ class PieceVocabulary:
             raise ValueError("the model has pieces that join words, or a letter and a mark; its texts can't be cut there")
         # The same as arrays, to cut many segments at once: ids by rank, and what any two pieces join to.
         self.ids_by_rank = np.array([i for _, i in order], "<i4")
-        self.characters = np.full(0x110000, _NONE, np.int32)
+        self.characters = len(order) + np.arange(0x110000, dtype=np.int32)  # those without a piece join nothing
         joins = []
         for piece, rank in self.ranks.items():
             if len(piece) == 1:
@@ -63,54 +62,53 @@ class PieceVocabulary:
         at = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[at] == pairs, self.joined[at], _NONE)
 
+    def ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and all ids; a character without a piece has one for each byte."""
+        widths, strange = np.ones(len(pieces), np.int64), pieces >= len(self.ids_by_rank)
+        found = [chr(p - len(self.ids_by_rank)).encode() for p in pieces[strange].tolist()]
+        widths[strange] = list(map(len, found))
+        ids = np.repeat(self.ids_by_rank[np.where(strange, 0, pieces)], widths)
+        ids[np.repeat(strange, widths)] = [self.bytes[b] for b in b"".join(found)]
+        return widths, ids
 
-class Segmenter(dict):
-    """Segments of text and their piece ids (little-endian 32-bit), for one key."""
-
-    def __init__(self, vocabulary: PieceVocabulary, dropout: float, key: int):
-        super().__init__()
-        self.vocabulary, self.key, self.limit = vocabulary, key, int(dropout * 2**64)
-
-    def __missing__(self, segment: str) -> bytes:
-        core = segment.rstrip(".,")
-        if core != segment and core[-1:].isalpha():  # no piece joins a letter and the mark after it
-            found = self[core] + self[segment[len(core):]]
-        else:
-            ids: list[int] = []
-            for piece in self.split(segment):
-                known = self.vocabulary.ids.get(piece)
-                ids.extend([self.vocabulary.bytes[b] for b in piece.encode()] if known is None else [known])
-            found = array("i", ids).tobytes()
-        self[segment] = found
-        return found
-
-    def split(self, segment: str) -> list[str]:
-        """Merge neighbours into the best piece of the vocabulary, leftmost first, until none is left.
-
-        The agenda holds the rank of each pair that a piece joins. A candidate taken from it is skipped
-        for good if the keyed hash of its segment, piece and place falls under the dropout share."""
-        if len(segment) > LONG_SEGMENT:
-            return self._split_long(segment)
-        rank_of, symbols, none = self.vocabulary.ranks.get, list(segment), 1 << 31
-        limit, word = self.limit, xxhash.xxh64_intdigest(segment, self.key)
-        agenda = [rank_of(a + b, none) for a, b in zip(segment, segment[1:])]
-        while agenda and (rank := min(agenda)) < none:
-            left = agenda.index(rank)
-            if limit and ((word ^ (rank << 32 | left)) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) < limit:
-                agenda[left] = none
-                continue
-            piece = symbols[left] = symbols[left] + symbols.pop(left + 1)
-            del agenda[left]
-            if left < len(agenda):
-                agenda[left] = rank_of(piece + symbols[left + 1], none)
-            if left:
-                agenda[left - 1] = rank_of(symbols[left - 1] + piece, none)
-        return symbols
-
-    def _split_long(self, segment: str) -> list[str]:
-        """The same with the agenda in a heap, whose cost hardly grows with the segment's length."""
+
+class Segmenter:
+    """Cuts segments of text into piece ids, and remembers each by the merges that were skipped.
+
+    A cut takes one candidate merge after the other. A node stands for a segment and the steps at
+    which its candidate is skipped; it has the ids that come out and how many steps that took.
+    Each occurrence draws its own steps to skip, so any segmentation can come up anywhere; one that
+    came up before is only looked up. Node 0 has no ids, and LONG stands for a longer segment."""
+
+    LONG = 1
+
+    def __init__(self, vocabulary: PieceVocabulary, dropout: float):
+        self.vocabulary, self.dropout = vocabulary, dropout
+        self.clear()
+
+    def clear(self) -> None:
+        self.known: dict[str, int] = {}  # the node of a segment, and of the marks after it times 2^32
+        self.whole: dict[str, int] = {}  # nodes without a skip
+        self.skipping: dict[int, int] = {}  # by node and the next step to skip
+        self.texts: list[str] = []
+        self.nodes = np.zeros((6, 2), np.int64)  # text, node with one skip less, skipped step, steps, first id, ids
+        self.ids = np.zeros(0, "<i4")
+
+    def gaps(self, draws: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
+        """How many candidates pass before the next skip, for the skip number ``turn`` of each draw."""
+        if self.dropout <= 0 or self.dropout >= 1:
+            return np.full(len(draws), 0 if self.dropout >= 1 else _NONE)
+        mixed = mix(draws + np.asarray(turn + 1).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+        share = ((mixed >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+        return (np.log(share) / np.log1p(-self.dropout)).astype(np.int64)
+
+    def split(self, segment: str, draw: np.uint64) -> list[int]:
+        """The ids of one segment: merge neighbours into the best piece of the vocabulary, leftmost first,
+        until none is left. A candidate that is skipped is so for good. The agenda is a heap, whose
+        cost hardly grows with the segment's length."""
         ranks, symbols = self.vocabulary.ranks, list(segment)
-        size, limit, word = len(symbols), self.limit, xxhash.xxh64_intdigest(segment, self.key)
+        size, most, step = len(symbols), 3 * len(symbols), -1
+        skips = set((np.cumsum(self.gaps(np.full(most, draw), np.arange(most)) + 1) - 1).tolist()) if self.dropout > 0 else ()
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(rank, i, 2) for i in range(size - 1) if (rank := ranks.get(symbols[i] + symbols[i + 1])) is not None]
         heapq.heapify(agenda)
@@ -119,7 +117,8 @@ class Segmenter(dict):
             right = after[left]
             if not symbols[left] or right >= size or len(symbols[left]) + len(symbols[right]) != length:
                 continue
-            if limit and ((word ^ (rank << 32 | left)) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) < limit:
+            step += 1
+            if step in skips:
                 continue
             piece = symbols[left] + symbols[right]
             symbols[left], symbols[right], end = piece, "", after[right]
@@ -130,39 +129,72 @@ class Segmenter(dict):
                     heapq.heappush(agenda, (rank, left, length + len(symbols[end])))
             if (start := before[left]) >= 0 and (rank := ranks.get(symbols[start] + piece)) is not None:
                 heapq.heappush(agenda, (rank, start, length + len(symbols[start])))
-        return [s for s in symbols if s]
+        ids: list[int] = []
+        for piece in filter(None, symbols):
+            known = self.vocabulary.ids.get(piece)
+            ids.extend([self.vocabulary.bytes[b] for b in piece.encode()] if known is None else [known])
+        return ids
 
     def learn(self, segments: set[str]) -> None:
-        """Cut many segments at once, each as split does; those with unknown characters are left out."""
-        cores = {core if (core := s.rstrip(".,"))[-1:].isalpha() else s for s in segments}
-        new = sorted((s for s in cores if len(s) <= LONG_SEGMENT and s not in self), key=len)
-        for start in range(0, len(new), 6_000):
-            self._learn(new[start:start + 6_000])
-
-    def _learn(self, segments: list[str]) -> None:
-        """One row a segment, which holds its pieces and its agenda; each step takes one candidate of every row."""
-        join, limit = self.vocabulary.join, self.limit
+        """Cut new segments without a skip."""
+        parts = {s: _parts(s) for s in segments if len(s) <= LONG_SEGMENT}
+        new = sorted({p for both in parts.values() for p in both if p and p not in self.whole}, key=len)
+        first = len(self.texts)
+        self.texts += new
+        text = np.arange(first, len(self.texts))
+        self.whole.update(zip(new, self._add(text, np.zeros_like(text), np.full_like(text, -1)).tolist()))
+        self.known.update((s, self.whole[core] | (self.whole[marks] << 32 if marks else 0)) for s, (core, marks) in parts.items())
+
+    def skip(self, nodes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The nodes that skip one more step than these."""
+        codes, back = np.unique(nodes << 8 | steps, return_inverse=True)
+        found = np.fromiter(map(self.skipping.get, codes.tolist(), repeat(0)), np.int64, len(codes))
+        new = np.flatnonzero(found == 0)
+        new = new[np.argsort(self.nodes[0, codes[new] >> 8], kind="stable")]  # about by length
+        found[new] = self._add(self.nodes[0, codes[new] >> 8], codes[new] >> 8, codes[new] & 255)
+        self.skipping.update(zip(codes[new].tolist(), found[new].tolist()))
+        return found[back]
+
+    def _add(self, text: np.ndarray, parent: np.ndarray, step: np.ndarray) -> np.ndarray:
+        skips, above = [step], parent
+        while above.any():
+            skips.append(np.where(above > 0, self.nodes[2, above], -1))
+            above = self.nodes[1, above]
+        skips, cuts = np.stack(skips, 1), []
+        for at in range(0, len(text), 6_000):
+            cuts.append(self._cut([self.texts[t] for t in text[at:at + 6_000].tolist()], skips[at:at + 6_000]))
+        if not cuts:
+            return text
+        steps, sizes, ids = map(np.concatenate, zip(*cuts))
+        return self._append(text, parent, step, steps, sizes, ids)
+
+    def _append(self, text, parent, step, steps, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        first, begin = self.nodes.shape[1], len(self.ids) + np.cumsum(sizes) - sizes
+        self.nodes = np.concatenate([self.nodes, np.stack([text, parent, step, steps, begin, sizes])], 1)
+        self.ids = np.concatenate([self.ids, ids])
+        return np.arange(first, self.nodes.shape[1])
+
+    def _cut(self, segments: list[str], skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Steps, number of ids and ids of segments, each as split cuts it. One row a segment holds its
+        pieces and its agenda; each step takes one candidate of every row."""
+        join = self.vocabulary.join
         lengths = np.fromiter(map(len, segments), np.int64, len(segments))
         places = np.arange(lengths.max() + 1)
         inside = places < lengths[:, None]
         pieces = np.full(inside.shape, _NONE, np.int64)
         pieces[inside] = self.vocabulary.characters[np.frombuffer("".join(segments).encode("utf-32-le"), "<u4")]
-        known = np.flatnonzero(((pieces != _NONE) == inside).all(1))
-        segments, pieces = [segments[i] for i in known], pieces[known]
-        words = np.fromiter((xxhash.xxh64_intdigest(s, self.key) for s in segments), np.uint64, len(segments))
         agenda = np.full(pieces.shape, _NONE, np.int64)
         agenda[:, :-1] = join(pieces[:, :-1], pieces[:, 1:])
-        live = np.arange(len(segments))
+        live, steps, step = np.arange(len(segments)), np.zeros(len(segments), np.int64), 0
         while len(live):
             left = agenda[live].argmin(1)
             rank = agenda[live, left]
             live, left, rank = (x[rank < _NONE] for x in (live, left, rank))
-            rows = live
-            if limit:
-                mixed = (words[live] ^ (rank << 32 | left).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                skip = mixed <= np.uint64(limit - 1)
-                agenda[live[skip], left[skip]] = _NONE
-                rows, left, rank = (x[~skip] for x in (live, left, rank))
+            steps[live] += 1
+            skip = (skips[live] == step).any(1)
+            agenda[live[skip], left[skip]] = _NONE
+            rows, left, rank = (x[~skip] for x in (live, left, rank))
+            step += 1
             row, last = np.arange(len(rows)), places[-1]
             merged = np.take_along_axis(pieces[rows], np.minimum(places + (places > left[:, None]), last), 1)
             merged[row, left] = rank
@@ -171,17 +203,45 @@ class Segmenter(dict):
             row, rank, left = (x[left > 0] for x in (row, rank, left))
             after[row, left - 1] = join(merged[row, left - 1], rank)
             pieces[rows], agenda[rows] = merged, after
-        ids = self.vocabulary.ids_by_rank[pieces[pieces != _NONE]].tobytes()
-        ends = (4 * np.cumsum((pieces != _NONE).sum(1))).tolist()
-        self.update((s, ids[a:b]) for s, a, b in zip(segments, [0, *ends], ends))
+        inside = pieces != _NONE
+        widths, ids = self.vocabulary.ids_of(pieces[inside])
+        ends = np.concatenate([[0], np.cumsum(widths)])[np.cumsum(inside.sum(1))]
+        return steps, np.diff(ends, prepend=0), ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of whole texts, each after the space that SentencePiece puts before it; none for an empty one."""
-        if len(self) > CACHED_SEGMENTS:
+    def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, one after the other, and where each text's end. A space goes before each
+        text, as in SentencePiece; an empty one has no ids. ``keys`` are the texts' seeds."""
+        if self.nodes.shape[1] > CACHED_NODES or len(self.ids) > 16 * CACHED_NODES:
             self.clear()
         cut = [_SEGMENT.findall(" " + text) if text else [] for text in texts]
-        self.learn({s for segments in cut for s in segments if s not in self})
-        return [b"".join(map(self.__getitem__, segments)) for segments in cut]
+        segments, counts = list(chain.from_iterable(cut)), np.array(list(map(len, cut)), np.int64)
+        self.learn(set(segments).difference(self.known))
+        found = np.fromiter(map(self.known.get, segments, repeat(self.LONG)), np.int64, len(segments))
+        nodes = np.stack([found & 0xFFFFFFFF, found >> 32], 1).reshape(-1)
+        place = np.arange(len(nodes)) - np.repeat(2 * (np.cumsum(counts) - counts), 2 * counts)
+        draws = mix(np.repeat(keys.astype(np.uint64), 2 * counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        long = [(2 * i + n, part) for i in np.flatnonzero(found == self.LONG).tolist() for n, part in enumerate(_parts(segments[i])) if part]
+        if long:
+            ids = [self.split(part, draws[i]) for i, part in long]
+            none = np.zeros(len(long), np.int64)
+            nodes[[i for i, _ in long]] = self._append(none, none, none, none, np.array(list(map(len, ids))), np.array(list(chain.from_iterable(ids)), "<i4"))
+        live, turn = np.flatnonzero(self.nodes[3, nodes]), 0
+        step = self.gaps(draws[live], 0)
+        while len(live):
+            due = step < self.nodes[3, nodes[live]]
+            live, step, turn = live[due], step[due], turn + 1
+            nodes[live] = self.skip(nodes[live], step)
+            step = step + 1 + self.gaps(draws[live], turn)
+        sizes = self.nodes[5, nodes]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.nodes[4, nodes] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[np.concatenate([[0], 2 * np.cumsum(counts)])]
+
+
+def _parts(segment: str) -> tuple[str, str]:
+    """A segment without the marks at its end, and those: no piece joins a letter and the mark after it."""
+    core = segment.rstrip(".,")
+    return (core, segment[len(core):]) if core[-1:].isalpha() else (segment, "")
 
 
 @functools.cache
@@ -190,36 +250,30 @@ def _vocabulary(model_file: str) -> PieceVocabulary:
 
 
 @functools.cache
-def _segmenters(model_file: str, dropout: float, seed: int, variants: int) -> list[Segmenter]:
-    """One for each key, kept by the Python worker so that its tasks share what they have cut."""
-    return [Segmenter(_vocabulary(model_file), dropout, xxhash.xxh64_intdigest(f"{seed} {v}")) for v in range(variants)]
+def _segmenter(model_file: str, dropout: float) -> Segmenter:
+    """Kept by the Python worker so that its tasks share what they have cut."""
+    return Segmenter(_vocabulary(model_file), dropout)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1, variants: int = 4) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1, copy: Column | None = None) -> DataFrame:
     """Encode every whole text with merge dropout: (doc_id, ids array<int>).
 
-    Each document takes one of ``variants`` keys by hash of ``seed`` and its id, so that a word's
-    pieces differ between documents, while a rerun gives the same ids; another seed gives others.
+    Each occurrence of a word draws the merges it skips by hash of ``seed``, the document's id, its
+    ``copy`` and the word's place. So a word's pieces differ within and between documents, while a
+    rerun gives the same ids; another seed gives others. ``copy`` tells rows with the same id apart.
     With dropout 0 the ids are SentencePiece's own. Characters outside the vocabulary become
     bytes, so decode_pieces restores each text exactly. Null and empty texts have no ids. The model
     file must be readable on every executor.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = _segmenters(model_file, dropout, seed, variants)
+        segmenter = _segmenter(model_file, dropout)
         for batch in batches:
-            for part in slices(batch):
-                texts, variant = part.column("text").to_pylist(), part.column("variant").to_numpy()
-                found = [b""] * len(texts)
-                for k, key in enumerate(keys):
-                    rows = np.flatnonzero(variant == k).tolist()
-                    for row, ids in zip(rows, key.encode([texts[r] or "" for r in rows])):
-                        found[row] = ids
-                ends = np.cumsum([0] + [len(f) // 4 for f in found])
-                ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
-                       F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(variants)).alias("variant")).mapInArrow(
+            for part in slices(batch, size=1 << 20):
+                ids, ends = segmenter.encode(part.column("text").to_pylist(), part.column("key").to_numpy())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
+
+    key = F.xxhash64(F.lit(seed), "doc_id", F.lit(0) if copy is None else copy)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), key.alias("key")).mapInArrow(
         encode, "doc_id long, ids array<int>")
 
 
