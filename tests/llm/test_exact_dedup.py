@@ -31,6 +31,18 @@ def test_history_decides_for_known_texts_and_new_ones_group_apart(spark):
     assert found == {10: 0, 11: 12, 12: 12, 13: 2, 14: 14}
 
 
+def test_an_index_holds_under_another_number_of_shuffle_partitions(spark):
+    texts = [str(i) for i in range(50)]
+    old = documents(spark, texts).selectExpr("unhex(sha2(text, 256)) digest", "doc_id keep_id", "1L group_size")
+    index, before = exact_dedup.build_index(old), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        found = exact_dedup.exact_duplicates(documents(spark, texts).selectExpr("doc_id + 100 doc_id", "text"), index).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.doc_id: r.keep_id for r in found} == {i + 100: i for i in range(50)}
+
+
 def test_hash_is_minimal_and_perfect():
     digests = np.frombuffer(random.Random(2).randbytes(32 * 5000), np.uint8).reshape(-1, 32)
     levels = exact_dedup.build_hash(digests)

@@ -56,7 +56,7 @@ def _digest_array(blobs: list[bytes]) -> np.ndarray:
 def build_index(digests: DataFrame) -> DataFrame:
     """Index distinct digests: (digest binary of 32 bytes, keep_id long, group_size long).
 
-    One row for each bucket of digests: the levels of its hash, and slots that hold the full
+    One row for each bucket of digests: how many buckets there are, the levels of its hash, and slots that hold the full
     digest, the id that stays and the size of its group. Digests spread evenly, so buckets do."""
     count = partitions(digests.sparkSession)
 
@@ -67,6 +67,7 @@ def build_index(digests: DataFrame) -> DataFrame:
         keep = [held["keep_id"][i] for i in order]
         yield pa.RecordBatch.from_pydict({
             "bucket": pa.array([_bucket_of(keys[:1], count)[0]], pa.int32()),
+            "buckets": pa.array([count], pa.int32()),
             "levels": pa.array([[np.packbits(x).tobytes() for x in levels]], pa.list_(pa.binary())),
             "sizes": pa.array([[len(x) for x in levels]], pa.list_(pa.int32())),
             "slots": pa.array([keys[order].tobytes()], pa.binary()),
@@ -75,7 +76,7 @@ def build_index(digests: DataFrame) -> DataFrame:
 
     return materialize(map_buckets(
         digests.select(_bucket(F.col("digest"), count).alias("bucket"), "digest", "keep_id", "group_size"), count,
-        "bucket int, levels array<binary>, sizes array<int>, slots binary, keep_ids array<long>, group_sizes array<long>", build))
+        "bucket int, buckets int, levels array<binary>, sizes array<int>, slots binary, keep_ids array<long>, group_sizes array<long>", build))
 
 
 def _bucket(digest: Column, count: int) -> Column:
@@ -92,7 +93,8 @@ def find_known(requests: DataFrame, index: DataFrame) -> DataFrame:
 
     A bucket that much is asked of, because of one digest or many, is copied and its requests are
     dealt over the copies by id."""
-    count = partitions(requests.sparkSession)
+    built = index.select("buckets").first()  # the session may cut its shuffles otherwise by now
+    count = built[0] if built else partitions(requests.sparkSession)
     requests = requests.withColumn("bucket", _bucket(F.col("digest"), count))
     asked = requests.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / REQUESTS).cast("int").alias("copies"))
     asked = F.broadcast(materialize(asked))  # one small row for each shuffle partition at most
