@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (exact_dedup, mixing, passages, piece_dropout, quality, simhash, token_shards,
-                           toxicity, url_rules, vector_search)
+                           toxicity, url_rules, vector_search, warc)
 from tidewater.llm.common import shared_folder
 from tidewater.llm.labelled import fold
 from tidewater.sources.tables import table_path
@@ -103,3 +103,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), fold(F.col("doc_id"), TOXICITY_FOLDS) == TOXICITY_HELD_OUT
     model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"), ~held_out)
     return _judged(toxicity.score_toxicity(docs, model), held_out)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every crawled page to WARC archives, then read back what each record holds."""
+    path = f"{shared_folder(spark)}/warc-{os.urandom(8).hex()}"
+    warc.write_warc(_table(spark, folder, "pages"), path)
+    page = lambda name: F.expr(f"try_cast(split({name}, ':')[2] AS long)")
+    return warc.read_warc(spark, path).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                              page("refers_to").alias("refers_to"))
