@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (exact_dedup, mixing, passages, piece_dropout, quality, simhash, token_shards,
-                           toxicity, url_rules, vector_search, warc)
+from tidewater.llm import (exact_dedup, hard_negatives, mixing, passages, piece_dropout, quality, simhash,
+                           source_audit, token_shards, toxicity, url_rules, vector_search, warc)
 from tidewater.llm.common import shared_folder
 from tidewater.llm.labelled import fold
 from tidewater.sources.tables import table_path
@@ -112,3 +112,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda name: F.expr(f"try_cast(split({name}, ':')[2] AS long)")
     return warc.read_warc(spark, path).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                                               page("refers_to").alias("refers_to"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 50th embedding. The labels of every 7th row move on by one, which gives
+    each label some rows that lie among those of another."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine(rows, F.col("id") % 50 == 0)
+
+
+def differing_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_audit.source_divergence(_table(spark, folder, "documents"), least=30, top=50)
