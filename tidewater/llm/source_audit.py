@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
@@ -16,6 +17,10 @@ from tidewater.llm.common import materialize, partitions, slices
 #: Terms of one transducer at most; a larger vocabulary gets several, each for a range of terms.
 TERMS = 1 << 18
 SLICE_BYTES = 16 << 20
+#: So many neighbouring scan tasks send a source's terms to the same task, which adds them up.
+NEIGHBOURS = 8
+#: Counts that a task holds before it passes them on.
+HELD = 1 << 23
 #: What each byte of a text counts as: A-Z in lower case, a-z and all of every character beyond
 #: ASCII as they are, and 0 for the rest, which separates terms.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
@@ -159,7 +164,7 @@ def count_terms(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     shares = -(-partitions(docs.sparkSession) // parts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = TaskContext.get().partitionId()
+        turn = TaskContext.get().partitionId() // NEIGHBOURS
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
                 codes, terms, text = split_terms(part.column("text").to_pylist())
@@ -176,10 +181,9 @@ def count_terms(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
                             kept = sent.setdefault(numbers[at], ([], []))
                             kept[0].append(words[c])
                             kept[1].append(n)
-                    for number, (held, counts) in sent.items():
-                        rows.append({"task": number * shares + turn % shares, "part": number, "lang": lang, "source": source,
-                                     "terms": held, "counts": counts})
-                        turn += 1
+                    share = (turn + zlib.crc32(f"{lang}\0{source}".encode())) % shares
+                    rows += [{"task": number * shares + share, "part": number, "lang": lang, "source": source, "terms": held,
+                              "counts": counts} for number, (held, counts) in sent.items()]
                 yield pa.RecordBatch.from_pylist(rows, sent_schema)
 
     sent_schema = pa.schema([("task", pa.int32()), ("part", pa.int32()), ("lang", pa.string()), ("source", pa.string()),
@@ -187,23 +191,30 @@ def count_terms(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     sent = "task int, part int, lang string, source string, terms array<binary>, counts array<long>"
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machines = {}
+        machines: dict[str, tuple[int, Transducer, pa.Array]] = {}
+        sums: dict[tuple[str, str], np.ndarray] = {}
+
+        def added_up() -> Iterator[pa.RecordBatch]:
+            for (lang, source), counts in sums.items():
+                (part, _, terms), number = machines[lang], np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(number), pa.string()), pa.array([source] * len(number), pa.string()), pa.array((part << 32) + number),
+                     terms.take(pa.array(number)), pa.array(counts[number])], ["lang", "source", "ordinal", "term", "count"])
+            sums.clear()
+
         for batch in batches:
             for at in range(batch.num_rows):
-                row = batch.slice(at, 1)
-                terms, lang = row.column("terms").to_pylist()[0], row.column("lang")[0].as_py()
-                if row.column("counts")[0].as_py() is None:
-                    machines[lang] = Transducer(terms), pa.array(terms, pa.binary())
+                row = batch.slice(at, 1).to_pylist()[0]
+                if row["counts"] is None:
+                    machines[row["lang"]] = row["part"], Transducer(row["terms"]), pa.array(row["terms"], pa.binary())
                     continue
-                machine, sorted_terms = machines[lang]
-                number = machine.numbers(terms)
-                kept = number >= 0
-                size = int(kept.sum())
-                spot = row.column("part")[0].as_py()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(row.column("lang")[0], size), pa.repeat(row.column("source")[0], size), pa.array((spot << 32) + number[kept]),
-                     sorted_terms.take(pa.array(number[kept])), pa.array(np.array(row.column("counts")[0].as_py(), np.int64)[kept])],
-                    ["lang", "source", "ordinal", "term", "count"])
+                _, machine, terms = machines[row["lang"]]
+                number = machine.numbers(row["terms"])
+                held = sums.setdefault((row["lang"], row["source"]), np.zeros(len(terms), np.int64))
+                held[number[number >= 0]] += np.array(row["counts"], np.int64)[number >= 0]
+                if sum(map(len, sums.values())) > HELD:
+                    yield from added_up()
+        yield from added_up()
 
     copies = (vocabulary.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
               .select((F.col("part") * shares + F.col("share")).alias("task"), "part", "lang", F.lit(None).cast("string").alias("source"),
