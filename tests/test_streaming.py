@@ -6,12 +6,10 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tidewater.operators import cdc, state_machine
 from tidewater.plans import clickstream, changes
 from tidewater.sources.jdbc import ensure_table
 from tidewater.streaming import changes as stream_changes
 from tidewater.streaming import hot_items, runner
-from tidewater.streaming.state_machine import alert_stream
 
 
 def split_files(src, folder, sort_col, parts):
@@ -49,30 +47,6 @@ def test_hot_items_stream_matches_batch_for_closed_windows(spark, sf001, scratch
     assert spark.read.parquet(out).count() == before
 
 
-def test_state_machine_stream_with_restart(spark, sf001, scratch_dir):
-    folder = os.path.join(scratch_dir, "events")
-    os.makedirs(folder)
-    t = pq.read_table(f"{sf001}/address_events.parquet").sort_by("event_id")
-    half = t.num_rows // 2
-    pq.write_table(t.slice(0, half), os.path.join(folder, "part-000.parquet"))
-    ckpt = os.path.join(scratch_dir, "ckpt")
-
-    def run():
-        q = (alert_stream(runner.folder_stream(spark, folder, "address_events"))
-             .writeStream.format("parquet").option("path", os.path.join(scratch_dir, "alerts"))
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-        runner.drain(q)
-
-    run()
-    pq.write_table(t.slice(half), os.path.join(folder, "part-001.parquet"))
-    run()
-    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, "alerts")).collect())
-    ev = spark.read.parquet(f"{sf001}/address_events.parquet").select("event_id", "address", "symbol").distinct()
-    want = sorted(tuple(r) for r in state_machine.alerts(ev, ["address"], "event_id", "symbol")
-                  .select("event_id", "address", "state", "symbol").collect())
-    assert got == want
-
-
 def test_dedup_stream_drops_redeliveries(spark, sf001, scratch_dir):
     folder = os.path.join(scratch_dir, "msgs")
     split_files(f"{sf001}/change_messages.parquet", folder, "arrival_ts", 3)

@@ -5,10 +5,9 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tidewater.operators import cdc
-from tidewater.plans import changes, clickstream, orders
+from tidewater.plans import clickstream, orders
 from tidewater.sources.tables import create_sink_table, stream_into_table, table_insert_into
-from tidewater.streaming import jobs, mirror, runner
+from tidewater.streaming import jobs, runner
 from tidewater.streaming.joins import order_version_interval_join
 
 
@@ -43,25 +42,6 @@ def test_interval_join_stream_matches_matched_rows(spark, sf001, scratch_dir):
     assert padded_s <= padded_b
 
 
-def test_mirror_stream_equals_batch(spark, sf001, scratch_dir):
-    typed = changes.typed_stock_level(spark, sf001).drop("cast_errors")
-    order = ["es", "message_id", "entry_index", "row_index"]
-    src = os.path.join(scratch_dir, "typed")
-    typed.orderBy("message_id").coalesce(1).write.parquet(src)
-    stream = spark.readStream.schema(typed.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    root = os.path.join(scratch_dir, "mirror")
-    runner.drain(mirror.start_mirror(spark, stream, root, "sku_id", order, os.path.join(scratch_dir, "ckpt")))
-    last = max(int(p.split("=")[1]) for p in os.listdir(root) if p.startswith("version="))
-    snap = mirror.visible(spark.read.parquet(f"{root}/version={last}"))
-    want = changes.cdc_stock_mirror_upsert(spark, sf001)
-    cols = ["sku_id", "qty", "price", "active", "note"]
-    assert sorted(tuple(r) for r in snap.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
-    # Applying the same changes again leaves the mirror unchanged.
-    again = mirror.merge_changes(spark.read.parquet(f"{root}/version={last}"), typed, "sku_id", order)
-    assert sorted(tuple(r) for r in mirror.visible(again).select(*cols).collect()) == \
-        sorted(tuple(r) for r in want.select(*cols).collect())
-
-
 def test_control_enrich_stream_rereads_control(spark, sf001, scratch_dir):
     b = pq.read_table(f"{sf001}/user_behavior.parquet")
     write_parts(os.path.join(scratch_dir, "b"), b, 2)
@@ -86,22 +66,6 @@ def test_click_counts_into_registered_table(spark, sf001, scratch_dir):
     spark.sql("DROP TABLE click_report")
 
 
-def test_window_count_changelog_final_counts(spark, sf001, scratch_dir):
-    o = pq.read_table(f"{sf001}/shop_orders.parquet").sort_by([("arrival_time", "ascending"), ("order_id", "ascending")])
-    write_parts(os.path.join(scratch_dir, "o"), o, 2)
-    out = os.path.join(scratch_dir, "out")
-    q = (jobs.window_count_changelog_stream(runner.folder_stream(spark, os.path.join(scratch_dir, "o"), "shop_orders", 1))
-         .writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt")).trigger(availableNow=True).start())
-    runner.drain(q)
-    log = spark.read.parquet(out)
-    final = (log.where("is_add").groupBy("window_end", "owner").agg(F.max("order_count").alias("order_count")))
-    want = orders.owner_order_window_counts(spark, sf001)
-    assert sorted(tuple(r) for r in final.select("window_end", "owner", "order_count").collect()) == \
-        sorted(tuple(r) for r in want.collect())
-    assert log.where("NOT is_add").count() == log.where("is_add").count() - want.count()
-
-
 def test_editor_messages_published_once(spark, sf001, scratch_dir):
     from tidewater.plans import edits
     from tidewater.streaming.edits import editor_message_stream, start_topic_sink

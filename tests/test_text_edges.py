@@ -19,6 +19,10 @@ def test_a_final_line_break_is_part_of_the_text(spark):
     assert {r.line_id: r.error for r in telemetry.parse_lines(lines).collect()} == {1: "malformed", 2: None}
 
 
+def test_the_empty_text_is_one_token_and_spaces_are_none(spark):
+    assert [_one(spark, v, space_tokens) for v in ("", " ", "  ", " a ", None)] == [[""], [], [], ["", "a"], None]
+
+
 def test_null_fields_keep_their_place(spark):
     row = spark.createDataFrame([("a", None, "c")], "a string, b string, c string")
     assert tuple(row.select(csv_line(*map(F.col, "abc")), tuple_line(*map(F.col, "abc"))).first()) == ("a,,c", "(a,,c)")

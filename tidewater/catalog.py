@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import (addresses, catalog, changes, clickstream, custom_jobs, edits, feeds,
                              insights, orders, quarantine, shapes, telemetry, text)
-from tidewater.streaming import hot_items
+from tidewater.streaming import hot_items, tables
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_items_top3": clickstream.hot_items_top3,
@@ -83,4 +83,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "owner_late_share": insights.owner_late_share,
     "table_change_mix": insights.table_change_mix,
     "hot_categories_top3": insights.hot_categories_top3,
+    "hot_items_every_window": tables.hot_items_every_window,
+    "running_word_count_stream": tables.running_word_counts,
+    "owner_window_changes": tables.owner_window_changes,
+    "order_version_changes": tables.order_version_changes,
+    "orders_with_valid_version": tables.orders_with_valid_version,
+    "stock_mirror": tables.stock_mirror,
+    "owner_burst_outcomes": orders.owner_burst_outcomes,
+    "silent_addresses": addresses.silent_addresses,
 }

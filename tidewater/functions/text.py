@@ -19,10 +19,10 @@ def space_tokens(text: Column) -> Column:
     """Tokens split on the single space character, keeping case and punctuation.
 
     Empty tokens from leading or repeated spaces are kept; trailing ones are dropped, so
-    a text of only spaces has no token. Spaces before a final line break are not trailing.
+    a text of only spaces has no token. The empty text is one empty token. Spaces before a final line break are not trailing.
     """
     body = F.regexp_replace(text, r" +\z", "")
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, " ", -1))
+    return F.when((body == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(body, " ", -1))
 
 
 def tuple_line(*cols: Column) -> Column:

@@ -15,12 +15,12 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int,
-                    length: int) -> tuple[list[tuple[int, str]], float]:
+                    length: int | None = None) -> tuple[list[tuple[int, str]], float]:
     """At most ``per_class`` (label, text) rows of each class 0 and 1, and the share of class 1 among
     all labels that ``learn``, a condition on ``doc_id``, lets in.
 
-    Documents are picked by hash of their id. Of a text longer than ``length`` characters, a run of
-    that length at a hashed place is used. Rows with a null or other label are left out; an id with
+    Documents are picked by hash of their id. Texts come whole, or, with a ``length``, as a run of that many
+    characters at a hashed place. Rows with a null or other label are left out; an id with
     two labels counts as the higher."""
     known = labels.where(learn & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     share = known.agg(F.avg("label")).first()[0]
@@ -28,9 +28,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     picked = materialize(known.where("label = 0").orderBy(turn, "doc_id").limit(per_class).union(
         known.where("label = 1").orderBy(turn, "doc_id").limit(per_class)))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    start = F.pmod(turn, F.greatest(F.lit(1), F.length(text) - length + 1)) + 1
+    part = F.col("text")
+    if length is not None:
+        part = F.substr("text", (F.pmod(turn, F.greatest(F.lit(1), F.length("text") - length + 1)) + 1).cast("int"), F.lit(length))
     found = (docs.select("doc_id", text.alias("text")).join(F.broadcast(picked), "doc_id")  # 2 * per_class rows at most
-             .select("label", F.substr("text", start.cast("int"), F.lit(length)).alias("text"), turn.alias("turn")).collect())
+             .select("label", part.alias("text"), turn.alias("turn")).collect())
     found.sort(key=lambda r: (r["turn"], r["text"]))
     return [(int(r["label"]), r["text"]) for r in found], share if share is not None else 0.5
 

@@ -191,6 +191,13 @@ class KeyedProcessor:
     on_timer: Callable[[tuple, Any, KeyedContext], list]
 
 
+def fire_until(processor: KeyedProcessor, key: tuple, ctx: KeyedContext, limit: Any, out: list) -> None:
+    """Fire the timers up to ``limit`` (None: all) in time order, with those that a timer sets in turn."""
+    while due := [t for t in ctx.timers if limit is None or t <= limit]:
+        ctx.timers.discard(min(due))
+        out.extend(processor.on_timer(key, min(due), ctx))
+
+
 def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                   processor: KeyedProcessor, schema: str) -> DataFrame:
     """Run ``processor`` over each key's rows in ``order`` (event time first).
@@ -202,11 +209,6 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     keys = list(keys)
     out_names = T._parse_datatype_string(schema).fieldNames()
 
-    def fire_until(key, ctx, limit, out):
-        while due := [t for t in ctx.timers if limit is None or t <= limit]:
-            ctx.timers.discard(min(due))
-            out.extend(processor.on_timer(key, min(due), ctx))
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, ctx = None, None
         for pdf in batches:
@@ -215,14 +217,14 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
                 key = tuple(getattr(row, k) for k in keys)
                 if key != current:
                     if ctx is not None:
-                        fire_until(current, ctx, None, out)
+                        fire_until(processor, current, ctx, None, out)
                     current, ctx = key, KeyedContext()
-                fire_until(key, ctx, getattr(row, time_col), out)
+                fire_until(processor, key, ctx, getattr(row, time_col), out)
                 out.extend(processor.on_row(key, row, ctx))
             yield pd.DataFrame(out, columns=out_names)
         if ctx is not None:
             out = []
-            fire_until(current, ctx, None, out)
+            fire_until(processor, current, ctx, None, out)
             yield pd.DataFrame(out, columns=out_names)
 
     return (df.repartition(*[F.col(k) for k in keys])

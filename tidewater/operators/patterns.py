@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordering
@@ -43,3 +43,35 @@ def next_n_within(df: DataFrame, order: Sequence[Column], bucket: Column, id_col
          .otherwise(F.transform(partial, lambda e: e["_id"])).alias("ids"),
         F.when(is_match, last["_ts"]).alias("end_time"),
         F.when(~is_match, timeout_time).alias("timeout_time"))
+
+
+def staged_sequences(df: DataFrame, keys: Sequence[str], ts_col: str, id_col: str, stages: Sequence[Column],
+                     within_micros: int) -> DataFrame:
+    """Sequences of consecutive rows of a key, the first of which meets ``stages[0]``, the next
+    ``stages[1]`` and so on, in less than ``within_micros``.
+
+    Every row that meets the first stage starts a sequence: (keys, start_id, outcome, outcome_time, ids). A
+    'match' has a row for each stage and the time of the last. A 'timeout' has the rows that came in time, and the
+    time at which it ran out. A sequence that a row in time breaks, as it doesn't meet its stage, has no outcome.
+    Rows go by time, then id; null times are left out.
+
+    Each key is cut into chunks of time, and a chunk also gets the rows just after it that may end its
+    sequences. So one pass over one shuffle finds all outcomes, and a busy key is spread over its chunks.
+    """
+    chunk, count = 4 * within_micros, len(stages)
+    rows = df.where(F.col(ts_col).isNotNull()).select(
+        *keys, F.unix_micros(ts_col).alias("_t"), F.struct(F.col(id_col).alias("id"), F.unix_micros(ts_col).alias("t"), F.array(
+            *[F.coalesce(s, F.lit(False)) for s in stages]).alias("meets")).alias("_row"))
+    home = F.floor(F.col("_t") / chunk)
+    early = F.col("_t") - home * chunk < within_micros
+    rows = rows.select("*", F.explode(F.when(early, F.array(home, home - 1)).otherwise(F.array(home))).alias("_chunk"))
+    ahead = Window.partitionBy(*keys, "_chunk").orderBy("_t", "_row.id").rowsBetween(0, count - 1)
+    start, end = F.col("_seq")[0], F.col("_t") + within_micros
+    found = rows.withColumn("_seq", F.collect_list("_row").over(ahead)).where(home == F.col("_chunk")).where(start["meets"][0])
+    found = found.withColumn("_in", F.filter("_seq", lambda r: r["t"] < end))
+    broken = F.exists(F.transform("_in", lambda r, i: r["meets"][i]), lambda met: ~met)
+    match = F.size("_in") == count
+    return found.where(~broken).select(
+        *keys, start["id"].alias("start_id"), F.when(match, "match").otherwise("timeout").alias("outcome"),
+        F.timestamp_micros(F.when(match, F.element_at("_in", -1)["t"]).otherwise(end)).alias("outcome_time"),
+        F.transform("_in", lambda r: r["id"]).alias("ids"))

@@ -118,8 +118,9 @@ def _scan_partitions(key_cols: list[str], map_cols: list[str], k: int, emit_excl
 
 
 def validate(events: DataFrame, keys: Sequence[str], order: str, symbol: str,
-             machine: Machine = ADDRESS_MACHINE, chunk: int = 1 << 16) -> DataFrame:
-    """Every event with ``state`` (before it) and ``valid``.
+             machine: Machine = ADDRESS_MACHINE, chunk: int = 1 << 16, started: DataFrame | None = None) -> DataFrame:
+    """Every event with ``state`` (before it) and ``valid``. ``started`` (keys, state) has the keys that don't
+    start in the first state.
 
     ``order`` must be a unique integer within a key (such as an arrival id); chunks are
     ranges of ``chunk`` consecutive order values, so each holds at most ``chunk`` events.
@@ -141,7 +142,6 @@ def validate(events: DataFrame, keys: Sequence[str], order: str, symbol: str,
     scanned = (d.repartition(*[F.col(c) for c in seg_keys])
                 .sortWithinPartitions(*seg_keys, order)
                 .mapInPandas(_scan_partitions(seg_keys, map_cols, k, True), scan_schema))
-    scanned = scanned.persist()
     # Chunk totals, then the state each chunk starts in (chained per key).
     totals = scanned.groupBy(*seg_keys).agg(
         F.max_by(F.struct(*[F.col(f"_q{s}") for s in range(k)]), F.col(order)).alias("_t"))
@@ -153,7 +153,12 @@ def validate(events: DataFrame, keys: Sequence[str], order: str, symbol: str,
                      .sortWithinPartitions(*keys, "_chunk")
                      .mapInPandas(_scan_partitions(keys, map_cols, k, True), chain_schema))
     initial = machine.index(machine.states[0])
-    starts = chained.select(*seg_keys, F.col(f"_p{initial}").alias("_start"))
+    start = F.col(f"_p{initial}")
+    if started is not None:
+        chained = chained.join(started.withColumnRenamed("state", "_started"), keys, "left")
+        for s, name in enumerate(machine.states):
+            start = F.when(F.col("_started") == name, F.col(f"_p{s}")).otherwise(start)
+    starts = chained.select(*seg_keys, start.alias("_start"))
     joined = scanned.join(starts, seg_keys)
     before = F.lit(None).cast("byte")
     for s in range(k):
@@ -173,7 +178,18 @@ def alerts(events: DataFrame, keys: Sequence[str], order: str, symbol: str,
     return validate(events, keys, order, symbol, machine).where(~F.col("valid")).drop("valid")
 
 
+def states_after(validated: DataFrame, keys: Sequence[str], order: str, symbol: str,
+                 machine: Machine = ADDRESS_MACHINE) -> DataFrame:
+    """The state each key is in after its last event: (keys, state)."""
+    after = F.col("_last.state")
+    for state, moves in machine.moves.items():
+        for sym, target in moves.items():
+            after = F.when((F.col("_last.state") == state) & (F.col("_last.symbol") == sym), F.lit(target)).otherwise(after)
+    last = F.max_by(F.struct("state", F.col(symbol).alias("symbol")), order).alias("_last")
+    return validated.groupBy(*keys).agg(last).select(*keys, after.alias("state"))
+
+
 def step(machine: Machine, state: str, symbol: str) -> tuple[str, bool]:
-    """One move on the driver side (used by the streaming form): ``(next_state, valid)``."""
+    """One move in plain Python: ``(next_state, valid)``."""
     nxt = machine.moves.get(state, {}).get(symbol)
     return (state, False) if nxt is None else (nxt, True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.net import dotted_ipv4
-from tidewater.operators import aggregates, ordering, relational, state_machine
+from tidewater.operators import aggregates, ordering, patterns, relational, state_machine
 from tidewater.sources.tables import read_table
 
 
@@ -110,3 +110,26 @@ def address_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address events spread by address modulo 8 (rows unchanged)."""
     ev = read_table(spark, data_dir, "address_events")
     return relational.repartition_rows(ev, "modulo", 8, "address")
+
+IDLE_MICROS = 300_000_000
+
+
+def silent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last event of an address before each silence of more than 5 minutes, and before the end of the data.
+
+    An event whose successor doesn't come within 5 minutes, the last moment included, is a sequence of two that
+    timed out; so a busy address is split by time."""
+    events = read_table(spark, data_dir, "address_events").select("event_id", "address", "event_time").distinct()
+    found = patterns.staged_sequences(events, ["address"], "event_time", "event_id", [F.lit(True)] * 2, IDLE_MICROS + 1)
+    idle_time = F.timestamp_micros(F.unix_micros("outcome_time") - 1)
+    return found.where("outcome = 'timeout'").select(
+        "address", F.col("start_id").alias("last_event_id"),
+        F.timestamp_micros(F.unix_micros("outcome_time") - 1 - IDLE_MICROS).alias("last_event_time"), idle_time.alias("idle_time"))
+
+
+SILENT_ADDRESSES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, address, event_time FROM address_events),
+n AS (SELECT *, lead(event_time) OVER (PARTITION BY address ORDER BY event_time, event_id) AS following FROM e)
+SELECT address, event_id AS last_event_id, event_time AS last_event_time, event_time + INTERVAL 5 MINUTE AS idle_time
+FROM n WHERE following IS NULL OR following > event_time + INTERVAL 5 MINUTE
+"""

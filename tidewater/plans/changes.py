@@ -189,7 +189,7 @@ def watermark_audit(msgs: DataFrame, partitions: list[int]) -> DataFrame:
     """
     order = [F.col("arrival_ts"), F.col("topic_partition"), F.col("topic_offset")]
     timed = msgs.select("topic_partition", "topic_offset", "arrival_ts",
-                        F.timestamp_millis(F.col("entries")[0]["execute_time"]).alias("event_time"))
+                        F.timestamp_millis(F.get("entries", F.lit(0))["execute_time"]).alias("event_time"))
     if not partitions:
         empty = F.lit(None).cast("timestamp")
         return timed.select("topic_partition", "topic_offset", "event_time",

@@ -5,14 +5,16 @@ over the global arrival order and the owner_1 burst pattern."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, event_time, joins, ordering, patterns, ranking, relational, windows
+from tidewater.session import checkpoint_root
 from tidewater.sources.tables import read_table, register_table
 
 
-
 def distinct_orders(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """Orders with repeated deliveries collapsed, keeping ``order_id`` and ``cols``.
 
@@ -493,3 +495,39 @@ OWNER_ONE_PATTERN_TIMEOUTS_SQL = _OWNER_ONE_SQL + """
 SELECT start_order_id, start_time + INTERVAL 15 SECOND AS timeout_time, partial[1:4] AS partial_ids FROM c
 WHERE NOT (span_n = 4 AND end_time < start_time + INTERVAL 15 SECOND)
 """
+
+
+def owner_bursts(orders: DataFrame) -> DataFrame:
+    """For every order, whether its owner's next four come within 15 seconds of it."""
+    found = patterns.staged_sequences(orders, ["owner"], "order_time", "order_id", [F.lit(True)] * 5, PATTERN_WITHIN_MICROS)
+    return found.select("owner", F.col("start_id").alias("start_order_id"), "outcome", "outcome_time", F.col("ids").alias("order_ids"))
+
+
+def write_bursts(orders: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write matches and timeouts to folders of their own in one pass, and return them."""
+    found = owner_bursts(orders)
+    found.write.partitionBy("outcome").parquet(path)
+    read = lambda outcome: orders.sparkSession.read.schema(found.schema).parquet(path).where(F.col("outcome") == outcome)
+    return read("match"), read("timeout")
+
+
+def owner_burst_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of five orders of an owner within 15 seconds, and the starts that timed out."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/owner-bursts-{uuid.uuid4().hex}"
+    matches, timeouts = write_bursts(distinct_orders(spark, data_dir, "owner", "order_time"), path)
+    return matches.unionByName(timeouts).select("owner", "start_order_id", "outcome", "outcome_time", "order_ids")
+
+
+OWNER_BURST_OUTCOMES_SQL = f"""
+WITH {_DISTINCT_ORDERS_SQL},
+m AS (SELECT owner, order_id, order_time, row_number() OVER (PARTITION BY owner ORDER BY order_time, order_id) AS i
+      FROM o WHERE order_time IS NOT NULL),
+c AS (SELECT a.owner, a.order_id AS start_order_id, a.order_time AS start_time,
+             list(b.order_id ORDER BY b.i) FILTER (WHERE b.order_time < a.order_time + INTERVAL 15 SECOND) AS ids,
+             max(b.order_time) AS end_time
+      FROM m a JOIN m b ON a.owner = b.owner AND b.i BETWEEN a.i AND a.i + 4
+      GROUP BY a.owner, a.order_id, a.order_time)
+SELECT owner, start_order_id, CASE WHEN len(ids) = 5 THEN 'match' ELSE 'timeout' END AS outcome,
+       CASE WHEN len(ids) = 5 THEN end_time ELSE start_time + INTERVAL 15 SECOND END AS outcome_time, ids AS order_ids
+FROM c
+"""

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import csv_line, space_tokens, words
+from tidewater.functions.text import space_tokens, words
 from tidewater.operators import ordering, windows
+from tidewater.sources.files import text_scan, text_sink
 from tidewater.sources.tables import read_table, spread_rows
 
 
@@ -19,9 +20,8 @@ def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def word_count_files(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
     """Batch word count from text files (read line by line) written as 'word,count' lines."""
-    counts = word_counts(spark.read.text(text_path), "value")
-    counts.select(csv_line(F.col("word"), F.col("count")).alias("value")).write.mode(
-        "overwrite").text(out_path)
+    counts = word_counts(text_scan(spark, text_path), "value")
+    text_sink(counts, out_path, cols=["word", "count"])
     return counts
 
 
@@ -112,7 +112,7 @@ def word_count_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_COUNT_SPACES_SQL = """
-WITH b AS (SELECT regexp_replace(text, ' +$', '') AS body FROM documents WHERE text IS NOT NULL),
-t AS (SELECT unnest(string_split(body, ' ')) AS token FROM b WHERE body <> '')
+WITH b AS (SELECT text, regexp_replace(text, ' +$', '') AS body FROM documents WHERE text IS NOT NULL),
+t AS (SELECT unnest(string_split(body, ' ')) AS token FROM b WHERE body <> '' OR text = '')
 SELECT token, count(*) AS count FROM t GROUP BY token
 """

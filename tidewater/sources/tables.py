@@ -25,15 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same Parquet table read as a file stream (one micro-batch per new file)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
-
-
 def register_table(df: DataFrame, name: str, fields: list[str] | None = None,
                    rowtime: str | None = None, watermark_delay: str | None = None) -> DataFrame:
     """Expose a DataFrame as a named table, optionally with an event-time attribute.

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ranking
 from tidewater.plans.clickstream import HOT_N, HOT_SLIDE, HOT_WINDOW
+from tidewater.streaming.ordered import OrderedStream, Stretch
 from tidewater.streaming.runner import drain, query_dir, table_stream
 
+#: Seconds of a window and of the slices that it is added up from.
+WINDOW_SECONDS, SLICE_SECONDS = 3600, 300
+
 
 def windowed_view_counts(behavior_stream: DataFrame, delay: str = "1 millisecond") -> DataFrame:
     """Per item and sliding window, view counts emitted once the watermark (largest event
@@ -61,3 +65,28 @@ def hot_items_top3_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         query_dir(spark, name, "checkpoint"))
     drain(q)
     return spark.read.parquet(out).select("window_end", "rank", "item_id", "view_count")
+
+
+def hot_items_in_order(root: str, n: int = HOT_N, delay_seconds: int = 0) -> OrderedStream:
+    """Top ``n`` items of every sliding window in ``<root>/out``, each window once, as soon as the event times
+    have reached its end. The end of the input closes the rest.
+
+    Only counts per item and 5-minute slice are kept, for as long as one of the slice's windows is open."""
+    slices = WINDOW_SECONDS // SLICE_SECONDS
+
+    def work(rows: DataFrame, stretch: Stretch) -> None:
+        views = rows.where("behavior = 'pv'").groupBy("item_id", F.floor(F.col("ts") / SLICE_SECONDS).alias("slice")).agg(F.count("*").alias("views"))
+        if stretch.batch_id:
+            views = views.unionByName(rows.sparkSession.read.schema(views.schema).parquet(f"{root}/open/{stretch.batch_id - 1}"))
+        end = F.lit(None) if stretch.until is None else F.lit(stretch.until // SLICE_SECONDS)  # windows up to this slice's start are closed
+        still_open = F.col("slice") + slices > end
+        counts = views.groupBy("item_id", "slice").agg(F.sum("views").alias("views"))
+        counts.where(F.coalesce(still_open, F.lit(False))).write.mode("overwrite").parquet(f"{root}/open/{stretch.batch_id}")
+        windows = counts.select("item_id", "views", F.explode(F.sequence(F.col("slice") + 1, F.col("slice") + slices)).alias("end"))
+        closed = windows.where(F.coalesce(F.col("end") <= end, F.lit(True)))
+        if stretch.since is not None:
+            closed = closed.where(F.col("end") > stretch.since // SLICE_SECONDS)
+        closed = closed.groupBy("item_id", F.timestamp_seconds(F.col("end") * SLICE_SECONDS).alias("window_end")).agg(F.sum("views").alias("view_count"))
+        rank_batch(closed, n).write.mode("overwrite").parquet(f"{root}/out/batch={stretch.batch_id}")
+
+    return OrderedStream(root, F.col("ts"), work, delay=delay_seconds)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tidewater.operators.custom import KeyedContext, KeyedProcessor
+from tidewater.operators.custom import KeyedContext, KeyedProcessor, fire_until
 
 _CTX = T.StructType([T.StructField("ctx", T.BinaryType())])
 
@@ -51,10 +51,7 @@ class KeyedProcessorAdapter(StatefulProcessor):
         before = set(ctx.timers)
         out: list = []
         for row in pdf.itertuples(index=False):
-            t = getattr(row, self.time_col)
-            for due in sorted(x for x in ctx.timers if x <= t):
-                ctx.timers.discard(due)
-                out.extend(self.processor.on_timer(key, due, ctx))
+            fire_until(self.processor, key, ctx, getattr(row, self.time_col), out)
             out.extend(self.processor.on_row(key, row, ctx))
         self._save(ctx, before)
         yield pd.DataFrame(out, columns=self.names)
@@ -64,9 +61,7 @@ class KeyedProcessorAdapter(StatefulProcessor):
         before = set(ctx.timers)
         expiry = expiredTimerInfo.getExpiryTimeInMs()
         out: list = []
-        for due in sorted(x for x in ctx.timers if _ms(x) <= expiry):
-            ctx.timers.discard(due)
-            out.extend(self.processor.on_timer(key, due, ctx))
+        fire_until(self.processor, key, ctx, pd.Timestamp(expiry + 1, unit="ms") - pd.Timedelta(microseconds=1), out)
         # Timers at or before the expiry have fired and are gone; compare with the rest.
         self._save(ctx, {d for d in before if _ms(d) > expiry})
         yield pd.DataFrame(out, columns=self.names)

@@ -1,44 +1,42 @@
-"""Keyed table mirror maintained from a change stream.
+"""Mirror of a changing source table, kept up to date from its change log batch by batch.
 
-Each micro-batch is merged into the current snapshot: the latest change per key wins,
-deletes leave a tombstone so an older change that arrives later cannot bring the row back,
-and the merged snapshot is written as a new numbered version. A replayed batch rewrites
-the same version from the same inputs, so restarts do not apply changes twice.
+The latest change of a key wins, whatever order changes arrive in. A deleted row leaves a
+tombstone, so that an older change that comes later can't bring it back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.streaming.stored import KeyedTable
 
-def merge_changes(current: DataFrame | None, changes: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Snapshot rows (with tombstones) after applying ``changes`` to ``current``.
+CHANGE_ORDER = ("es", "message_id", "entry_index", "row_index")
 
-    Both inputs carry the typed columns, ``type`` and the order columns; the row with the
-    greatest order per key wins, so an older change never replaces a newer stored one.
-    """
-    both = changes if current is None else current.unionByName(changes, allowMissingColumns=True)
-    payload = [c for c in both.columns if c != key]
-    latest = (both.where(F.col(key).isNotNull()).groupBy(key)
-                  .agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_l")))
-    return latest.select(key, *[F.col(f"_l.{c}").alias(c) for c in payload])
 
+def latest_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The last change of each key; rows with a null key are left out."""
+    columns = [c for c in changes.columns if c != key]
+    last = changes.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*CHANGE_ORDER)).alias("last"))
+    return last.select(key, "last.*").select(*changes.columns)
 
-def visible(snapshot: DataFrame) -> DataFrame:
-    """The mirror itself: stored rows whose last change is not a delete."""
-    return snapshot.where(F.col("type") != "DELETE")
 
+def start_mirror(typed_changes: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge a stream of typed change rows (see ``operators.cdc.typed_table``) into ``table``, which has
+    one key. Reading changes again alters nothing."""
+    key, = table.keys
 
-def start_mirror(spark: SparkSession, typed_changes: DataFrame, root: str, key: str,
-                 order: list[str], checkpoint: str, available_now: bool = True):
-    """Merge each micro-batch of typed changes into ``<root>/version=<batch_id>``."""
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = None
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{root}/version={batch_id - 1}")
-        merged = merge_changes(prev, batch, key, order)
-        merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(latest_changes(batch, key), lambda rows: latest_changes(rows, key), batch_id)
 
-    w = typed_changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    writer = typed_changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def mirrored_rows(table: KeyedTable) -> DataFrame:
+    """The mirror with its tombstones: the typed columns (null once deleted), ``is_deleted`` and ``last_execute_time``."""
+    key, = table.keys
+    rows, deleted = table.read(), F.col("type") == "DELETE"
+    values = [F.when(~deleted, F.col(c)).alias(c) for c in rows.columns if c not in (key, "type", "cast_errors", *CHANGE_ORDER)]
+    return rows.select(key, *values, deleted.alias("is_deleted"), F.col("es").alias("last_execute_time"))

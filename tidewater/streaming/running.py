@@ -1,95 +1,56 @@
-"""Running totals per key as streams, kept in ``transformWithStateInPandas`` value state.
-
-Two output shapes share one processor: ``per_row`` emits the key's total after every
-input row (a streaming running count or sum), ``changelog`` emits, for every change of the
-total, a withdrawal of the previous total (when there was one) and an addition of the new
-one, the retract encoding of an updating aggregate.
-"""
+"""Running totals per key over a stream, in order, carried from batch to batch in a keyed table."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-
-def _cmp(v):
-    """Order value in a form that compares across pandas and state round trips."""
-    if v is None:
-        return None
-    if isinstance(v, (pd.Timestamp,)) or hasattr(v, "timestamp"):
-        return pd.Timestamp(v).tz_localize(None).value if pd.Timestamp(v).tzinfo else pd.Timestamp(v).value
-    return v
-
-
-class RunningTotalProcessor(StatefulProcessor):
-    """State per key: the running total, whether any value counted, and the order of the
-    last row applied.
-
-    Rows of a micro-batch are sorted by ``order``; rows at or before the stored order were
-    applied before a restart and are skipped, so a replayed batch repeats nothing. A null
-    value changes nothing (and emits nothing in ``changelog`` mode).
-    """
-
-    def __init__(self, keys: Sequence[str], order_fields: Sequence[T.StructField],
-                 value: str | None, passthrough: Sequence[str], out_schema: T.StructType, mode: str):
-        self.keys, self.order_fields, self.value = list(keys), list(order_fields), value
-        self.order = [f.name for f in self.order_fields]
-        self.passthrough, self.names, self.mode = list(passthrough), out_schema.fieldNames(), mode
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        fields = [T.StructField("total", T.DoubleType()), T.StructField("seen", T.BooleanType())]
-        fields += [T.StructField(f"last_{f.name}", f.dataType) for f in self.order_fields]
-        self.state = handle.getValueState("running_total", T.StructType(fields))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        if self.state.exists():
-            total, seen, *last = self.state.get()
-            last_key = tuple(_cmp(v) for v in last)
-        else:
-            total, seen, last, last_key = 0.0, False, None, None
-        out = []
-        for rec in pdf.to_dict("records"):
-            pos = tuple(_cmp(rec[c]) for c in self.order)
-            if last_key is not None and pos <= last_key:
-                continue
-            last_key, last = pos, [rec[c] for c in self.order]
-            v = 1.0 if self.value is None else rec[self.value]
-            base = {**dict(zip(self.keys, key)), **{c: rec[c] for c in self.passthrough}}
-            if v is None or (isinstance(v, float) and math.isnan(v)):
-                if self.mode == "per_row":
-                    out.append({**base, "total": total if seen else None})
-                continue
-            if self.mode == "changelog" and seen:
-                out.append({**base, "is_add": False, "total": total})
-            total, seen = total + float(v), True
-            row = {**base, "total": total}
-            if self.mode == "changelog":
-                row["is_add"] = True
-            out.append(row)
-        if last is not None:
-            self.state.update((float(total), bool(seen), *last))
-        yield pd.DataFrame(out, columns=self.names)
-
-    def close(self) -> None:
-        pass
-
-
-def running_total_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
-                         value: str | None, passthrough: Sequence[str], out_schema: str,
-                         mode: str = "per_row") -> DataFrame:
-    """Apply ``RunningTotalProcessor`` per key. ``out_schema`` lists the keys, the
-    passthrough columns, ``is_add boolean`` (changelog mode) and ``total double``."""
-    schema = T._parse_datatype_string(out_schema)
-    cols = list(dict.fromkeys([*keys, *order, *passthrough, *([value] if value else [])]))
-    projected = stream.select(*cols)
-    proc = RunningTotalProcessor(keys, [projected.schema[c] for c in order], value, passthrough,
-                                 schema, mode)
-    return (projected.groupBy(*keys)
-                     .transformWithStateInPandas(statefulProcessor=proc, outputStructType=schema,
-                                                 outputMode="Append", timeMode="None"))
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.operators import ordering
+from tidewater.streaming.ordered import OrderedStream, Stretch
+from tidewater.streaming.stored import KeyedTable
+
+
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, carried: DataFrame | None) -> DataFrame:
+    """``rows`` with ``total_before`` and ``total`` of their key, on top of the totals in ``carried`` (keys, carried).
+    A total is null while all values so far are null."""
+    rows = rows.withColumn("_value", value)
+    found = ordering.running_aggs(rows, keys, [F.col(c) for c in order], ordering.quantile_bucket(rows, F.col(order[0])),
+                                  {"total_before": (F.col("_value"), "sum", False), "total": (F.col("_value"), "sum", True)})
+    if carried is None:
+        return found.drop("_value")
+    found = found.join(carried, list(keys), "left")
+    for name in ("total_before", "total"):
+        found = found.withColumn(name, F.coalesce(F.col(name) + F.col("carried"), name, "carried"))
+    return found.drop("carried", "_value")
+
+
+def changes_of_totals(totals: DataFrame, value: Column) -> DataFrame:
+    """One row for each change: a row with a value withdraws the total before it, if there was one, and adds its
+    own (``is_add``, ``total``)."""
+    change = lambda is_add, total: F.struct(F.lit(is_add).alias("is_add"), F.col(total).alias("total"))
+    both = F.when(F.col("total_before").isNull(), F.array(change(True, "total"))).otherwise(
+        F.array(change(False, "total_before"), change(True, "total")))
+    kept = [c for c in totals.columns if c not in ("total", "total_before")]
+    return totals.where(value.isNotNull()).select(*kept, F.explode(both).alias("_c")).select(*kept, "_c.*")
+
+
+def running_totals(root: str, position: Column, prepare: Callable[[DataFrame], DataFrame], keys: Sequence[str], order: Sequence[str],
+                   value: Column, publish: Callable[[DataFrame], DataFrame], delay: int = 0) -> OrderedStream:
+    """A job that writes ``publish(rows with their running totals)`` to ``<root>/out``.
+
+    ``prepare`` makes the rows to add up from those of the stream; keys must not be null. ``position`` is where
+    a row of the stream stands (see ``OrderedStream``), and ``order`` sorts the prepared rows."""
+    def work(rows: DataFrame, stretch: Stretch) -> None:
+        table = KeyedTable(rows.sparkSession, f"{root}/totals", keys)
+        rows = prepare(rows).persist()  # read four times
+        try:
+            totals = with_running_totals(rows, keys, order, value, table.read(before=stretch.batch_id))
+            publish(totals).write.mode("overwrite").parquet(f"{root}/out/batch={stretch.batch_id}")
+            add_up = lambda found: found.groupBy(*keys).agg(F.sum("carried").alias("carried"))
+            table.merge(add_up(rows.withColumn("carried", value)), add_up, stretch.batch_id)
+        finally:
+            rows.unpersist()
+
+    return OrderedStream(root, position, work, delay=delay)

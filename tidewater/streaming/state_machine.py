@@ -1,62 +1,27 @@
-"""State-machine validation as a stream: per-address state kept by
-``transformWithStateInPandas`` between micro-batches and across restarts."""
+"""State-machine validation as a stream: events in order, and each address's state kept between batches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from tidewater.operators.state_machine import ADDRESS_MACHINE, Machine, step
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("address", T.IntegerType()),
-    T.StructField("state", T.StringType()), T.StructField("symbol", T.StringType())])
-
-
-class MachineProcessor(StatefulProcessor):
-    """Keeps ``(state, last event_id)`` per key; emits an alert per invalid event.
-
-    Rows of a micro-batch are sorted by event_id; ids at or below the stored one were
-    already applied (a redelivery) and are skipped.
-    """
-
-    def __init__(self, machine: Machine = ADDRESS_MACHINE):
-        self.machine = machine
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState(
-            "machine", T.StructType([T.StructField("state", T.StringType()),
-                                     T.StructField("last_id", T.LongType())]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("event_id")
-        if self.current.exists():
-            state, last_id = self.current.get()
-        else:
-            state, last_id = self.machine.states[0], None
-        out = []
-        for eid, sym in zip(pdf["event_id"].tolist(), pdf["symbol"].tolist()):
-            if last_id is not None and eid <= last_id:
-                continue
-            nxt, ok = step(self.machine, state, sym)
-            if not ok:
-                out.append((eid, key[0], state, sym))
-            state, last_id = nxt, eid
-        self.current.update((state, last_id))
-        yield pd.DataFrame(out, columns=ALERT_SCHEMA.fieldNames())
-
-    def close(self) -> None:
-        pass
-
-
-def alert_stream(events: DataFrame, machine: Machine = ADDRESS_MACHINE) -> DataFrame:
-    """Alerts of a stream of ``(event_id, address, symbol)`` rows, published per batch."""
-    return (events.select("event_id", "address", "symbol")
-                  .groupBy("address")
-                  .transformWithStateInPandas(statefulProcessor=MachineProcessor(machine),
-                                              outputStructType=ALERT_SCHEMA,
-                                              outputMode="Append", timeMode="None"))
+from pyspark.sql import functions as F
+
+from tidewater.operators.state_machine import ADDRESS_MACHINE, Machine, states_after, validate
+from tidewater.streaming.ordered import OrderedStream, Stretch
+from tidewater.streaming.stored import KeyedTable
+
+
+def address_alerts(root: str, machine: Machine = ADDRESS_MACHINE, delay: int = 0) -> OrderedStream:
+    """An alert for every invalid event of a stream of (event_id, address, symbol), in order of event_id, in
+    ``<root>/out``. Copies of an event count once. Ids may come up to ``delay`` out of order."""
+    def work(rows: DataFrame, stretch: Stretch) -> None:
+        table = KeyedTable(rows.sparkSession, f"{root}/states", ["address"])
+        newest = lambda found: found.groupBy("address").agg(F.max_by("state", "batch").alias("state"), F.max("batch").alias("batch"))
+        started = table.read(before=stretch.batch_id)
+        events = rows.select("event_id", "address", "symbol").distinct()
+        checked = validate(events, ["address"], "event_id", "symbol", machine, started=None if started is None else started.drop("batch"))
+        (checked.where("NOT valid").select("event_id", "address", "state", "symbol")
+         .write.mode("overwrite").parquet(f"{root}/out/batch={stretch.batch_id}"))
+        after = states_after(checked, ["address"], "event_id", "symbol", machine).withColumn("batch", F.lit(stretch.batch_id))
+        table.merge(after, newest, stretch.batch_id)
+
+    return OrderedStream(root, F.col("event_id"), work, delay=delay)
