@@ -24,6 +24,13 @@ def test_quality_on_held_out_labels(spark, sf01):
     assert np.mean([r.score >= 0.3 for r in rows if r.quality == 1]) > 0.98
 
 
+def test_few_good_texts_go_and_few_bad_ones_stay(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = _held_out(spark, folder, queries.quality_scores(spark, folder), "quality")
+    assert np.mean([r.predicted for r in rows if r.quality == 1]) > 0.97
+    assert np.mean([r.predicted for r in rows if r.quality == 0]) < 0.05
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"  # toxic words differ by language, so it takes some hundred labels
     rows = _held_out(spark, folder, queries.toxicity_scores(spark, folder), "toxic")

@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import vector_search
@@ -30,3 +31,20 @@ def test_fewer_partners_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "id long, vector array<float>")
     assert [tuple(r) for r in vector_search.top_k(table, F.col("id") == 0, 5).collect()] == [(0, 1, 1, 512 * 256)]
     assert vector_search.top_k(table.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_large_components_are_exact(spark):
+    table = spark.createDataFrame([(0, [200000.0, 3.0]), (1, [150000.0, -1e9]), (2, [1e8, 0.0])], "id long, vector array<double>")
+    found = {r.id: r.score for r in vector_search.top_k(table, F.col("id") == 0, 5).collect()}
+    assert found == {1: 65536 * (200000 * 150000 - 3 * 10 ** 9), 2: 65536 * 200000 * 10 ** 8}
+
+
+def test_repeated_ids_and_other_columns(spark):
+    table = spark.createDataFrame([(0, [1.0], 7), (1, [2.0], 7), (1, [3.0], 8)], "id long, vector array<double>, score long")
+    assert [tuple(r) for r in vector_search.top_k(table, F.col("id") == 0, 5).collect()] == [(0, 1, 1, 768 * 256)]
+
+
+def test_scores_beyond_64_bits_fail(spark):
+    table = spark.createDataFrame([(0, [1e14]), (1, [1e14])], "id long, vector array<double>")
+    with pytest.raises(Exception, match="fit 64 bits"):
+        vector_search.top_k(table, F.col("id") == 0, 5).collect()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import by_bucket, map_buckets, materialize, mix, partitions
+from tidewater.llm.common import by_bucket, integer_vector, map_buckets, materialize, mix, partitions
 
 ANCHOR_BLOCK, CANDIDATE_BLOCK = 1024, 1 << 14
 _KEY = struct.Struct(">QQ?Q")
@@ -18,13 +18,6 @@ _TOP = 1 << 63
 _SENT = "anchor long, id long, score long, positive boolean"
 
 
-def scaled(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for each component, x as double. One that doesn't fit 64 bits fails the job."""
-    whole = lambda x: F.floor(x.cast("double") * scale)
-    return F.transform(vector, lambda x: F.when(F.abs(x.cast("double") * scale) < 2.0 ** 63, whole(x)).otherwise(
-        F.raise_error(F.lit("a vector component is too large for an integer score")).cast("long")))
-
-
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact integer inner products of all rows of ``left`` with all of ``right`` (int64). Small numbers
     go through floating point, where they are exact; large ones through integers, which come out right
@@ -154,7 +147,7 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
     spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = materialize(vectors.where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL").where(finite)
-                       .select(F.col("id").cast("long"), F.col("label").cast("long"), scaled(F.col("vector"), scale).alias("vector"))
+                       .select(F.col("id").cast("long"), F.col("label").cast("long"), integer_vector(F.col("vector"), scale).alias("vector"))
                        .groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row"))
                        .select("id", "row.*", is_anchor.alias("is_anchor")))
     total, asked, width = rows.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector"))).first()

@@ -9,17 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import by_bucket, map_buckets, materialize, mix, partitions
+from tidewater.llm.common import by_bucket, integer_vector, map_buckets, materialize, mix, partitions
 
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 1 << 16
-_LIMIT = 1 << 25
-
-
-def integer_vector(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for each component, held within 2^25 either way so that a score of up to
-    4096 terms fits 64 bits."""
-    return F.transform(vector, lambda x: F.greatest(F.lit(-_LIMIT), F.least(
-        F.lit(_LIMIT), F.floor(x.cast("double") * scale))).cast("int"))
 
 
 def _best(scores: np.ndarray, count: int) -> np.ndarray:
@@ -37,10 +29,11 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
 
     The candidates become one posting list for each term: the slots that have it and their
     weights, or a weight for each slot if most have it. A query adds its terms' postings, one
-    after the other, to an array with a score for each slot."""
+    after the other, to an array with a score for each slot. Sums that pass 64 bits on the way come out right
+    if the score itself fits; one that doesn't raises OverflowError."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    postings = []
+    postings, largest = [], np.abs(vectors.astype(float)).max(initial=0)
     for weights in np.ascontiguousarray(vectors.T).astype(np.int64):
         slots = np.flatnonzero(weights)
         postings.append((slice(None), weights) if 2 * len(slots) > len(ids) else (slots, weights[slots]))
@@ -49,6 +42,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         for term in np.flatnonzero(terms[:len(postings)]).tolist():
             slots, weights = postings[term]
             scores[slots] += int(terms[term]) * weights
+        if np.abs(terms.astype(float)).sum() * largest >= 2.0 ** 62 and np.abs(vectors.astype(float) @ terms).max() >= 2.0 ** 63 * (1 - 1e-9):
+            raise OverflowError("a score doesn't fit 64 bits")
         best = _best(scores, k + 1)
         best = best[ids[best] != query]
         best = best[np.lexsort((ids[best], -scores[best]))][:k]
@@ -63,7 +58,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256) -> Dat
     score); ties go to the smaller id, and a query with fewer than k partners gets them all. Null
     ids and vectors that are null or hold a null, NaN or infinite component take no part. If an id
     repeats, the largest of its vectors in array order stands for it. A missing component counts
-    as 0.
+    as 0. A component or score that doesn't fit 64 bits fails the job. Other columns are ignored.
 
     Queries and candidates are dealt to blocks of bounded size, and each pair of blocks is one
     task; a task returns k rows a query, and a window merges them.
@@ -73,8 +68,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256) -> Dat
                        .select(F.col("id").cast("long"), is_query.alias("is_query"),
                                integer_vector(F.col("vector"), scale).alias("vector"))
                        .groupBy("id").agg(F.max("vector").alias("vector"), F.max("is_query").alias("is_query")))
-    total, asked, width = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
-    width = max(width or 0, 1)
+    small = F.forall("vector", lambda x: x.between(-(1 << 31), (1 << 31) - 1))
+    total, asked, width, narrow = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector")), F.every(small)).first()
+    width, kind = max(width or 0, 1), np.int64 if narrow is False else np.int32  # half the bytes where all fit
     across = max(1, -(-asked // QUERY_BLOCK))
     down = max(-(-total // CANDIDATE_BLOCK), -(-partitions(vectors.sparkSession) // across))
 
@@ -84,7 +80,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256) -> Dat
             query = batch.column("is_query").to_numpy(zero_copy_only=False).astype(bool)
             column = batch.column("vector")
             lengths = column.value_lengths().to_numpy()
-            table = np.zeros((len(ids), width), np.int32)
+            table = np.zeros((len(ids), width), kind)
             table[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
             spread = mix(ids.astype(np.int64).view(np.uint64))
             block, ask = (spread % np.uint64(down)).astype(int), (spread % np.uint64(across)).astype(int)
@@ -98,7 +94,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256) -> Dat
 
     def search(held: dict[str, list]) -> Iterator[pa.RecordBatch]:
         side = lambda asks: (np.frombuffer(b"".join(x for x, a in zip(held["ids"], held["asks"]) if a == asks), np.int64),
-                             np.frombuffer(b"".join(x for x, a in zip(held["vectors"], held["asks"]) if a == asks), np.int32).reshape(-1, width))
+                             np.frombuffer(b"".join(x for x, a in zip(held["vectors"], held["asks"]) if a == asks), kind).reshape(-1, width))
         found = list(search_block(*side(True), *side(False), k))
         if found:
             yield pa.RecordBatch.from_arrays([
