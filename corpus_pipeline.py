@@ -12,8 +12,8 @@ from tidewater.llm.common import shared_folder
 from tidewater.llm.queries import SOURCE_WEIGHTS, tokenizer_path
 from tidewater.sources.tables import table_path
 
-#: Documents less likely good than this go. It is below even chances so that clean documents stay.
-LEAST_QUALITY = 0.3
+#: Documents less likely good than this go. Few good documents score lower, and few bad ones higher.
+LEAST_QUALITY = 0.7
 
 
 def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -26,10 +26,11 @@ def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the folder's labels, rejects."""
+    """Drop documents that the quality classifier, trained on the folder's labels, rejects. Without
+    labels of both kinds it can't tell them apart, and all stay."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = quality.fit_quality(docs, labels, F.lit(True))
-    return quality.keep_good(docs, model, LEAST_QUALITY)
+    return quality.keep_good(docs, model, LEAST_QUALITY) if model.slope else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
