@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import (addresses, catalog, changes, clickstream, custom_jobs, edits, feeds,
-                             insights, orders, quarantine, shapes, telemetry, text)
+                             insights, orders, quarantine, shapes, shoppers, telemetry, text)
 from tidewater.streaming import hot_items, tables
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -91,4 +91,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stock_mirror": tables.stock_mirror,
     "owner_burst_outcomes": orders.owner_burst_outcomes,
     "silent_addresses": addresses.silent_addresses,
+    "stock_level_history": changes.stock_level_history,
+    "warehouse_stock_hourly": changes.warehouse_stock_hourly,
+    "address_distribution_skew": addresses.address_distribution_skew,
+    "cart_outcomes": shoppers.cart_outcomes,
+    "next_viewed_items": shoppers.next_viewed_items,
+    "item_path_score": shoppers.item_path_score,
+    "category_unique_users": shoppers.category_unique_users,
+    "repeat_buyer_cohorts": shoppers.repeat_buyer_cohorts,
 }

@@ -128,6 +128,20 @@ def running_agg(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buc
     return running_aggs(df, keys, order, bucket, {name: (value, how, inclusive)})
 
 
+def following(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: Column, name: str) -> DataFrame:
+    """``value`` of the key's next row along ``order``, as a struct ``name`` with the field ``value``. The struct is
+    null for the last row of a key. Keys must not be null.
+
+    The last row of a bucket takes the first row of the key's next bucket, from a table with one row per key and
+    bucket, so a busy key is spread over its buckets."""
+    keys, d = list(keys), df.withColumn("_b", bucket)
+    row = F.struct(value.alias("value"))
+    local = d.withColumn("_near", F.lead(row).over(Window.partitionBy(*keys, "_b").orderBy(*order)))
+    first = d.groupBy(*keys, "_b").agg(F.min_by(row, F.struct(*order)).alias("_first"))
+    carry = first.select(*keys, "_b", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_far"))
+    return local.join(carry, [*keys, "_b"]).withColumn(name, F.coalesce("_near", "_far")).drop("_b", "_near", "_far")
+
+
 def range_frame_agg(df: DataFrame, ts: str, preceding_micros: int, aggs: dict[str, Column],
                     bucket_micros: int = 60_000_000) -> DataFrame:
     """For each row, aggregates over all rows with time in ``[t - preceding, t]``.

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+DISTRIBUTIONS = ("round_robin", "hash", "range", "modulo")
+
+
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select columns under new names: ``{new_name: source_column}``."""
     return df.select(*[F.col(src).alias(new) for new, src in mapping.items()])

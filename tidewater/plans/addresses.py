@@ -3,6 +3,8 @@ chained per-address counters, per-address id lists and row redistribution."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,20 @@ def address_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = read_table(spark, data_dir, "address_events")
     return relational.repartition_rows(ev, "modulo", 8, "address")
 
+
+def address_distribution_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly address events spread over 8 partitions, for each way to distribute them.
+
+    Each partition counts its own addresses where they landed, so only one row per address and partition moves on."""
+    addresses, parts = read_table(spark, data_dir, "address_events").select("address"), []
+    for method in relational.DISTRIBUTIONS:
+        landed = relational.repartition_rows(addresses, method, 8, "address").withColumn("partition", F.spark_partition_id())
+        parts.append(landed.groupBy("partition", "address").agg(F.count("*").alias("n")).groupBy("partition").agg(
+            F.sum("n").alias("row_count"), F.count("*").alias("address_count"), F.min("address").alias("min_address"),
+            F.max("address").alias("max_address")).select(F.lit(method).alias("method"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 IDLE_MICROS = 300_000_000
 
 

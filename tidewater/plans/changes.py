@@ -4,7 +4,7 @@ mirror, redelivery collapse and a watermark audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import cdc, event_time, ordering
@@ -166,6 +166,40 @@ def cdc_stock_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["es", "message_id", "entry_index", "row_index"])
 
 
+def stock_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a stock_level row, with the time of the row's next change in ``_next``."""
+    entries = cdc.change_entries(messages(spark, data_dir)).select(F.col("execute_time").alias("es"))  # repeats don't matter here
+    changed = typed_stock_level(spark, data_dir).where("sku_id IS NOT NULL")
+    return ordering.following(changed, ["sku_id"], ["es", "message_id", "entry_index", "row_index"],
+                              ordering.quantile_bucket(entries, F.col("es")), F.col("es"), "_next")
+
+
+def stock_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each stock_level row, with the time from which and to which it was valid. A deletion
+    ends a version and starts none."""
+    return stock_versions(spark, data_dir).where("type != 'DELETE'").select(
+        "message_id", "entry_index", "row_index", *STOCK_LEVEL_COLUMNS, F.timestamp_millis("es").alias("valid_from"),
+        F.timestamp_millis("_next.value").alias("valid_to"), F.col("_next").isNull().alias("is_current"))
+
+
+def warehouse_stock_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, pieces and their worth in each warehouse at the end of every hour in which its stock changed.
+
+    A version adds to its warehouse when it starts and takes the same away when it ends. These differences are
+    summed by hour first, so only a row per warehouse and hour is put in order."""
+    hour = lambda t: F.floor(t / 3_600_000) + 1
+    put = F.struct(hour(F.col("es")).alias("hour"), F.lit(1).alias("n"))
+    taken = F.struct(hour(F.col("_next.value")).alias("hour"), F.lit(-1).alias("n"))
+    moves = stock_versions(spark, data_dir).where("type != 'DELETE'").select(
+        "warehouse", "qty", (F.col("qty") * F.col("price")).alias("value"),
+        F.explode(F.when(F.col("_next").isNull(), F.array(put)).otherwise(F.array(put, taken))).alias("m"))
+    sums = {"sku_count": F.col("m.n"), "qty_total": F.col("qty") * F.col("m.n"), "value_total": (F.col("value") * F.col("m.n")).cast("decimal(28,2)")}
+    hourly = moves.groupBy("warehouse", "m.hour").agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(n) for n, v in sums.items()])
+    so_far = Window.partitionBy("warehouse").orderBy("hour")
+    return hourly.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_end"), "warehouse", F.sum("sku_count").over(so_far).alias("sku_count"),
+                         F.sum("qty_total").over(so_far).alias("qty_total"), F.sum("value_total").over(so_far).cast("decimal(38,2)").alias("value_total"))
+
+
 def change_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message from its first delivery, with the number of deliveries."""
     return cdc.first_deliveries(messages(spark, data_dir))

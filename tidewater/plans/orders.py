@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, event_time, joins, ordering, patterns, ranking, relational, windows
 from tidewater.session import checkpoint_root
+from tidewater.sources.files import write_outputs
 from tidewater.sources.tables import read_table, register_table
 
 
@@ -503,19 +504,11 @@ def owner_bursts(orders: DataFrame) -> DataFrame:
     return found.select("owner", F.col("start_id").alias("start_order_id"), "outcome", "outcome_time", F.col("ids").alias("order_ids"))
 
 
-def write_bursts(orders: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write matches and timeouts to folders of their own in one pass, and return them."""
-    found = owner_bursts(orders)
-    found.write.partitionBy("outcome").parquet(path)
-    read = lambda outcome: orders.sparkSession.read.schema(found.schema).parquet(path).where(F.col("outcome") == outcome)
-    return read("match"), read("timeout")
-
-
 def owner_burst_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of five orders of an owner within 15 seconds, and the starts that timed out."""
     path = f"{checkpoint_root(spark).rstrip('/')}/owner-bursts-{uuid.uuid4().hex}"
-    matches, timeouts = write_bursts(distinct_orders(spark, data_dir, "owner", "order_time"), path)
-    return matches.unionByName(timeouts).select("owner", "start_order_id", "outcome", "outcome_time", "order_ids")
+    outputs = write_outputs(owner_bursts(distinct_orders(spark, data_dir, "owner", "order_time")), "outcome", ["match", "timeout"], path)
+    return outputs["match"].unionByName(outputs["timeout"]).select("owner", "start_order_id", "outcome", "outcome_time", "order_ids")
 
 
 OWNER_BURST_OUTCOMES_SQL = f"""

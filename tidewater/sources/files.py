@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,3 +41,9 @@ def text_sink(df: DataFrame, path: str, style: str = "csv", cols: list[str] | No
     fmt = csv_line if style == "csv" else tuple_line
     line: Column = fmt(*[F.col(c) for c in cols])
     df.select(line.alias("value")).write.mode(mode).text(path)
+
+
+def write_outputs(df: DataFrame, column: str, values: Sequence[str], path: str) -> dict[str, DataFrame]:
+    """Write the rows of each of ``values`` of ``column`` to a folder of their own in one pass, and return them."""
+    df.write.partitionBy(column).parquet(path)
+    return {v: df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(column) == v) for v in values}
