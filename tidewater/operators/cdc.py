@@ -34,6 +34,15 @@ def change_entries(messages: DataFrame) -> DataFrame:
         "message_id", "entry_index", "e.*")
 
 
+def record_heads(messages: DataFrame) -> DataFrame:
+    """Table and execute time of every change record, with the first arrival of its message: (message_id,
+    first_arrival, table, es). A repeated message counts once. Row images are not even read."""
+    parts = {"table": "table", "es": "execute_time", "entry_type": "entry_type"}
+    heads = F.arrays_zip(*[F.col(f"entries.{field}").alias(name) for name, field in parts.items()])
+    once = messages.groupBy("message_id").agg(F.min("arrival_ts").alias("first_arrival"), F.first(heads).alias("heads"))
+    return once.select("message_id", "first_arrival", F.inline("heads")).where("entry_type = 'ROWDATA'").drop("entry_type")
+
+
 def normalize(messages: DataFrame) -> DataFrame:
     """One change record per data entry (transaction begin/end entries are skipped).
 

@@ -7,11 +7,15 @@ below the session's broadcast threshold, and otherwise shuffles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.operators import ordering
+
+
 def left_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
                     hint: str | None = "shuffle_hash") -> DataFrame:
     """Every left row with its matches, or once with nulls when there is none."""
@@ -19,6 +23,15 @@ def left_outer_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Colum
     return lhs.join(right, on, "left")
 
 
+def each_with_matches(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``left_outer_join`` for a left side that has each key once and a right side that may have one very often.
+
+    A left outer join can't divide the rows of a busy key on its right. An inner join can, so only keys without
+    a match are looked for apart."""
+    alone = left.join(right.select(*on).distinct(), list(on), "left_anti")
+    return right.join(left, list(on)).unionByName(alone, allowMissingColumns=True)
+
+
 def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Cartesian product. Meant for small dimension tables only; the row count is the
     product of both sides."""
@@ -38,19 +51,39 @@ def tumbling_window_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def interval_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str | tuple[str, str]],
-                       left_ts: str, right_ts: str, lower: str, upper: str) -> DataFrame:
+                       left_ts: str, right_ts: str, lower_micros: int, upper_micros: int) -> DataFrame:
     """Left join where ``right_ts + lower <= left_ts < right_ts + upper``.
 
-    ``keys`` are shared column names or ``(left_name, right_name)`` pairs; ``lower`` and
-    ``upper`` are interval literals such as ``'0 seconds'`` and ``'10 seconds'``. Spark
-    plans an equi-join on the keys with the time range as a join condition; with adaptive
-    skew-join handling a hot key's partition is split across tasks.
+    ``keys`` are shared column names or ``(left_name, right_name)`` pairs. Time is cut into slices as long as the
+    interval, and a right row goes to the two slices that its interval may touch. The slice is part of the join
+    key, so a row only meets rows of about its own time, and a busy key is spread over its slices.
     """
     pairs = [(k, k) if isinstance(k, str) else k for k in keys]
-    cond = [left[a] == right[b] for a, b in pairs]
-    cond += [left[left_ts] >= right[right_ts] + F.expr(f"INTERVAL {lower}"),
-             left[left_ts] < right[right_ts] + F.expr(f"INTERVAL {upper}")]
-    return left.join(right, cond, "left")
+    size = upper_micros - lower_micros
+    first = F.floor((F.unix_micros(right_ts) + lower_micros) / size)
+    lhs = left.withColumn("_slice", F.floor(F.unix_micros(left_ts) / size))
+    rhs = right.withColumn("_in_slice", F.explode(F.array(first, first + 1)))
+    past = F.unix_micros(lhs[left_ts]) - F.unix_micros(rhs[right_ts])
+    cond = [lhs[a] == rhs[b] for a, b in pairs] + [lhs["_slice"] == rhs["_in_slice"], past >= lower_micros, past < upper_micros]
+    return lhs.join(rhs, cond, "left").drop("_slice", "_in_slice")
+
+
+def latest_before(facts: DataFrame, versions: DataFrame, keys: Sequence[str], fact_ts: str, version_ts: str,
+                  columns: Sequence[str]) -> DataFrame:
+    """Each fact with ``version_ts`` and ``columns`` of the last version of its key at or before its time, or nulls.
+
+    Of versions at the same time, the one with the greatest ``columns`` counts, nulls being least. Both sides are
+    put in order of time together and the version is carried forward, bucket by bucket. So the cost doesn't depend
+    on how many versions a key has, and a busy key is spread over its buckets.
+    """
+    known = [F.col(c).isNotNull() for c in (*keys, version_ts)]
+    rows = versions.where(reduce(Column.__and__, known)).select(
+        *keys, F.col(version_ts).alias("_t"), F.lit(0).alias("_side"), F.struct(version_ts, *columns).alias("_version"))
+    rows = rows.unionByName(facts.select(*keys, F.col(fact_ts).alias("_t"), F.lit(1).alias("_side"), F.struct("*").alias("_fact")),
+                            allowMissingColumns=True)
+    found = ordering.running_aggs(rows, keys, [F.col("_t"), F.col("_side")], ordering.quantile_bucket(rows, F.col("_t")),
+                                  {"_latest": (F.col("_version"), "max", True)})
+    return found.where("_side = 1").select("_fact.*", "_latest.*")
 
 
 def interval_table(versions: DataFrame, keys: Sequence[str], valid_from: str,

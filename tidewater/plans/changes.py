@@ -76,7 +76,7 @@ FROM e WHERE e.entry_type = 'ROWDATA'
 
 def cdc_table_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records per source table per 5-second window of execution time."""
-    return cdc.table_update_counts(change_records(spark, data_dir), CHANGE_WINDOW)
+    return cdc.table_update_counts(cdc.record_heads(messages(spark, data_dir)), CHANGE_WINDOW)
 
 
 CDC_TABLE_UPDATE_COUNTS_SQL = f"""
@@ -90,14 +90,8 @@ FROM e WHERE e.entry_type = 'ROWDATA' GROUP BY ALL
 def counts_with_arrival_cutoff(msgs: DataFrame, lag: str = "3 seconds") -> DataFrame:
     """Change counts per table and window, counting a record only when its message first
     arrived before the window's end plus ``lag``."""
-    firsts = msgs.groupBy("message_id").agg(F.min("arrival_ts").alias("first_arrival"),
-                                            F.first("entries").alias("entries"))
-    records = (cdc.change_entries(firsts.select("message_id", "entries"))
-               .where(F.col("entry_type") == "ROWDATA")
-               .join(firsts.select("message_id", "first_arrival"), "message_id")
-               .withColumn("_t", F.timestamp_millis("execute_time")))
-    kept = event_time.arrival_cutoff(records, "_t", "first_arrival", CHANGE_WINDOW, lag)
-    return cdc.table_update_counts(kept.withColumnRenamed("execute_time", "es"), CHANGE_WINDOW)
+    records = cdc.record_heads(msgs).withColumn("_t", F.timestamp_millis("es"))
+    return cdc.table_update_counts(event_time.arrival_cutoff(records, "_t", "first_arrival", CHANGE_WINDOW, lag), CHANGE_WINDOW)
 
 
 def cdc_counts_arrival_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -240,7 +240,7 @@ def owners_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known owner with each of their orders, or one null-padded row."""
     owners = read_table(spark, data_dir, "owner_versions").select("owner").distinct()
     orders = distinct_orders(spark, data_dir, "owner", "amount").select("owner", "order_id", "amount")
-    return joins.left_outer_join(owners, orders, ["owner"]).select("owner", "order_id", "amount")
+    return joins.each_with_matches(owners, orders, ["owner"]).select("owner", "order_id", "amount")
 
 
 OWNERS_WITH_ORDERS_SQL = f"""
@@ -260,7 +260,7 @@ def orders_owner_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = distinct_versions(spark, data_dir).select(
         "owner", F.col("name").alias("version_name"),
         F.col("update_time").alias("version_update_time"))
-    return orders.join(versions, ["owner"], "left").select(
+    return joins.left_outer_join(orders, versions, ["owner"], hint=None).select(
         "order_id", "owner", "amount", "order_time", "version_name", "version_update_time")
 
 
@@ -320,7 +320,7 @@ def orders_owner_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("owner").alias("v_owner"), F.col("name").alias("version_name"),
         F.col("update_ts").alias("version_update_ts"))
     return joins.interval_left_join(orders, versions, [("owner", "v_owner")], "order_time",
-                                    "version_update_ts", "0 seconds", "10 seconds").select(
+                                    "version_update_ts", 0, 10_000_000).select(
         "order_id", "owner", "order_time", "version_name", "version_update_ts")
 
 
@@ -334,13 +334,9 @@ FROM o LEFT JOIN v ON o.owner = v.owner AND v.update_ts <= o.order_time
 
 def owner_version_asof(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order with its owner's version valid at the order time (inner as-of join)."""
-    intervals = joins.interval_table(versions, ["owner"], "update_ts",
-                                     [F.col("name").desc_nulls_last()])
-    iv = intervals.select(F.col("owner").alias("v_owner"), F.col("name").alias("version_name"),
-                          F.col("update_ts").alias("version_update_ts"), "_valid_from", "_valid_to")
-    o = orders.where(F.col("order_time").isNotNull())
-    return joins.asof_join_intervals(o, iv, [("owner", "v_owner")], o["order_time"], how="inner").select(
-        "order_id", "owner", "order_time", "amount", "version_name", "version_update_ts")
+    timed = orders.where(F.col("order_time").isNotNull()).select("order_id", "owner", "order_time", "amount")
+    found = joins.latest_before(timed, versions, ["owner"], "order_time", "update_ts", ["name"]).where("update_ts IS NOT NULL")
+    return found.select("order_id", "owner", "order_time", "amount", F.col("name").alias("version_name"), F.col("update_ts").alias("version_update_ts"))
 
 
 def orders_owner_asof(spark: SparkSession, data_dir: str) -> DataFrame:
