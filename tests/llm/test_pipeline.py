@@ -17,7 +17,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sf001, scratch_dir):
 
 def test_stages_take_odd_rows_and_clashing_columns(spark, sf001, scratch_dir):
     rows = documents(spark, ["same text here", "same text here", None, "", "other words", "other words"]).selectExpr(
-        "IF(doc_id = 3, NULL, doc_id) doc_id", "text", "lang", "source", "n_chars", "1 key", "2 AS row", "3 spans", "4 bucket", "5 keep_doc", "6 pass")
+        "IF(doc_id = 3, NULL, doc_id) doc_id", "text", "lang", "source", "n_chars", "1 key", "2 AS row", "3 spans", "4 bucket", "5 keep_doc", "6 pass", "7 AS `a.b`")
     docs = rows.union(rows)
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
         for at, part in enumerate((docs, docs.limit(0))):

@@ -161,7 +161,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], seed: int = 17) -
                 texts = [cut(t, s) for t, s in zip(part.column("text").to_pylist(), part.column("spans").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    others = [c for c in columns if c != "text"]
+    others = [f"`{c}`" for c in columns if c != "text"]
     rows = docs.dropDuplicates(["doc_id", "source", "text"]).select(
         document_key().alias("key"), F.struct(*others).alias("row"), F.col("text").cast("string"))
     mixed = rows.join(taken, "key").select("row", "text", "spans")
