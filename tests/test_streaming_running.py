@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, compare_with_sql, rows_of
 from tidewater.plans import addresses, clickstream, orders, text
-from tidewater.streaming import hot_items, jobs, runner, versions
+from tidewater.streaming import hot_items, jobs, revenue, runner, versions
 from tidewater.streaming.state_machine import address_alerts
 
 
@@ -135,6 +135,15 @@ def test_window_counts_as_a_log(spark, sf001, scratch_dir):
     assert_same_rows(rows_of(found), rows_of(want))
 
 
+@pytest.mark.parametrize("name,batches", [("sf0.001", 4), ("odd", 3)])
+def test_revenue_is_revised_for_late_orders(spark, data_root, scratch_dir, name, batches):
+    parts = shuffled(pq.read_table(f"{data_root}/{name}/shop_orders.parquet"), "arrival_time", batches, 0)
+    source = lambda: runner.folder_stream(spark, f"{scratch_dir}/shop_orders", "shop_orders")
+    found = replay(spark, scratch_dir, revenue.revenue_revisions, source, [("shop_orders", p) for p in parts])
+    compare_with_sql(found.select("window_end", "shop", "revision", "order_count", "amount_sum"), f"{data_root}/{name}", revenue.REVENUE_REVISIONS_SQL)
+    assert found.where("revision > 0").count() > 0
+
+
 def test_state_machine_alerts_with_events_out_of_order(spark, sf001, scratch_dir):
     parts = shuffled(pq.read_table(f"{sf001}/address_events.parquet"), "event_id", 3, 30)
     source = lambda: runner.folder_stream(spark, f"{scratch_dir}/address_events", "address_events")

@@ -89,6 +89,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_version_changes": tables.order_version_changes,
     "orders_with_valid_version": tables.orders_with_valid_version,
     "stock_mirror": tables.stock_mirror,
+    "shop_revenue_revisions": tables.shop_revenue_revisions,
     "owner_burst_outcomes": orders.owner_burst_outcomes,
     "silent_addresses": addresses.silent_addresses,
     "stock_level_history": changes.stock_level_history,

@@ -34,11 +34,12 @@ SELECT editor, make_timestamp(we) AS window_end, byte_sum, '(' || editor || ','
 
 
 def editor_sliding_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per editor, bytes and edits over 2.5-second windows sliding by 0.5 seconds."""
-    w = windows.sliding_agg(read_table(spark, data_dir, "page_edits"), ["editor"], "arrival_time",
-                            "2500 milliseconds", "500 milliseconds",
-                            [F.sum("byte_diff").cast("bigint").alias("byte_sum"),
-                             F.count(F.lit(1)).alias("edit_count")])
+    """Per editor, bytes and edits over 2.5-second windows sliding by 0.5 seconds. Edits are added up by
+    half seconds first, and only those sums are copied into the windows."""
+    slices = windows.tumbling_agg(read_table(spark, data_dir, "page_edits"), ["editor"], "arrival_time", "500 milliseconds",
+                                  [F.sum("byte_diff").alias("bytes"), F.count(F.lit(1)).alias("edits")])
+    w = windows.sliding_agg(slices, ["editor"], "window_start", "2500 milliseconds", "500 milliseconds",
+                            [F.sum("bytes").cast("bigint").alias("byte_sum"), F.sum("edits").alias("edit_count")])
     return w.select("editor", "window_end", "byte_sum", "edit_count")
 
 

@@ -69,12 +69,12 @@ def owner_order_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return owner_window_counts(distinct_orders(spark, data_dir, "owner", "order_time"))
 
 
-_DISTINCT_ORDERS_SQL = """
+DISTINCT_ORDERS_SQL = """
   o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders),
   e AS (SELECT *, coalesce(epoch_us(order_time), 0) AS et FROM o)"""
 
 OWNER_ORDER_WINDOW_COUNTS_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT make_timestamp((CAST(floor(et / 3000000.0) AS BIGINT) + 1) * 3000000) AS window_end,
        owner, count(*) AS order_count
 FROM e GROUP BY ALL
@@ -96,7 +96,7 @@ def owner_order_window_start_shifted(spark: SparkSession, data_dir: str) -> Data
 
 
 OWNER_ORDER_WINDOW_START_SHIFTED_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT make_timestamp(CAST(floor(et / 3000000.0) AS BIGINT) * 3000000 + 28800000000) AS window_label,
        owner, count(*) AS order_count
 FROM e GROUP BY ALL
@@ -112,7 +112,7 @@ def owner_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWNER_AMOUNT_TOTALS_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT owner, sum(amount) AS total_amount FROM o GROUP BY owner
 """
 
@@ -159,7 +159,7 @@ def owner_amount_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWNER_AMOUNT_CHANGELOG_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL},
+WITH {DISTINCT_ORDERS_SQL},
 r AS (SELECT order_id, owner,
              sum(amount) OVER (PARTITION BY owner ORDER BY arrival_time, order_id
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s,
@@ -183,7 +183,7 @@ def owner_one_orders_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWNER_ONE_ORDERS_FILTER_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT order_id AS id, owner AS owner_name, amount AS order_amount, order_time AS ordered_at
 FROM o WHERE order_id % 3 = 0 AND owner = 'owner_1'
 """
@@ -196,7 +196,7 @@ def orders_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_TOTAL_AMOUNT_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT CAST(sum(round(CAST(amount AS DECIMAL(38, 10)), 2)) AS DECIMAL(38, 2)) AS total_amount,
        count(*) AS order_count FROM o
 """
@@ -226,7 +226,7 @@ def orders_hourly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_HOURLY_EXTREMES_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT make_timestamp(CAST(floor(et / 3600000000.0) AS BIGINT) * 3600000000) AS window_start,
        make_timestamp((CAST(floor(et / 3600000000.0) AS BIGINT) + 1) * 3600000000) AS window_end,
        max(amount) AS max_amount, sum(amount) AS amount_sum, count(*) AS order_count
@@ -244,7 +244,7 @@ def owners_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWNERS_WITH_ORDERS_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT v.owner, o.order_id, o.amount
 FROM (SELECT DISTINCT owner FROM owner_versions) v LEFT JOIN o ON v.owner = o.owner
 """
@@ -265,7 +265,7 @@ def orders_owner_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_OWNER_ALL_VERSIONS_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}, v AS (SELECT DISTINCT * FROM owner_versions)
+WITH {DISTINCT_ORDERS_SQL}, v AS (SELECT DISTINCT * FROM owner_versions)
 SELECT o.order_id, o.owner, o.amount, o.order_time, v.name AS version_name,
        v.update_time AS version_update_time
 FROM o LEFT JOIN v ON o.owner = v.owner
@@ -325,7 +325,7 @@ def orders_owner_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_OWNER_INTERVAL_JOIN_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}, v AS (SELECT DISTINCT * FROM owner_versions)
+WITH {DISTINCT_ORDERS_SQL}, v AS (SELECT DISTINCT * FROM owner_versions)
 SELECT o.order_id, o.owner, o.order_time, v.name AS version_name, v.update_ts AS version_update_ts
 FROM o LEFT JOIN v ON o.owner = v.owner AND v.update_ts <= o.order_time
                    AND o.order_time < v.update_ts + INTERVAL 10 SECOND
@@ -346,7 +346,7 @@ def orders_owner_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_OWNER_ASOF_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL},
+WITH {DISTINCT_ORDERS_SQL},
 c AS (SELECT o.order_id, o.owner, o.order_time, o.amount, v.name AS version_name,
              v.update_ts AS version_update_ts,
              row_number() OVER (PARTITION BY o.order_id ORDER BY v.update_ts DESC, v.name DESC NULLS LAST) AS r
@@ -372,7 +372,7 @@ def orders_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Watermark per order: largest event time among earlier arrivals, minus 3 seconds.
 LATE_WATERMARK_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL},
+WITH {DISTINCT_ORDERS_SQL},
 w AS (SELECT order_id, owner, order_time, et,
              max(et) OVER (ORDER BY arrival_time, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
       FROM e),
@@ -395,7 +395,7 @@ def orders_rolling_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_ROLLING_5S_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT order_id, order_time,
        sum(amount) OVER (ORDER BY order_time RANGE BETWEEN INTERVAL 5 SECOND PRECEDING AND CURRENT ROW) AS amount_sum,
        avg(amount) OVER (ORDER BY order_time RANGE BETWEEN INTERVAL 5 SECOND PRECEDING AND CURRENT ROW) AS amount_avg
@@ -415,7 +415,7 @@ def shop_running_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHOP_RUNNING_AMOUNT_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL}
+WITH {DISTINCT_ORDERS_SQL}
 SELECT order_id, shop,
        first_value(order_id) OVER (PARTITION BY shop ORDER BY arrival_time, order_id) AS first_order_id,
        first_value(owner) OVER (PARTITION BY shop ORDER BY arrival_time, order_id) AS first_owner,
@@ -435,7 +435,7 @@ def orders_groups_of_three(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_GROUPS_OF_THREE_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL},
+WITH {DISTINCT_ORDERS_SQL},
 n AS (SELECT *, row_number() OVER (ORDER BY arrival_time, order_id) AS idx FROM o),
 g AS (SELECT (idx - 1) // 3 + 1 AS group_no, idx, order_id, owner, amount FROM n)
 SELECT group_no, arg_min(order_id, idx) AS first_order_id, arg_min(owner, idx) AS owner,
@@ -473,7 +473,7 @@ def owner_one_pattern_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _OWNER_ONE_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL},
+WITH {DISTINCT_ORDERS_SQL},
 m AS (SELECT order_id, order_time, row_number() OVER (ORDER BY order_time, order_id) AS i
       FROM o WHERE owner = 'owner_1' AND order_time IS NOT NULL),
 c AS (SELECT a.order_id AS start_order_id, a.order_time AS start_time,
@@ -508,7 +508,7 @@ def owner_burst_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWNER_BURST_OUTCOMES_SQL = f"""
-WITH {_DISTINCT_ORDERS_SQL},
+WITH {DISTINCT_ORDERS_SQL},
 m AS (SELECT owner, order_id, order_time, row_number() OVER (PARTITION BY owner ORDER BY order_time, order_id) AS i
       FROM o WHERE order_time IS NOT NULL),
 c AS (SELECT a.owner, a.order_id AS start_order_id, a.order_time AS start_time,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import cdc
 from tidewater.plans.changes import STOCK_LEVEL_COLUMNS
-from tidewater.streaming import hot_items, jobs, mirror, versions
+from tidewater.streaming import hot_items, jobs, mirror, revenue, versions
 from tidewater.streaming.ordered import OrderedStream, run_to_end
 from tidewater.streaming.runner import drain, query_dir, table_stream
 from tidewater.streaming.stored import KeyedTable
@@ -38,6 +38,12 @@ def owner_window_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, "owner_windows", jobs.window_count_changes, table_stream(spark, data_dir, "shop_orders"))
 
 
+def shop_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue per shop, with a new revision for every order that comes after its hour has closed."""
+    found = _run(spark, "shop_revenue", revenue.revenue_revisions, table_stream(spark, data_dir, "shop_orders"))
+    return found.select("window_end", "shop", "revision", "order_count", "amount_sum")
+
+
 def _orders_and_versions(spark: SparkSession, data_dir: str, orders: DataFrame) -> DataFrame:
     return versions.both_inputs(orders, table_stream(spark, data_dir, "owner_versions"))
 
