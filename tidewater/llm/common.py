@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 #: A word is a run of characters other than space and the controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -21,13 +22,8 @@ def partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that all executors reach. A session without that setting (a local
-    run) gets a temporary folder."""
-    context = spark.sparkContext
-    if not context._jsc.sc().getCheckpointDir().isDefined():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                                 or tempfile.mkdtemp(prefix="tidewater-checkpoint-"))
-    return context._jsc.sc().getCheckpointDir().get()
+    """The checkpoint folder that all executors reach. A session must name one."""
+    return checkpoint_root(spark)
 
 
 def materialize(df: DataFrame) -> DataFrame:
