@@ -49,13 +49,16 @@ def test_user_sessions(spark, sf001):
     compare_with_sql(cs.user_sessions(spark, sf001), sf001, cs.USER_SESSIONS_SQL)
 
 
+def test_user_sessions_odd_rows(spark, odd):
+    compare_with_sql(cs.user_sessions(spark, odd), odd, cs.USER_SESSIONS_SQL)
+
+
 def test_user_sessions_gap_boundary(spark):
     # Rows exactly one gap apart merge; more than a gap splits.
     df = spark.createDataFrame([(1, 1, 1, "pv", 0), (1, 1, 1, "pv", 1800), (1, 1, 1, "pv", 3601)],
                                "user_id long, item_id long, category_id int, behavior string, ts long")
-    for limit in (None, 0):
-        got = sorted((r.row_count, r.session_end.timestamp()) for r in cs.user_sessions_of(df, sort_limit=limit).collect())
-        assert got == [(1, 3601 + 1800), (2, 3600)]
+    got = sorted((r.row_count, r.session_end.timestamp()) for r in cs.user_sessions_of(df).collect())
+    assert got == [(1, 3601 + 1800), (2, 3600)]
 
 
 def test_category_extremes(spark, sf001):
@@ -76,7 +79,7 @@ def test_gap_sessions_agree_with_session_window(spark, sf01):
     from tidewater.operators import windows
     b = spark.read.parquet(f"{sf01}/user_behavior.parquet").withColumn("event_time", F.timestamp_seconds("ts"))
     native = windows.session_agg(b, ["user_id"], "event_time", "30 minutes", [F.count(F.lit(1)).alias("n")])
-    ours = cs.user_sessions_of(b.drop("event_time"), sort_limit=0)
+    ours = cs.user_sessions_of(b)
     a = sorted((r.user_id, r.session_start, r.session_end, r.n) for r in native.collect())
     o = sorted((r.user_id, r.session_start, r.session_end, r.row_count) for r in ours.collect())
     assert a == o

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.conftest import compare_with_sql
+from tests.conftest import assert_same_rows, compare_with_sql, rows_of
 from tidewater.plans import orders as od
 
 CASES = [
@@ -34,3 +34,8 @@ def test_orders_job_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_orders_job_odd_rows(spark, odd, name, sql):
     compare_with_sql(getattr(od, name)(spark, odd), odd, sql)
+
+
+def test_window_counts_as_sql_and_as_dataframe(spark, odd):
+    rows = od.distinct_orders(spark, odd, "owner", "order_time")
+    assert_same_rows(rows_of(od.owner_window_counts_sql(spark, rows)), rows_of(od.owner_window_counts(rows)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,29 +67,21 @@ def session_agg(df: DataFrame, keys: Sequence[str] | str, ts: str | Column, gap:
                .withColumn("session_end", F.col("_s.end")).drop("_s"))
 
 
-def gap_sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_micros: int,
-                 bucket: Column, aggs: Sequence[Column]) -> DataFrame:
-    """Gap sessions computed without holding a key's rows in one task.
+def gap_sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_micros: int) -> DataFrame:
+    """Rows per key and session, a run of rows each at most ``gap_micros`` after the one before it:
+    ``(*keys, session_start, session_end, row_count)``. A session ends at its last row plus the gap.
 
-    A row opens a session when it is more than ``gap_micros`` after the key's previous
-    row; its session start is the latest opening at or before it. Both are bucketed running
-    aggregates (see ``ordering.running_aggs``), and the sessions themselves are a plain
-    group-by on (key, session start), so even a key with a third of all rows is spread
-    over many tasks. Adds ``session_start`` and ``session_end`` (last row plus the gap).
+    Rows in the same slice of time as long as the gap always belong together. So each task first
+    counts its rows by slice, and only a row per key and slice is put in order, however busy the key.
     """
-    from tidewater.operators import ordering
-
-    keys = _cols(keys)
-    t = F.unix_micros(F.col(ts))
-    prev = ordering.running_agg(df.withColumn("_t", t), keys, [F.col("_t")], bucket, F.col("_t"),
-                                "max", "_prev", inclusive=False)
-    opens = prev.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_micros),
-                                            F.col("_t")))
-    started = ordering.running_agg(opens, keys, [F.col("_t")], bucket, F.col("_open"), "max", "_start")
-    out = started.groupBy(*keys, "_start").agg(*aggs, F.max("_t").alias("_last"))
-    return (out.withColumn("session_start", F.timestamp_micros("_start"))
-               .withColumn("session_end", F.timestamp_micros(F.col("_last") + gap_micros))
-               .drop("_start", "_last"))
+    keys, t = _cols(keys), F.unix_micros(ts)
+    slices = df.groupBy(*keys, F.floor(t / gap_micros).alias("_slice")).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    so_far = Window.partitionBy(*keys).orderBy("_slice")
+    joined = F.coalesce(F.col("_first") - F.lag("_last").over(so_far) <= gap_micros, F.lit(False))
+    opened = slices.withColumn("_opens", F.when(~joined, F.col("_first"))).withColumn("_start", F.max("_opens").over(so_far))
+    return opened.groupBy(*keys, F.timestamp_micros("_start").alias("session_start")).agg(
+        F.timestamp_micros(F.max("_last") + gap_micros).alias("session_end"), F.sum("_n").alias("row_count"))
 
 
 def window_over_windows(windowed: DataFrame, keys: Sequence[str] | str | None,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import event_time, joins, ordering, ranking, windows
+from tidewater.operators import event_time, joins, ranking, windows
 from tidewater.sources.tables import read_table, register_table, spread_rows
 
 # Hot items: 60-minute windows sliding by 5 minutes, top 3 per window.
@@ -150,31 +150,12 @@ SELECT user_id, make_timestamp((CAST(floor(ts / 10.0) AS BIGINT) + 1) * 10 * 100
 FROM user_behavior GROUP BY ALL
 """
 
-# Largest per-user row count sessionised by Spark's session window (one sort per user in
-# one task); above it the bucketed form splits the user over many tasks.
-SESSION_SORT_LIMIT = 2_000_000
 
-
-def user_sessions_of(behavior: DataFrame, gap_seconds: int = 30 * 60,
-                     sort_limit: int | None = None) -> DataFrame:
-    """Per user, bursts of activity separated by more than ``gap_seconds`` of silence.
-
-    Rows exactly one gap apart stay together. Spark's ``session_window`` sorts each
-    user's rows in one task, which is the cheapest plan while every user fits a task; a
-    user above ``sort_limit`` rows switches the job to bucketed running aggregates
-    (``windows.gap_sessions``). Both give the same sessions.
-    """
-    limit = SESSION_SORT_LIMIT if sort_limit is None else sort_limit
-    timed = behavior.withColumn("event_time", F.timestamp_seconds("ts"))
-    largest = behavior.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        s = windows.session_agg(timed, ["user_id"], "event_time", f"{gap_seconds} seconds",
-                                [F.count(F.lit(1)).alias("row_count")])
-    else:
-        s = windows.gap_sessions(timed, ["user_id"], "event_time", gap_seconds * 1_000_000,
-                                 ordering.quantile_bucket(timed, F.col("ts")),
-                                 [F.count(F.lit(1)).alias("row_count")])
-    return s.select("user_id", "session_start", "session_end", "row_count")
+def user_sessions_of(behavior: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Per user, bursts of activity separated by more than ``gap_seconds`` of silence. Rows exactly one gap
+    apart stay together."""
+    timed = behavior.select("user_id", F.timestamp_seconds("ts").alias("event_time"))
+    return windows.gap_sessions(timed, "user_id", "event_time", gap_seconds * 1_000_000)
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
