@@ -80,25 +80,3 @@ def test_empty_table_and_bad_distance(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
         simhash.near_duplicates(documents(spark, ["a"]), distance=8).count()
-
-
-def _groups(links):
-    group = {}
-    for a, b in links:
-        if a != b:
-            joined = group.setdefault(a, {a}) | group.setdefault(b, {b})
-            group.update(dict.fromkeys(joined, frozenset(joined)))
-    return set(map(frozenset, group.values()))
-
-
-def test_a_vast_cell_of_strangers_is_cut_again(monkeypatch):
-    rng = np.random.default_rng(8)
-    x = rng.integers(0, 1 << 32, 3000, np.uint64)  # half of the bits agree, so all share a cell
-    x = np.concatenate([x, x[:500] ^ (np.uint64(1) << rng.integers(0, 32, 500).astype(np.uint64)), x[:300] ^ np.uint64(0b1000100010001)])
-    compared, forest = [], simhash._forest
-    monkeypatch.setattr(simhash, "_forest", lambda part, distance: compared.append(len(part)) or forest(part, distance))
-    left, right = simhash._links_of_vast(x, 4)
-    near = np.argwhere(np.triu(np.bitwise_count(x[:, None] ^ x) <= 4, 1))
-    groups = _groups(zip(left.tolist(), right.tolist()))
-    assert len(groups) > 500 and groups == _groups((int(x[i]), int(x[j])) for i, j in near)
-    assert sum(n * n for n in compared) < len(x) ** 2 / 20

@@ -15,8 +15,6 @@ from tidewater.llm.common import by_bucket, joined, map_buckets, materialize, mi
 from tidewater.llm.components import connected_components
 
 BLOCKS = 8
-#: A cell with more fingerprints than LARGE gets a spanning forest, and one with more than VAST is cut first.
-LARGE, VAST = 64, 1 << 14
 _LOW = np.uint64(0x5555555555555555)
 
 
@@ -74,10 +72,10 @@ def _pairs(x: np.ndarray, grid: np.ndarray, distance: int) -> tuple[np.ndarray,
     x, counts, cell, grid = x[order], counts[order], cell[order], grid[order]
     new = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]) | (grid[1:] != grid[:-1])]))
     sizes = np.diff(np.append(new, len(x)))
-    large = sizes > LARGE
+    large = sizes > 64
     left, right = [], []
     for start, size in zip(new[large].tolist(), sizes[large].tolist()):
-        a, b = (_forest if size <= VAST else _links_of_vast)(x[start:start + size], distance)
+        a, b = _forest(x[start:start + size], distance)
         left.append(a), right.append(b)
     small = np.repeat(~large, sizes)
     x, counts, grid, run = x[small], counts[small], grid[small], np.repeat(np.arange(len(new)), sizes)[small]
@@ -92,20 +90,6 @@ def _pairs(x: np.ndarray, grid: np.ndarray, distance: int) -> tuple[np.ndarray,
     return np.concatenate([*left, x[:0]]), np.concatenate([*right, x[:0]])
 
 
-def _links_of_vast(x: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links within a cell in which a forest would compare too many strangers. The 64 bits form ``distance`` + 1
-    groups. Two fingerprints at that distance agree on all bits of one, so only those that do get a forest."""
-    left, right = [], []
-    for group in range(distance + 1):
-        part = x & np.uint64(sum(1 << b for b in range(group, 64, distance + 1)))
-        order = np.argsort(part, kind="stable")
-        for same in np.split(x[order], np.flatnonzero(np.diff(part[order])) + 1):
-            if len(same) > 1:
-                a, b = _forest(same, distance)
-                left.append(a), right.append(b)
-    return np.concatenate([*left, x[:0]]), np.concatenate([*right, x[:0]])
-
-
 def _forest(x: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct fingerprint beside the first of its component. Every fingerprint is compared
     with those not reached yet, which a dense group leaves few of."""
