@@ -69,6 +69,32 @@ def test_toxic_words_count_late_in_texts_without_spaces(spark):
         assert np.mean(scores[1][:, None] > scores[0]) > 0.9
 
 
+def test_training_covers_telling_words_anywhere_in_a_text():
+    toxic = b"zorgwump"  # made up for the test: it stands for a toxic word
+    weights = {-1 - toxicity.features(toxic)[0]: 5.0}
+    for places in ([0], [20_000], [49_999], [3, 20_000, 20_200, 49_999]):
+        words = [b"word"] * 50_000
+        for place in places:
+            words[place] = toxic
+        windows = toxicity.telling_windows(words, True, weights, np.random.default_rng(1))
+        assert len(windows) == toxicity.OFFSETS * len(places)
+        assert all(toxic in w and toxicity.WINDOW - toxicity.STEP < len(w) <= toxicity.WINDOW for w in windows)
+
+
+def test_toxicity_learns_from_words_late_in_long_texts(spark):
+    # Made up for the test: random words, and a string that stands for a toxic word.
+    rng = random.Random(4)
+    known = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    text = lambda toxic: " ".join(rng.choices(known, k=5400) + ["zorgwump"] * toxic + rng.choices(known, k=600))
+    kinds = [i % 2 for i in range(160)]
+    docs = documents(spark, [text(k) for k in kinds])
+    labels = spark.createDataFrame(list(enumerate(kinds)), "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, F.col("doc_id") < 120)
+    rows = toxicity.score_toxicity(docs.where("doc_id >= 120"), model).collect()
+    scores = [np.array([r.score for r in rows if kinds[r.doc_id] == k]) for k in (0, 1)]
+    assert np.mean(scores[1][:, None] > scores[0]) > 0.9
+
+
 def test_every_character_is_read():
     for text in ("x" * 18, "abcdefghij" * 50, "日本語" * 40, "-" * 50, "a/" * 40 + "b" * 33 + "--"):
         words = toxicity.words_to_read(text)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import materialize
@@ -14,27 +14,27 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("long").cast("string").cast("binary")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int,
-                    length: int | None = None) -> tuple[list[tuple[int, str]], float]:
-    """At most ``per_class`` (label, text) rows of each class 0 and 1, and the share of class 1 among
-    all labels that ``learn``, a condition on ``doc_id``, lets in.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int) -> tuple[DataFrame, float]:
+    """At most ``per_class`` labelled documents of each class 0 and 1 with their whole texts, (label, text, turn,
+    number), and the share of class 1 among all labels that ``learn``, a condition on ``doc_id``, lets in.
 
-    Documents are picked by hash of their id. Texts come whole, or, with a ``length``, as a run of that many
-    characters at a hashed place. Rows with a null or other label are left out; an id with
-    two labels counts as the higher."""
+    Documents are picked by ``turn``, a hash of their id, and ``number`` counts them from 0 within their class. Rows with
+    a null or other label are left out; an id with two labels counts as the higher. Null texts count as empty."""
     known = labels.where(learn & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     share = known.agg(F.avg("label")).first()[0]
-    turn = F.xxhash64("doc_id")
-    picked = materialize(known.where("label = 0").orderBy(turn, "doc_id").limit(per_class).union(
-        known.where("label = 1").orderBy(turn, "doc_id").limit(per_class)))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    part = F.col("text")
-    if length is not None:
-        part = F.substr("text", (F.pmod(turn, F.greatest(F.lit(1), F.length("text") - length + 1)) + 1).cast("int"), F.lit(length))
-    found = (docs.select("doc_id", text.alias("text")).join(F.broadcast(picked), "doc_id")  # 2 * per_class rows at most
-             .select("label", part.alias("text"), turn.alias("turn")).collect())
-    found.sort(key=lambda r: (r["turn"], r["text"]))
-    return [(int(r["label"]), r["text"]) for r in found], share if share is not None else 0.5
+    first = lambda kind: known.where(F.col("label") == kind).withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(per_class)
+    number = F.row_number().over(Window.partitionBy("label").orderBy("turn", "doc_id")) - 1
+    picked = materialize(first(0).union(first(1)).withColumn("number", number))
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    rows = docs.select("doc_id", text).join(F.broadcast(picked), "doc_id")  # 2 * per_class ids at most
+    return rows.select(F.col("label").cast("int").alias("label"), "text", "turn", "number"), share if share is not None else 0.5
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int) -> tuple[list[tuple[int, str]], float]:
+    """The documents of labelled_rows as a list of (label, text) in the order of their turn, and the share of class 1."""
+    rows, share = labelled_rows(docs, labels, label, learn, per_class)
+    found = sorted(rows.select("turn", "text", "label").collect())
+    return [(r["label"], r["text"]) for r in found], share
 
 
 def calibrate(values: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:

@@ -6,17 +6,18 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import slices
-from tidewater.llm.labelled import calibrate, chance, labelled_sample
+from tidewater.llm.common import materialize, slices
+from tidewater.llm.labelled import calibrate, chance, labelled_rows
 
 WINDOW, STEP = 64, 48
+OFFSETS = 4  # how often windows to learn from cover a toxic text's telling words, each time cut at other places
 WORD_ROWS, GRAM_ROWS, GRAMS = 1 << 14, 1 << 15, 16
 CACHED_WORDS = 400_000
 CHUNK = 2048
@@ -200,45 +201,92 @@ def feature_arrays(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([w for w, _ in found], np.int64), np.array([g + [0] * (GRAMS - len(g)) for _, g in found], np.int64).reshape(-1, GRAMS)
 
 
-def telling_windows(sample: list[tuple[int, str]], rng: np.random.Generator) -> list[tuple[int, list[bytes]]]:
-    """Windows to learn from. Labels are for whole texts, so of a toxic one the windows are taken around up
-    to four words that, with their character grams, are most typical of toxic texts; of a clean one
-    the window around its most typical word, and one at random."""
-    split = [(label, words_to_read(text)) for label, text in sample]
-    parts = {w: (-1 - f[0], *f[1]) for _, words in split for w in words for f in [features(w)]}
-    seen = {0: Counter(), 1: Counter()}
-    for label, words in split:
-        seen[label].update({p for w in set(words) for p in parts[w]})
-    count = Counter(label for label, _ in split)
-    # a cautious log odds ratio: less 1.5 standard errors
-    odds = {p: math.log((n + 0.5) / (count[1] + 1) * (count[0] + 1) / (seen[0][p] + 0.5)) - 1.5 * math.sqrt(1 / (n + 0.5) + 1 / (seen[0][p] + 0.5))
-            for p, n in seen[1].items()}
-    weight = {w: max(odds.get(x, 0.0) for x in p) for w, p in parts.items()}
-    out = []
-    for label, words in split:
-        if words:
-            typical = sorted(set(words), key=lambda w: (-weight[w], w))[:4 if label else 1]
-            places = [words.index(w) for w in typical if weight[w] > 0.5 * weight[typical[0]] or w == typical[0]]
-            places += [] if label else [int(rng.integers(len(words)))]
-            for place in places:
-                start = max(0, min(place - int(rng.integers(WINDOW)), len(words) - WINDOW))
-                out.append((label, words[start:start + WINDOW]))
+def _parts(word: bytes) -> list[int]:
+    """The rows of a word and of its grams as one set of numbers: those of words are negative."""
+    row, grams = features(word)
+    return [-1 - row, *grams]
+
+
+def part_weights(rows: DataFrame) -> dict[int, float]:
+    """How typical of toxic texts each word row and gram row is: a cautious log odds ratio, less 1.5
+    standard errors. Tasks count the (label, text) rows; the result has WORD_ROWS + GRAM_ROWS entries at most."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter(), Counter()
+        for batch in batches:
+            for label, text in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
+                seen[label].update({p for w in set(words_to_read(text)) for p in _parts(w)})
+                seen[label][0] += 1  # no part has this number, so it counts the texts
+        parts = list(seen[0] | seen[1])
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *(pa.array([s[p] for p in parts], pa.int64()) for s in seen)],
+                                         ["part", "clean", "toxic"])
+
+    found = rows.select("label", "text").mapInArrow(count, "part int, clean long, toxic long").groupBy("part").agg(
+        F.sum("clean"), F.sum("toxic")).collect()
+    seen = {part: (clean, toxic) for part, clean, toxic in found}
+    clean_texts, toxic_texts = seen.pop(0, (0, 0))
+    return {part: math.log((toxic + 0.5) / (toxic_texts + 1) * (clean_texts + 1) / (clean + 0.5)) - 1.5 * math.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+            for part, (clean, toxic) in seen.items() if toxic}
+
+
+def telling_windows(words: list[bytes], toxic: bool, weights: dict[int, float], rng: np.random.Generator) -> list[list[bytes]]:
+    """The windows of a text to learn from. Labels are for whole texts, so of a toxic one they are those around every
+    word that, with its character grams, is at least half as typical of toxic texts as the text's most typical
+    word, cut OFFSETS times at other places; of a clean one the window around its most typical word, and one at random."""
+    if not words:
+        return []
+    weight = {w: max(weights.get(p, 0.0) for p in _parts(w)) for w in set(words)}
+    top = min(weight, key=lambda w: (-weight[w], w))
+    out, latest = [], len(words) - (WINDOW - STEP) - 1 if len(words) > WINDOW else 0  # where scoring's last window may start
+
+    def around(place: int) -> int:
+        start = max(0, min(place - int(rng.integers(WINDOW)), latest))
+        out.append(words[start:start + WINDOW])
+        return start + WINDOW
+
+    if not toxic:
+        around(words.index(top)), around(int(rng.integers(len(words))))
+        return out
+    telling = {w for w in weight if weight[w] > 0.5 * weight[top] or w == top}
+    places = [i for i, w in enumerate(words) if w in telling]
+    for _ in range(OFFSETS):
+        end = 0
+        for place in places:
+            if place >= end:  # else the window before holds it
+                end = around(place)
     return out
 
 
-def train(windows: list[tuple[int, list[bytes]]], rng: np.random.Generator, steps: int = 250, batch: int = 64) -> Network:
-    """Adam over ``steps`` batches with as many toxic as clean windows, whatever the sample's size."""
+def collect_windows(rows: DataFrame, weights: dict[int, float], seed: int) -> list[tuple[int, float, list[bytes]]]:
+    """(label, share, words) of all telling windows of the (label, text, turn) rows. The shares of a text's
+    windows sum to 1, so that a long text counts no more than a short one."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                rng = np.random.default_rng([seed, row["turn"] % 2**64])
+                found = telling_windows(words_to_read(row["text"]), row["label"] == 1, weights, rng)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row["turn"]] * len(found), pa.int64()), pa.array([row["label"]] * len(found), pa.int32()),
+                    pa.array([1 / len(found)] * len(found) if found else [], pa.float64()), pa.array(found, pa.list_(pa.binary()))],
+                    ["turn", "label", "share", "words"])
+
+    found = rows.select("label", "text", "turn").mapInArrow(cut, "turn long, label int, share double, words array<binary>").collect()
+    return [(label, share, [bytes(w) for w in words]) for _, label, share, words in sorted(found)]
+
+
+def train(windows: list[tuple[int, float, list[bytes]]], rng: np.random.Generator, steps: int = 250, batch: int = 64) -> Network:
+    """Adam over ``steps`` batches with as many toxic as clean windows, whatever the sample's size. Windows are drawn by their share."""
     network = Network()
     moment, square = ({k: np.zeros_like(v) for k, v in network.weights.items()} for _ in range(2))
-    row = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in windows for w in words))}
+    row = {w: i for i, w in enumerate(dict.fromkeys(w for _, _, words in windows for w in words))}
     ids, grams = feature_arrays(list(row))
-    kinds = [np.full((WINDOW, sum(label == kind for label, _ in windows)), -1) for kind in (0, 1)]
+    kinds = [np.full((WINDOW, sum(label == kind for label, _, _ in windows)), -1) for kind in (0, 1)]
     for kind in (0, 1):
-        for i, words in enumerate(words for label, words in windows if label == kind):
+        for i, words in enumerate(words for label, _, words in windows if label == kind):
             kinds[kind][:len(words), i] = [row[w] for w in words]
+    shares = [np.array([share for label, share, _ in windows if label == kind]) for kind in (0, 1)]
     labels = np.repeat([0, 1], batch // 2)
     for step in range(1, steps + 1):
-        chosen = np.concatenate([k[:, rng.integers(k.shape[1], size=batch // 2)] for k in kinds], 1)
+        chosen = np.concatenate([k[:, rng.choice(len(p), batch // 2, p=p / p.sum())] for k, p in zip(kinds, shares)], 1)
         used, at = np.unique(chosen[chosen >= 0], return_inverse=True)
         chosen[chosen >= 0] = at
         rate = 0.01 * min(1, 2 * (1 - step / (steps + 1)))
@@ -251,30 +299,40 @@ def train(windows: list[tuple[int, list[bytes]]], rng: np.random.Generator, step
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, per_class: int = 1000, seed: int = 3) -> ToxicityModel:
     """Train on at most ``per_class`` toxic and clean documents (labels.toxic 1 and 0) for which
-    ``learn`` holds; every fourth is kept for the calibration of whole-text scores."""
-    sample, share = labelled_sample(docs, labels, "toxic", learn, per_class, 16_384)
-    rng = np.random.default_rng(seed)
-    rest, fit = sample[::4], [s for i, s in enumerate(sample) if i % 4]
-    windows = telling_windows(fit, rng)
-    if len({label for label, _ in windows}) < 2:
-        return ToxicityModel(Network(), *calibrate(np.zeros(len(sample)), np.array([q for q, _ in sample]), share))
-    model = ToxicityModel(train(windows, rng))
-    values = model.values([t for _, t in rest], WordTable(model.network))
-    model.slope, model.intercept = calibrate(values, np.array([q for q, _ in rest]), share)
+    ``learn`` holds; every fourth is kept for the calibration of whole-text scores.
+
+    Tasks read the texts, whole. Only windows to learn from and one value for each text kept apart come to the driver."""
+    rows, share = labelled_rows(docs, labels, "toxic", learn, per_class)
+    rows = materialize(rows)
+    rest, fit = rows.where("number % 4 = 0"), rows.where("number % 4 > 0")
+    windows = collect_windows(fit, part_weights(fit), seed)
+    if len({label for label, _, _ in windows}) < 2:
+        return ToxicityModel(Network(), *calibrate(np.zeros(0), np.zeros(0), share))
+    model = ToxicityModel(train(windows, np.random.default_rng(seed)))
+    found = sorted(_map_values(rest, "label", model, lambda values: values).collect())
+    values, known = (np.array([r[i] for r in found]) for i in (1, 0))
+    model.slope, model.intercept = calibrate(values, known, share)
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The chance that each document is toxic: (doc_id, score), from all overlapping windows of its
-    whole text and nothing else. The window that scores highest decides. A text without words,
-    null too, is an empty window."""
-    model = docs.sparkSession.sparkContext.broadcast(model)  # a few MB, whatever the data's size
+def _map_values(rows: DataFrame, key: str, model: ToxicityModel, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(``key``, score) of each row: what ``finish`` makes of the highest value of its text's windows."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)  # a few MB, whatever the data's size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTable(model.value.network)
+        known = WordTable(shared.value.network)
         for batch in batches:
             for part in slices(batch):
-                found = model.value.values(part.column("text").to_pylist(), known)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(chance(found.astype(float), model.value.slope, model.value.intercept))], ["doc_id", "score"])
+                found = shared.value.values(part.column("text").to_pylist(), known)
+                yield pa.RecordBatch.from_arrays([part.column(key), pa.array(finish(found.astype(float)))], [key, "score"])
+
+    rows = rows.select(F.col(key).cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(score, f"{key} long, score double")
+
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The chance that each document is toxic: (doc_id, score), from all overlapping windows of its
+    whole text and nothing else. The window that scores highest decides. A text without words,
+    null too, is an empty window."""
+    slope, intercept = model.slope, model.intercept
+    return _map_values(docs, "doc_id", model, lambda values: chance(values, slope, intercept))
