@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from tests.conftest import compare_with_sql
+from tests.conftest import assert_same_rows, compare_with_sql, rows_of
+from tidewater.operators import windows
 from tidewater.plans import clickstream as cs
 
 
@@ -40,6 +41,22 @@ def test_sketched_counts_are_exact_with_more_items_than_the_sketch_tracks(spark)
     assert {(r.rank, r.item_id, r.view_count) for r in got} == {(1, 0, 200), (2, 1, 200), (3, 2, 200)}
 
 
+def test_windows_are_made_after_the_last_shuffle(spark, sf001):
+    plan = cs.sliding_item_view_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(sequence") < plan.index("Exchange")
+
+
+def test_sliding_counts_across_gaps_and_stretches(spark):
+    # Slices at, before and after the edges of the stretches of 240 slices that are worked on apart.
+    at = [0, 1, 11, 12, 228, 229, 239, 240, 241, 251, 252, 479, 480, 800, -1, -300]
+    rows = spark.createDataFrame([(k, s) for s in at for k in (None, 1, 1)], "k int, s long").selectExpr("k", "timestamp_seconds(s * 300 + 7) AS t")
+    count = [F.count(F.lit(1)).alias("n")]
+    want = windows.sliding_agg(rows, ["k"], "t", "60 minutes", "5 minutes", count)
+    got = windows.sliding_keyed_count(rows, ["k"], "t", "60 minutes", "5 minutes", "n")
+    assert got.columns == ["k", "n", "window_start", "window_end"]
+    assert_same_rows(rows_of(got), rows_of(want.select(*got.columns)))
+
+
 def test_click_window_counts(spark, sf001):
     compare_with_sql(cs.user_click_window_counts(spark, sf001), sf001,
                      cs.USER_CLICK_WINDOW_COUNTS_SQL)

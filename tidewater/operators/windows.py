@@ -43,14 +43,43 @@ def sliding_agg(df: DataFrame, keys: Sequence[str] | str | None, ts: str | Colum
 
 def sliding_keyed_count(df: DataFrame, keys: Sequence[str] | str, ts: str | Column,
                         size: str, slide: str, name: str = "count") -> DataFrame:
-    """Row count per key and sliding window: ``(*keys, window_start, window_end, name)``.
+    """Row count per key and sliding window: ``(*keys, name, window_start, window_end)``.
 
-    Rows are counted per slide first, and only those counts are copied into the windows. A size
+    Rows are counted per slide first, and only those counts are added up to windows. A size
     that isn't a multiple of the slide has no such slices, so there each row is copied."""
     if pd.Timedelta(size) % pd.Timedelta(slide):
         return sliding_agg(df, keys, ts, size, slide, [F.count(F.lit(1)).alias(name)])
-    slices = tumbling_agg(df, keys, ts, slide, [F.count(F.lit(1)).alias("_n")])
-    return sliding_agg(slices, keys, "window_start", size, slide, [F.sum("_n").alias(name)])
+    keys, per_window = _cols(keys), pd.Timedelta(size) // pd.Timedelta(slide)
+    micros = pd.Timedelta(slide) // pd.Timedelta(microseconds=1)
+    t = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    slices = df.groupBy(*keys, ((t - F.pmod(t, F.lit(micros))) / micros).cast("long").alias("_slice")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    start = lambda slice_no: F.timestamp_micros(slice_no * micros)
+    return counts_over_slices(slices, keys, "_slice", "_n", per_window, name, "_end").select(
+        *keys, name, start(F.col("_end") - per_window).alias("window_start"), start(F.col("_end")).alias("window_end"))
+
+
+def counts_over_slices(slices: DataFrame, keys: Sequence[str], slice_no: str, count: str, per_window: int,
+                       name: str, end: str) -> DataFrame:
+    """Adds up counts per key and slice of time to windows of ``per_window`` slices, one for each slice:
+    ``(*keys, name, end)``, where ``end`` is the number of the slice after the window. Counts are positive.
+
+    Only the slices are shuffled, not their copies in every window. A slice raises the count when a window reaches
+    it and lowers it when the window leaves it, so each key's changes are run through in order. That is done apart
+    for stretches of 20 windows' length, so a busy key is spread over them; a slice whose windows end in two
+    stretches goes to both."""
+    keys, at, stretch = list(keys), F.col(slice_no), 20 * per_window
+    parts = slices.select(*keys, slice_no, count, F.explode(F.sequence(
+        F.floor(at / stretch), F.floor((at + per_window - 1) / stretch))).alias("_part")).repartition(*keys, "_part")
+    change = lambda where, by: F.struct(where.alias("_from"), by.alias("_by"))
+    first, after = F.col("_part") * stretch + 1, (F.col("_part") + 1) * stretch + 1
+    changes = parts.select(*keys, "_part", F.inline(F.array(
+        change(F.greatest(at + 1, first), F.col(count)), change(F.least(at + per_window + 1, after), -F.col(count)))))
+    in_order = Window.partitionBy(*keys, "_part").orderBy("_from")
+    levels = changes.select(*keys, "_from", F.lead("_from").over(in_order).alias("_next"),
+                            F.sum("_by").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(name))
+    return levels.where((F.col("_next") > F.col("_from")) & (F.col(name) > 0)).select(
+        *keys, name, F.explode(F.sequence(F.col("_from"), F.col("_next") - 1)).alias(end))
 
 
 def session_agg(df: DataFrame, keys: Sequence[str] | str, ts: str | Column, gap: str,
