@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, compare_with_sql, rows_of
-from tidewater.operators import windows
+from tidewater.operators import ranking, windows
 from tidewater.plans import clickstream as cs
 
 
@@ -57,6 +57,18 @@ def test_sliding_counts_across_gaps_and_stretches(spark):
     assert_same_rows(rows_of(got), rows_of(want.select(*got.columns)))
 
 
+def test_ranking_sorts_only_items_that_can_win(spark, sf001):
+    plan = cs.hot_items_top3(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "_enough" in plan.split("WindowGroupLimit", 1)[1].split("Join", 1)[0]
+
+
+def test_top_n_by_count_with_ties_and_small_groups(spark):
+    rows = spark.range(3_000).selectExpr("id % 7 AS g", "id AS i", "id * id % 11 AS c").union(spark.sql("SELECT 99L, 5L, 1L"))
+    want = ranking.top_n_per_group(rows, ["g"], [F.col("c").desc(), F.col("i")], 4)
+    got = ranking.top_n_by_count(rows, "g", "i", "c", 4)
+    assert got.count() == 29 and got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def test_click_window_counts(spark, sf001):
     compare_with_sql(cs.user_click_window_counts(spark, sf001), sf001,
                      cs.USER_CLICK_WINDOW_COUNTS_SQL)

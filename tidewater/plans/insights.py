@@ -80,8 +80,7 @@ def hot_categories_top3(spark: SparkSession, data_dir: str) -> DataFrame:
         "category_id", F.timestamp_seconds("ts").alias("event_time")))
     counts = windows.sliding_keyed_count(v, ["category_id"], "event_time", clickstream.HOT_WINDOW,
                                          clickstream.HOT_SLIDE, "view_count")
-    ranked = ranking.top_n_per_group(counts, ["window_end"],
-                                     [F.col("view_count").desc(), F.col("category_id").asc()], 3)
+    ranked = ranking.top_n_by_count(counts, "window_end", "category_id", "view_count", 3)
     return ranked.select("window_end", F.col("rank").cast("int"), "category_id", "view_count")
 
 
