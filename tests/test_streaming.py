@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import clickstream, changes
 from tidewater.sources.jdbc import ensure_table
+from tidewater.sources.schemas import SCHEMAS
 from tidewater.streaming import changes as stream_changes
 from tidewater.streaming import hot_items, runner
 
@@ -47,6 +48,22 @@ def test_hot_items_stream_matches_batch_for_closed_windows(spark, sf001, scratch
     assert spark.read.parquet(out).count() == before
 
 
+def test_late_views_count_only_in_open_windows(spark, scratch_dir):
+    folder, out, ckpt = (os.path.join(scratch_dir, d) for d in ("behavior", "out", "ckpt"))
+    batches = [[(1, 3600), (1, 7200)], [(2, 3900)] * 5 + [(3, 20_000)]]
+    for rows in batches:
+        (spark.createDataFrame([(0, item, 0, "pv", ts) for item, ts in rows], SCHEMAS["user_behavior"])
+         .coalesce(1).write.mode("append").parquet(folder))
+        runner.drain(hot_items.start_hot_items(spark, runner.folder_stream(spark, folder, "user_behavior"), out, ckpt))
+    found = spark.read.parquet(out).selectExpr("unix_seconds(window_end) AS end", "rank", "item_id", "view_count")
+    got = {tuple(r) for r in found.where("end BETWEEN 6900 AND 7800").collect()}
+    # The window up to 6900 had closed before the late views came, those up to 7200 and 7500 had not.
+    late = {(end, rank, item, n) for end in (7200, 7500) for rank, item, n in ((1, 2, 5), (2, 1, 1))}
+    assert got == {(6900, 1, 1, 1), (7800, 1, 1, 1)} | late
+    # What stays is a row for each item and slice of 5 minutes, not one for each of its windows.
+    assert [tuple(r) for r in spark.read.parquet(f"{ckpt}/hot_items/open/1").collect()] == [(3, 66, 1)]
+
+
 def test_dedup_stream_drops_redeliveries(spark, sf001, scratch_dir):
     folder = os.path.join(scratch_dir, "msgs")
     split_files(f"{sf001}/change_messages.parquet", folder, "arrival_ts", 3)

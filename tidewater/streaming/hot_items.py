@@ -1,5 +1,5 @@
-"""Hot items as a stream: ascending event-time watermark, windows closed by the watermark
-(late rows for closed windows are dropped by Spark), ranking per finished window."""
+"""Hot items as a stream: windows close as event time goes on, late rows no longer count in closed
+windows, and each finished window is ranked once."""
 
 from __future__ import annotations
 
@@ -8,46 +8,65 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import ranking
-from tidewater.plans.clickstream import HOT_N, HOT_SLIDE, HOT_WINDOW
+from tidewater.operators import ranking, windows
+from tidewater.plans.clickstream import HOT_N
 from tidewater.streaming.ordered import OrderedStream, Stretch
 from tidewater.streaming.runner import drain, query_dir, table_stream
+from tidewater.streaming.stored import read_note, write_note
 
 #: Seconds of a window and of the slices that it is added up from.
 WINDOW_SECONDS, SLICE_SECONDS = 3600, 300
 
 
-def windowed_view_counts(behavior_stream: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    """Per item and sliding window, view counts emitted once the watermark (largest event
-    time minus ``delay``) passes the window end."""
-    views = (behavior_stream.where(F.col("behavior") == "pv")
-             .select("item_id", F.timestamp_seconds("ts").alias("event_time"))
-             .withWatermark("event_time", delay))
-    return (views.groupBy("item_id", F.window("event_time", HOT_WINDOW, HOT_SLIDE).alias("w"))
-                 .agg(F.count(F.lit(1)).alias("view_count"))
-                 .select("item_id", F.col("w.end").alias("window_end"), "view_count"))
-
-
 def rank_batch(counts: DataFrame, n: int = HOT_N) -> DataFrame:
     """Top ``n`` of each window in a micro-batch of finished window counts. A window's
     counts are final when emitted, so every window is ranked exactly once."""
-    ranked = ranking.top_n_per_group(counts, ["window_end"],
-                                     [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    ranked = ranking.top_n_by_count(counts, "window_end", "item_id", "view_count", n)
     return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "view_count")
 
 
+def report_closed_windows(rows: DataFrame, stretch: Stretch, open_slices: str, out: str, n: int = HOT_N) -> None:
+    """Write the top ``n`` items of every window that ends after ``stretch.since`` and by ``stretch.until`` to
+    ``<out>/batch=<id>``. Rows may lie anywhere in time; they count in those of their windows that are still open.
+
+    Only counts per item and 5-minute slice are kept, for as long as one of the slice's windows is open. They lie
+    in ``<open_slices>/<id>``, so a batch that runs again replaces its own files."""
+    per_window = WINDOW_SECONDS // SLICE_SECONDS
+    views = rows.where("behavior = 'pv'").groupBy("item_id", F.floor(F.col("ts") / SLICE_SECONDS).alias("slice")).agg(F.count("*").alias("views"))
+    counts = views
+    if stretch.batch_id:
+        before = rows.sparkSession.read.schema(views.schema).parquet(f"{open_slices}/{stretch.batch_id - 1}")
+        counts = views.unionByName(before).groupBy("item_id", "slice").agg(F.sum("views").alias("views"))
+    end = F.lit(None) if stretch.until is None else F.lit(stretch.until // SLICE_SECONDS)  # windows up to this slice's start are closed
+    still_open = F.col("slice") + per_window > end
+    counts.where(F.coalesce(still_open, F.lit(False))).write.mode("overwrite").parquet(f"{open_slices}/{stretch.batch_id}")
+    closed = windows.counts_over_slices(counts, ["item_id"], "slice", "views", per_window, "view_count", "end").where(
+        F.coalesce(F.col("end") <= end, F.lit(True)))
+    if stretch.since is not None:
+        closed = closed.where(F.col("end") > stretch.since // SLICE_SECONDS)
+    closed = closed.select("item_id", F.timestamp_seconds(F.col("end") * SLICE_SECONDS).alias("window_end"), "view_count")
+    rank_batch(closed, n).write.mode("overwrite").parquet(f"{out}/batch={stretch.batch_id}")
+
+
 def start_hot_items(spark: SparkSession, behavior_stream: DataFrame, output: str,
                     checkpoint: str, available_now: bool = True):
     """Start the streaming job writing ranked rows as Parquet to ``output``.
 
-    Each micro-batch replaces its own ``batch=<id>`` folder, so a batch replayed after a
-    restart overwrites rather than duplicates its rows.
+    A window closes when a view later than its end has come, and is reported with that micro-batch. Later batches
+    leave it as it is. How far time has come and the counts of open slices are kept below ``checkpoint``. Each
+    micro-batch replaces its own folders, so a batch replayed after a restart overwrites rather than
+    duplicates its rows.
     """
+    kept = f"{checkpoint.rstrip('/')}/hot_items"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rank_batch(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        since = (read_note(batch.sparkSession, f"{kept}/notes/{batch_id - 1}") or {"until": None})["until"]
+        newest = batch.where("behavior = 'pv'").agg(F.max("ts")).first()[0]
+        until = max((t for t in (since, newest and newest - 1) if t is not None), default=None)
+        report_closed_windows(batch, Stretch(batch_id, since, until), f"{kept}/open", output)
+        write_note(batch.sparkSession, f"{kept}/notes/{batch_id}", {"until": until})
 
-    writer = (windowed_view_counts(behavior_stream).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+    writer = behavior_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
@@ -69,24 +88,6 @@ def hot_items_top3_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_in_order(root: str, n: int = HOT_N, delay_seconds: int = 0) -> OrderedStream:
     """Top ``n`` items of every sliding window in ``<root>/out``, each window once, as soon as the event times
-    have reached its end. The end of the input closes the rest.
-
-    Only counts per item and 5-minute slice are kept, for as long as one of the slice's windows is open."""
-    slices = WINDOW_SECONDS // SLICE_SECONDS
-
-    def work(rows: DataFrame, stretch: Stretch) -> None:
-        views = rows.where("behavior = 'pv'").groupBy("item_id", F.floor(F.col("ts") / SLICE_SECONDS).alias("slice")).agg(F.count("*").alias("views"))
-        if stretch.batch_id:
-            views = views.unionByName(rows.sparkSession.read.schema(views.schema).parquet(f"{root}/open/{stretch.batch_id - 1}"))
-        end = F.lit(None) if stretch.until is None else F.lit(stretch.until // SLICE_SECONDS)  # windows up to this slice's start are closed
-        still_open = F.col("slice") + slices > end
-        counts = views.groupBy("item_id", "slice").agg(F.sum("views").alias("views"))
-        counts.where(F.coalesce(still_open, F.lit(False))).write.mode("overwrite").parquet(f"{root}/open/{stretch.batch_id}")
-        windows = counts.select("item_id", "views", F.explode(F.sequence(F.col("slice") + 1, F.col("slice") + slices)).alias("end"))
-        closed = windows.where(F.coalesce(F.col("end") <= end, F.lit(True)))
-        if stretch.since is not None:
-            closed = closed.where(F.col("end") > stretch.since // SLICE_SECONDS)
-        closed = closed.groupBy("item_id", F.timestamp_seconds(F.col("end") * SLICE_SECONDS).alias("window_end")).agg(F.sum("views").alias("view_count"))
-        rank_batch(closed, n).write.mode("overwrite").parquet(f"{root}/out/batch={stretch.batch_id}")
-
-    return OrderedStream(root, F.col("ts"), work, delay=delay_seconds)
+    have reached its end. The end of the input closes the rest."""
+    return OrderedStream(root, F.col("ts"), lambda rows, stretch: report_closed_windows(
+        rows, stretch, f"{root}/open", f"{root}/out", n), delay=delay_seconds)
