@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import csv_line, space_tokens, tuple_line
 from tidewater.operators import cdc, ordering
-from tidewater.plans import catalog, shapes, telemetry
+from tidewater.plans import catalog, shapes, telemetry, text
 
 
 def _one(spark, value, column):
@@ -49,3 +49,11 @@ def test_buckets_follow_the_order_and_share_the_rows(spark):
         buckets = [r.b for r in found]
         assert buckets == sorted(buckets) and buckets[0] == -1 and len({r.b for r in found if r.v == 7.0}) == 1
         assert len(set(buckets)) > count // 4
+
+
+def test_running_counts_split_texts_once_and_go_on_over_buckets(spark):
+    docs = spark.createDataFrame([(9, "b, A a"), (1, "a b a"), (4, None), (5, "A--c"), (2, "")], "doc_id long, text string")
+    found = text.running_word_counts(docs, doc_bucket=4)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 0, "a", 1), (1, 1, "b", 1), (1, 2, "a", 2), (5, 0, "a", 3), (5, 1, "c", 1), (9, 0, "b", 2), (9, 1, "a", 4), (9, 2, "a", 5)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()

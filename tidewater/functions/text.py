@@ -12,7 +12,7 @@ NON_WORD = r"\W+"
 
 def words(text: Column) -> Column:
     """Lower-cased words of ``text`` as an array (empty tokens dropped)."""
-    return F.filter(F.split(F.lower(text), NON_WORD, -1), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), NON_WORD, -1), "")
 
 
 def space_tokens(text: Column) -> Column:

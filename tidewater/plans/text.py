@@ -3,11 +3,11 @@ count windows per word and space-split token counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import space_tokens, words
-from tidewater.operators import ordering, windows
+from tidewater.operators import windows
 from tidewater.sources.files import text_scan, text_sink
 from tidewater.sources.tables import read_table, spread_rows
 
@@ -48,14 +48,19 @@ def running_word_counts(docs: DataFrame, doc_bucket: int = 1 << 12) -> DataFrame
 
     A running count per word, cut into document-id buckets: tokens are shuffled once by
     (word, bucket), each bucket is counted in its own task and shifted by the word's count
-    in earlier buckets (a table with one row per word and bucket).
+    in earlier buckets (a table with one row per word and bucket). Texts are split only once:
+    both counts ask for the same columns, so Spark uses one shuffle for the two.
     """
-    tokens = document_tokens(docs)
-    counted = ordering.running_agg(tokens, ["word"], [F.col("doc_id"), F.col("position")],
-                                   F.floor(F.col("doc_id") / doc_bucket), F.lit(1), "count",
-                                   "running_count")
-    return counted.select("doc_id", F.col("position").cast("int"), "word",
-                          F.col("running_count").cast("bigint"))
+    bucket, offset = F.floor(F.col("doc_id") / doc_bucket), F.coalesce(F.pmod("doc_id", F.lit(doc_bucket)), F.lit(0))
+    tokens = document_tokens(docs).select("word", bucket.alias("bucket"), (F.shiftleft(offset.cast("long"), 32) + F.col("position")).alias("at"))
+    tokens = tokens.repartition("word", "bucket")
+    local = tokens.withColumn("nth", F.row_number().over(Window.partitionBy("word", "bucket").orderBy("at")))
+    before = F.sum("n").over(Window.partitionBy("word").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    # Every place is 0 or more; the condition makes this count read the same columns as the other.
+    totals = tokens.groupBy("word", "bucket").agg(F.count_if(F.col("at") >= 0).alias("n"))
+    return local.join(totals.select("word", "bucket", before.alias("before")), ["word", "bucket"], "left").select(
+        (F.col("bucket") * doc_bucket + F.shiftright("at", 32)).alias("doc_id"), F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("position"),
+        "word", (F.col("nth") + F.coalesce("before", F.lit(0))).cast("bigint").alias("running_count"))
 
 
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
