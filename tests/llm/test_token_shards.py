@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tests.llm.helpers import documents, odd_texts
@@ -38,6 +39,23 @@ def test_files_hold_what_the_library_encodes(spark, scratch_dir, monkeypatch):
         start += len(ids)
 
 
+def test_new_words_reach_the_library_many_at_a_time():
+    encoder, library, given = token_shards.WordEncoder(FILE), Tokenizer.from_file(FILE), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    rng = random.Random(15)  # made-up words; the last two are cut in two by the tokenizer
+    words = ["".join(rng.choices("aeinorstÉß日", k=rng.randint(1, 12))) for _ in range(5000)] + ["İx", "aİb"]
+    encoder.tokenizer = Counted()
+    ids, ends = encoder.encode(pa.array([" ".join(words[:3000]), "", "\t" + "\n ".join(words[3000:]) + " "]))
+    assert len(given) < 500
+    texts = [" ".join(words[:3000]), "", " ".join(words[3000:])]
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_empty_table(spark, scratch_dir):
     token_shards.write_token_shards(documents(spark, []), f"{scratch_dir}/none", FILE, 2)
     assert token_shards.read_token_shards(spark, f"{scratch_dir}/none").count() == 0

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,12 +35,13 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, ids = [], ids.astype(np.uint32)
-        for bit in reversed(range(int(ids.max(initial=0)).bit_length())):
-            ones = (ids >> np.uint32(bit)) & np.uint32(1) == 1
+        planes, top = [], int(ids.max(initial=0))
+        ids = ids.astype(np.uint16 if top < 1 << 16 else np.uint32)
+        for bit in reversed(range(top.bit_length())):
+            ones = ids & ids.dtype.type(1 << bit) != 0
             packed = np.packbits(ones, bitorder="little")
             planes.append(np.frombuffer(packed.tobytes() + bytes(-len(packed) % 8), np.uint64))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]])  # faster than by a mask
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -99,13 +101,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, from the lowest plane up."""
-        out = np.zeros(self.length, np.uint32)
+        out = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for n in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[n].view(np.uint8), count=self.length, bitorder="little").view(bool)
+            out[self.zeros[n]:] |= out.dtype.type(1 << len(self.planes) - 1 - n)
             above = np.empty_like(out)
-            above[~ones], above[ones] = out[:self.zeros[n]], out[self.zeros[n]:] | np.uint32(1 << len(self.planes) - 1 - n)
+            above[np.flatnonzero(~ones)], above[np.flatnonzero(ones)] = out[:self.zeros[n]], out[self.zeros[n]:]
             out = above
-        return out
+        return out.astype(np.uint32)
 
 
 class WordEncoder:
@@ -116,24 +119,48 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills the cores
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        suffix, pieces = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.last = np.zeros(max(pieces.values(), default=0) + 1, bool)  # ids that end a word, if the model marks them
+        self.last[[i for piece, i in pieces.items() if suffix and piece.endswith(suffix)]] = True
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(words, found))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        split = [t.encode().split() for t in texts]
+        """Encode new words; those of letters alone many at a time, parted again where a word ends."""
+        texts = [w.decode() for w in words]
+        letters = [t for t in texts if t.isalpha()] if self.last.any() else []
+        groups = [letters[at:at + 100] for at in range(0, len(letters), 100)]
+        single = [t for t in texts if not t.isalpha()] if self.last.any() else texts
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                self.known.update((t.encode(), data[a:b]) for t, a, b in zip(group, [0, *ends], ends))
+            else:  # the tokenizer cuts one of these words in two
+                single += group
+        found = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        self.known.update((t.encode(), array("I", f.ids).tobytes()) for t, f in zip(single, found))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, one after the other, and where each text's start and end."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = set().union(*split).difference(self.known)
+        new = set(distinct).difference(self.known)
         # "word," is "word" and ",": a letter and the marks after it are never one piece
-        ends = {w: core for w in new if w[-1] in MARKS and (core := w.rstrip(MARKS))[-1:].isalpha()}
+        ends = {w: core for w in new if w[-1:] in MARKS and (core := w.rstrip(MARKS))[-1:].isalpha()}
         new.difference_update(ends)
         new.update(ends.values(), (w[len(core):] for w, core in ends.items()))
         self._learn(list(new.difference(self.known)))
         self.known.update((w, self.known[core] + self.known[w[len(core):]]) for w, core in ends.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = list(map(self.known.__getitem__, distinct))
+        widths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places, word = np.cumsum(widths) - widths, words.indices.to_numpy()
+        sizes = widths[word]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(places[word] - stops[:-1], sizes) + np.arange(stops[-1])]
+        return ids, stops[np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy())])]
 
 
 @functools.cache
@@ -153,22 +180,24 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        first, number, held, end = TaskContext.get().partitionId() << 32, 0, [], np.array([end_id], "<u4").tobytes()
+        first, number, held = TaskContext.get().partitionId() << 32, 0, []
         ids, size = [], 0
 
         def shard() -> pa.RecordBatch:
-            blob = WaveletMatrix.build(np.frombuffer(b"".join(held), "<u4")).to_bytes()
+            blob = WaveletMatrix.build(np.concatenate(held)).to_bytes()
             return pa.RecordBatch.from_arrays([
-                pa.array([first + number]), pa.array([size // 4]), pa.array([ids], pa.list_(pa.int64())),
-                pa.array([[len(h) // 4 for h in held]], pa.list_(pa.int64())), pa.array([blob], pa.binary())],
+                pa.array([first + number]), pa.array([size]), pa.array([ids], pa.list_(pa.int64())),
+                pa.array([[len(h) for h in held]], pa.list_(pa.int64())), pa.array([blob], pa.binary())],
                 ["shard", "n_tokens", "doc_ids", "lengths", "matrix"])
 
         for batch in batches:
             for part in slices(batch):
-                for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
-                    ids.append(doc_id), held.append(found + end)
+                tokens, ends = encoder.encode(part.column("text"))
+                tokens, ends = np.insert(tokens, ends[1:], end_id), (ends + np.arange(len(ends))).tolist()
+                for doc_id, start, end in zip(part.column("doc_id").to_pylist(), ends, ends[1:]):
+                    ids.append(doc_id), held.append(tokens[start:end])
                     size += len(held[-1])
-                    if size >= 4 * SHARD_TOKENS:
+                    if size >= SHARD_TOKENS:
                         yield shard()
                         number, held, ids, size = number + 1, [], [], 0
         if held:
