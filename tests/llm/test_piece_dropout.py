@@ -49,6 +49,21 @@ def test_segments_cut_together_equal_those_cut_one_at_a_time(monkeypatch):
         assert not single.known and ends.tolist() == expected_ends.tolist() and ids.tolist() == expected.tolist()
 
 
+def test_words_without_a_skip_are_cut_by_the_library(monkeypatch):
+    rng = random.Random(16)
+    texts = [" ".join("".join(rng.choices("aeinorst.,é日☃7\n", k=rng.randint(1, 12))) for _ in range(300)) for _ in range(20)]
+    segmenter, library = piece_dropout.Segmenter(piece_dropout.PieceVocabulary(FILE), 0.0), SentencePieceProcessor(model_file=FILE)
+    monkeypatch.setattr(segmenter, "_cut", None)
+    ids, ends = segmenter.encode(texts, np.arange(len(texts)))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == library.encode(texts)
+
+
+def test_the_space_mark_in_a_text_stays_itself():
+    segmenter = piece_dropout.Segmenter(piece_dropout.PieceVocabulary(FILE), 0.0)
+    ids, _ = segmenter.encode(["a\u2581the b"], np.arange(1))
+    assert b"".join(segmenter.vocabulary.text[i] for i in ids) == " a\u2581the b".encode()
+
+
 def test_each_occurrence_of_a_word_draws_its_own_pieces(spark):
     texts = [" ".join(["internationalisation"] * 2000)] * 2
     docs = documents(spark, texts).selectExpr("7L doc_id", "text", "doc_id turn")

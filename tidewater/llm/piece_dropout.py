@@ -28,7 +28,7 @@ class PieceVocabulary:
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
-        model = SentencePieceProcessor(model_file=model_file)
+        model = self.model = SentencePieceProcessor(model_file=model_file)
         self.ranks: dict[str, int] = {}  # by merge order, the highest score first
         self.ids: dict[str, int] = {}
         self.bytes, self.text = [0] * 256, [b""] * model.get_piece_size()
@@ -55,6 +55,19 @@ class PieceVocabulary:
                 if left is not None and right is not None:
                     joins.append((left << 32 | right, rank))
         self.pairs, self.joined = np.array(sorted(joins) + [(2**63 - 1, _NONE)], np.int64).T.copy()
+        self.inner = np.isin(np.arange(len(self.text)), self.bytes[0x80:0xC0])  # bytes inside a character
+        self.lead = len(model.encode("\n"))
+
+    def cut(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        """Merges, number of ids and ids of segments, by the library itself; None if it changes their text."""
+        # After a line break, which no piece joins, the library puts no space before a segment.
+        found = [ids[self.lead:] for ids in self.model.encode(["\n" + s for s in segments], num_threads=1)]
+        sizes, flat = np.fromiter(map(len, found), np.int64, len(found)), list(chain.from_iterable(found))
+        if b"".join(map(self.text.__getitem__, flat)) != "".join(segments).encode():
+            return None
+        ids, ends = np.array(flat, "<i4"), np.cumsum(sizes)
+        pieces = np.concatenate([[0], np.cumsum(~self.inner[ids])])
+        return np.fromiter(map(len, segments), np.int64, len(segments)) - pieces[ends] + pieces[ends - sizes], sizes, ids
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the piece that each left and right piece make together."""
@@ -138,11 +151,15 @@ class Segmenter:
     def learn(self, segments: set[str]) -> None:
         """Cut new segments without a skip."""
         parts = {s: _parts(s) for s in segments if len(s) <= LONG_SEGMENT}
-        new = sorted({p for both in parts.values() for p in both if p and p not in self.whole}, key=len)
-        first = len(self.texts)
-        self.texts += new
-        text = np.arange(first, len(self.texts))
-        self.whole.update(zip(new, self._add(text, np.zeros_like(text), np.full_like(text, -1)).tolist()))
+        new = {p for both in parts.values() for p in both if p and p not in self.whole}
+        marked = {p for p in new if "▁" in p}  # the library takes this character for a space
+        for group in (new - marked, marked):
+            group, first = sorted(group, key=len), len(self.texts)
+            self.texts += group
+            text = np.arange(first, len(self.texts))
+            none, cut = np.zeros_like(text), self.vocabulary.cut(group)
+            nodes = self._add(text, none, none - 1) if cut is None else self._append(text, none, none - 1, *cut)
+            self.whole.update(zip(group, nodes.tolist()))
         self.known.update((s, self.whole[core] | (self.whole[marks] << 32 if marks else 0)) for s, (core, marks) in parts.items())
 
     def skip(self, nodes: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -181,9 +198,9 @@ class Segmenter:
         lengths = np.fromiter(map(len, segments), np.int64, len(segments))
         places = np.arange(lengths.max() + 1)
         inside = places < lengths[:, None]
-        pieces = np.full(inside.shape, _NONE, np.int64)
+        pieces = np.full(inside.shape, _NONE, np.int32)
         pieces[inside] = self.vocabulary.characters[np.frombuffer("".join(segments).encode("utf-32-le"), "<u4")]
-        agenda = np.full(pieces.shape, _NONE, np.int64)
+        agenda = np.full(pieces.shape, _NONE, np.int32)
         agenda[:, :-1] = join(pieces[:, :-1], pieces[:, 1:])
         live, steps, step = np.arange(len(segments)), np.zeros(len(segments), np.int64), 0
         while len(live):
@@ -195,10 +212,12 @@ class Segmenter:
             agenda[live[skip], left[skip]] = _NONE
             rows, left, rank = (x[~skip] for x in (live, left, rank))
             step += 1
-            row, last = np.arange(len(rows)), places[-1]
-            merged = np.take_along_axis(pieces[rows], np.minimum(places + (places > left[:, None]), last), 1)
+            row, old, ranks = np.arange(len(rows)), pieces[rows], agenda[rows]
+            merged = old.copy()
+            np.copyto(merged[:, :-1], old[:, 1:], where=places[:-1] > left[:, None])
             merged[row, left] = rank
-            after = np.take_along_axis(agenda[rows], np.minimum(places + (places >= left[:, None]), last), 1)
+            after = ranks.copy()
+            np.copyto(after[:, :-1], ranks[:, 1:], where=places[:-1] >= left[:, None])
             after[row, left] = join(rank, merged[row, left + 1])
             row, rank, left = (x[left > 0] for x in (row, rank, left))
             after[row, left - 1] = join(merged[row, left - 1], rank)
